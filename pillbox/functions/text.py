@@ -151,7 +151,8 @@ def brand_name(brand: Column, manufacturer: Column) -> Column:
 
 def utc_text(ts: Column, fmt: str) -> Column:
     """A timestamp rendered in UTC, whatever the session time zone."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), ts), fmt)
+    utc = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
+    return F.date_format(utc, fmt)
 
 
 def iso_utc(ts: Column) -> Column:

@@ -162,17 +162,19 @@ def summary_report(categories: DataFrame, products: DataFrame) -> DataFrame:
     c = categories.agg(F.count("*").alias("total_categories"))
     b = _brand_count(products)
     one = c.crossJoin(t).crossJoin(b)
+    def row(pos, label, value):
+        return F.struct(F.lit(pos).alias("position"), F.lit(label).alias("label"), value.alias("value"))
+
     rows = F.array(
-        F.struct(F.lit(1).alias("position"), F.lit("Categories").alias("label"),
-                 F.col("total_categories").cast("string").alias("value")),
-        F.struct(F.lit(2), F.lit("Products"), F.col("total_products").cast("string")),
-        F.struct(F.lit(3), F.lit("Brands"), F.col("total_brands").cast("string")),
-        F.struct(F.lit(4), F.lit("Product Statistics"), F.lit("")),
-        F.struct(F.lit(5), F.lit("Total Products"), F.col("products_with_price").cast("string")),
-        F.struct(F.lit(6), F.lit("Products with Price"), F.col("products_with_price").cast("string")),
-        F.struct(F.lit(7), F.lit("Average Price (Rs.)"), _money(F.col("avg_positive"))),
-        F.struct(F.lit(8), F.lit("Min Price (Rs.)"), _money(F.col("min_positive"))),
-        F.struct(F.lit(9), F.lit("Max Price (Rs.)"), _money(F.col("max_positive"))),
+        row(1, "Categories", F.col("total_categories").cast("string")),
+        row(2, "Products", F.col("total_products").cast("string")),
+        row(3, "Brands", F.col("total_brands").cast("string")),
+        row(4, "Product Statistics", F.lit("")),
+        row(5, "Total Products", F.col("products_with_price").cast("string")),
+        row(6, "Products with Price", F.col("products_with_price").cast("string")),
+        row(7, "Average Price (Rs.)", _money(F.col("avg_positive"))),
+        row(8, "Min Price (Rs.)", _money(F.col("min_positive"))),
+        row(9, "Max Price (Rs.)", _money(F.col("max_positive"))),
     )
     return one.select(F.inline(rows)).select(
         F.col("position").cast("int"), "label", "value")
@@ -183,20 +185,23 @@ def analytics_report(categories: DataFrame, products: DataFrame,
     """Analytics sheet: top ten categories, a blank row, then the price bands,
     as ordered (position, section, metric, value) rows."""
     top = top_categories(categories, products).select(
-        (F.col("rank") + 1).alias("position"), F.lit("top_categories").alias("section"),
+        (F.col("rank") + 1).cast("int").alias("position"), F.lit("top_categories").alias("section"),
         F.col("name").alias("metric"), F.col("product_count").cast("string").alias("value"))
     n_top = top.agg(F.count("*").alias("n_top"))
     bands = price_bands(products, profile)
     w = Window.orderBy("band_min")
     bands = bands.select(F.row_number().over(w).alias("k"), "band", "product_count")
     band_rows = bands.crossJoin(n_top).select(
-        (F.col("n_top") + 3 + F.col("k")).alias("position"), F.lit("price_bands").alias("section"),
+        (F.col("n_top") + 3 + F.col("k")).cast("int").alias("position"), F.lit("price_bands").alias("section"),
         F.col("band").alias("metric"), F.col("product_count").cast("string").alias("value"))
+    def row(pos, section, metric):
+        return F.struct(pos.cast("int").alias("position"), F.lit(section).alias("section"),
+                        F.lit(metric).alias("metric"), F.lit("").alias("value"))
+
     fixed = n_top.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("position"), F.lit("top_categories").alias("section"),
-                 F.lit("Top Categories by Product Count").alias("metric"), F.lit("").alias("value")),
-        F.struct((F.col("n_top") + 2), F.lit(""), F.lit(""), F.lit("")),
-        F.struct((F.col("n_top") + 3), F.lit("price_bands"), F.lit("Price Range Distribution"), F.lit("")),
+        row(F.lit(1), "top_categories", "Top Categories by Product Count"),
+        row(F.col("n_top") + 2, "", ""),
+        row(F.col("n_top") + 3, "price_bands", "Price Range Distribution"),
     )))
     return fixed.unionByName(top).unionByName(band_rows).select(
         F.col("position").cast("int"), "section", "metric", "value").orderBy("position")
