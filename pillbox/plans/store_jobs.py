@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pillbox.functions import numbers as N
 from pillbox.functions import text as T
 from pillbox.operators import analytics, clean, joins, order
+from pillbox.operators.details import dosage_form as fill_form
 from pillbox.profile import DEFAULT_PROFILE
 from pillbox.sources import tables
 
@@ -515,3 +516,64 @@ SELECT id,
   (CASE WHEN contains(url, '/p/') THEN split_part(url, '/p/', -1) ELSE '' END) = slug AS matches
 FROM product_rows
 """
+
+
+# ---------------------------------------------------------------- detail records
+
+def dosage_form(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detail record's dosage form, filled from name and description
+    keywords where no form was labelled."""
+    d = tables.detail_records(spark, data_dir)
+    return d.select("detail_id", "url", fill_form(F.col("form"), F.col("name"), F.col("description")).alias("form"))
+
+
+DOSAGE_FORM_SQL = """
+WITH d AS (SELECT detail_id, url, form,
+  lower(coalesce(name, '') || ' ' || coalesce(description, '')) AS hay FROM detail_records)
+SELECT detail_id, url,
+  CASE WHEN form IS NOT NULL AND form <> '' THEN form
+       WHEN contains(hay, 'tablet') OR contains(hay, 'tab') OR contains(hay, 'pills') THEN 'tablet'
+       WHEN contains(hay, 'capsule') OR contains(hay, 'cap') THEN 'capsule'
+       WHEN contains(hay, 'syrup') OR contains(hay, 'liquid') OR contains(hay, 'suspension') THEN 'syrup'
+       WHEN contains(hay, 'injection') OR contains(hay, 'inj') OR contains(hay, 'vial') THEN 'injection'
+       WHEN contains(hay, 'cream') OR contains(hay, 'ointment') OR contains(hay, 'gel') THEN 'cream'
+       WHEN contains(hay, 'drops') THEN 'drops'
+  END AS form
+FROM d
+"""
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Edges from each detailed product to the products it recommends."""
+    d = tables.detail_records(spark, data_dir)
+    e = d.select("detail_id", F.col("url").alias("from_url"), F.posexplode("related_products").alias("ord", "r"))
+    return e.select("detail_id", F.col("ord").cast("int"), "from_url",
+                    F.col("r.url").alias("to_url"), F.col("r.name").alias("to_name"))
+
+
+RELATED_PRODUCTS_SQL = """
+SELECT detail_id, (o - 1)::INT AS ord, url AS from_url, related_products[o].url AS to_url,
+  related_products[o].name AS to_name
+FROM detail_records, range(1, len(related_products) + 1) t(o)
+"""
+
+
+def structured_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each detail record's JSON-LD checked and its type, name and offer
+    price and currency pulled out; unparsable text gives valid = false."""
+    d = tables.detail_records(spark, data_dir)
+    v = F.try_parse_json(F.col("structured_data"))
+
+    def scalar(path, cast):
+        member = F.try_variant_get(v, path, "variant")
+        kind = F.schema_of_variant(member)
+        return F.when(member.isNotNull() & ~kind.rlike("^(OBJECT|ARRAY)"), F.try_variant_get(v, path, cast))
+
+    valid = v.isNotNull()
+    return d.select(
+        "detail_id", valid.alias("valid"),
+        F.when(valid, scalar("$['@type']", "string")).alias("ld_type"),
+        F.when(valid, scalar("$.name", "string")).alias("ld_name"),
+        F.when(valid, scalar("$.offers.price", "double")).alias("ld_price"),
+        F.when(valid, scalar("$.offers.priceCurrency", "string")).alias("ld_currency"),
+    )
