@@ -94,6 +94,15 @@ def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.dropDuplicates(["fetch_id", "ord"]).select("fetch_id", F.col("ord").cast("int"), "price")
 
 
+PARSE_PRICE_SQL = r"""
+WITH f AS (SELECT DISTINCT fetch_id, html FROM shop_pages WHERE status < 400),
+m AS (SELECT fetch_id,
+  regexp_extract_all(html, 'Rs\.[\s\x{00a0}\x{2007}\x{202f}]*([0-9,]*[0-9][0-9,]*)', 1) AS runs FROM f)
+SELECT fetch_id, (o - 1)::INT AS ord, replace(runs[o], ',', '')::DOUBLE AS price
+FROM m, range(1, len(runs) + 1) t(o)
+"""
+
+
 def price_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and original price of each fetch from the prices on it."""
     pages = P.successful(feed(spark, data_dir)).select("fetch_id", "html")
@@ -103,6 +112,17 @@ def price_pair(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.size("p").cast("long").alias("n_prices")).dropDuplicates(["fetch_id"])
 
 
+PRICE_PAIR_SQL = r"""
+WITH f AS (SELECT DISTINCT fetch_id, html FROM shop_pages WHERE status < 400),
+m AS (SELECT fetch_id, list_transform(
+  regexp_extract_all(html, 'Rs\.[\s\x{00a0}\x{2007}\x{202f}]*([0-9,]*[0-9][0-9,]*)', 1),
+  lambda r: replace(r, ',', '')::DOUBLE) AS p FROM f)
+SELECT fetch_id, list_min(p) AS price_current,
+  CASE WHEN len(list_distinct(p)) > 1 THEN list_max(p) END AS price_original, len(p)::BIGINT AS n_prices
+FROM m WHERE len(p) > 0
+"""
+
+
 # ---------------------------------------------------------------- links and metadata
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from pillbox.plans import page_jobs as PG
 from pillbox.plans import store_jobs as J
 from tests.oracle import assert_same
 
@@ -33,6 +34,11 @@ CASES = [
     ("medicine_filter", J.medicine_filter, J.MEDICINE_FILTER_SQL),
     ("page_url", J.page_url, J.PAGE_URL_SQL),
     ("url_slug", J.url_slug, J.URL_SLUG_SQL),
+    ("dosage_form", J.dosage_form, J.DOSAGE_FORM_SQL),
+    ("related_products", J.related_products, J.RELATED_PRODUCTS_SQL),
+    ("resume_pending", PG.resume_pending, PG.RESUME_PENDING_SQL),
+    ("parse_price", PG.parse_price, PG.PARSE_PRICE_SQL),
+    ("price_pair", PG.price_pair, PG.PRICE_PAIR_SQL),
 ]
 
 
