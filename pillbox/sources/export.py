@@ -45,8 +45,8 @@ def write_csv(df: DataFrame, path: str, normalise: bool = True) -> bool:
 def read_csv_text(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read an exported CSV back with every column as text."""
     schema = ", ".join(f"`{c}` STRING" for c in columns)
-    return spark.read.schema(schema).options(header="true", escape='"', multiLine="true",
-                                             emptyValue="", encoding="UTF-8").csv(path)
+    return spark.read.schema(schema).options(header="true", escape='"', multiLine="true", emptyValue="",
+                                             nullValue="\u0000", encoding="UTF-8").csv(path)
 
 
 def write_json_lines(df: DataFrame, path: str, trim: bool = True) -> bool:
