@@ -133,13 +133,14 @@ def labelled_value(text: Column, labels, capture: str = r"([^\n]+)") -> Column:
 
     Labels are tried in list order, case ignored; a label is followed by an
     optional colon and white space, and the value runs to the end of the line.
-    The first *label* that matches wins, wherever it occurs; the value is trimmed.
+    The first *label* that matches wins, wherever it occurs; the value is
+    trimmed. ``capture`` must not match the empty string, so an empty
+    extract means the label did not match.
     """
     out = F.lit(None).cast("string")
     for label in reversed(labels):
-        pat = f"(?i){label}{capture}"
-        hit = F.regexp_extract(text, pat, 1)
-        out = F.when(F.regexp_like(text, F.lit(pat)), strip_ws(hit)).otherwise(out)
+        hit = F.regexp_extract(text, f"(?i){label}{capture}", 1)
+        out = F.when(hit != "", strip_ws(hit)).otherwise(out)
     return F.when(text.isNotNull(), out)
 
 

@@ -94,7 +94,7 @@ def _explode_links(parsed: DataFrame, per_selector: list[Column], extra=None) ->
         return lambda r, i: F.struct(r.alias("r"), F.lit(k).alias("selector_rank"), i.alias("pos"))
 
     tagged = F.flatten(F.array(*[F.transform(arr, tag(k)) for k, arr in enumerate(per_selector)]))
-    rows = parsed.select(*keys, F.explode(tagged).alias("x"))
+    rows = parsed.select(*keys, F.explode_outer(tagged).alias("x"))
     rows = rows.where(F.col("x.r").isNotNull()).select(
         *keys, "x.r.*", F.col("x.selector_rank").cast("int").alias("selector_rank"),
         F.col("x.pos").cast("int").alias("pos"))
@@ -122,7 +122,7 @@ def navigation_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFIL
 
     per_region = F.transform(regions, lambda r, i: F.transform(
         links_of(r), lambda c, j: F.struct(c.alias("r"), i.alias("region"), j.alias("k"))))
-    rows = home.select(*keys, F.posexplode(F.flatten(per_region)).alias("pos", "x"))
+    rows = home.select(*keys, F.posexplode_outer(F.flatten(per_region)).alias("pos", "x"))
     return rows.where(F.col("x.r").isNotNull()).select(
         *keys, "x.r.*", F.lit(0).alias("selector_rank"), F.col("pos").cast("int").alias("pos"))
 
@@ -133,7 +133,7 @@ def sitemap_locs(sitemaps: DataFrame) -> DataFrame:
     urls = F.filter(dom.elements(), lambda e: e["tag"] == "url")
     locs = F.transform(urls, lambda u: strip_ws(dom.text_of(
         dom.first_match(dom.descendants(u), lambda d: d["tag"] == "loc"))))
-    return sitemaps.select(*keys, F.posexplode(locs).alias("pos", "loc")).where(F.col("loc").isNotNull())
+    return sitemaps.select(*keys, F.posexplode_outer(locs).alias("pos", "loc")).where(F.col("loc").isNotNull())
 
 
 def sitemap_categories(sitemaps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:

@@ -52,11 +52,12 @@ def first_of(selectors) -> Column:
 
 
 def first_pattern(text: Column, patterns, cast: str = "long") -> Column:
-    """Group 1 of the first pattern (in list order) that matches, cast."""
+    """Group 1 of the first pattern (in list order) that matches, cast; each
+    group is a non-empty digit run, so an empty extract means no match."""
     out = F.lit(None).cast(cast)
     for pat in reversed(patterns):
-        full = f"(?i){pat}"
-        out = F.when(F.regexp_like(text, F.lit(full)), F.regexp_extract(text, full, 1).try_cast(cast)).otherwise(out)
+        hit = F.regexp_extract(text, f"(?i){pat}", 1)
+        out = F.when(hit != "", hit.try_cast(cast)).otherwise(out)
     return out
 
 
@@ -72,7 +73,8 @@ def page_links(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
         dom.stripped_text_of(a).alias("text"),
         dom.has_ancestor(a, LAYOUT_TAGS).alias("in_layout"),
     )).alias("_links"))
-    out = rows.select(*keys, F.posexplode("_links").alias("pos", "l")).select(*keys, "pos", "l.*")
+    out = rows.select(*keys, F.posexplode_outer("_links").alias("pos", "l")).where(F.col("pos").isNotNull()) \
+        .select(*keys, "pos", "l.*")
     return out.select(*keys, F.col("pos").cast("int").alias("pos"), "href",
                       resolve_url(F.col("href"), profile.base_url).alias("abs_url"), "text", "in_layout")
 
@@ -83,7 +85,7 @@ def link_and_image_refs(parsed: DataFrame) -> DataFrame:
         e["tag"] == "a", F.array(dom.attr(e, "href"))).when(
         e["tag"] == "img", F.array(dom.attr(e, "src"), dom.attr(e, "data-src"))).otherwise(
         F.array().cast("array<string>"))))
-    return parsed.select(F.explode(refs).alias("raw")).where(F.col("raw").isNotNull())
+    return parsed.select(F.explode_outer(refs).alias("raw")).where(F.col("raw").isNotNull())
 
 
 def page_metadata(parsed: DataFrame) -> DataFrame:

@@ -35,13 +35,9 @@ def attr(e: Column, name: str) -> Column:
     return F.try_element_at(e["attrs"], F.lit(name))
 
 
-def classes(e: Column) -> Column:
-    """The element's class list."""
-    return F.split(strip_ws(F.coalesce(attr(e, "class"), F.lit(""))), r"[\s ]+")
-
-
 def has_class(e: Column, name: str) -> Column:
-    return F.array_contains(classes(e), F.lit(name))
+    """``.name``: the element's class list holds ``name``."""
+    return F.array_contains(e["classes"], F.lit(name))
 
 
 def class_contains(e: Column, part: str) -> Column:

@@ -107,7 +107,8 @@ def cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFram
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
     pages = with_product_anchors(parsed, keys, profile)
     raw = pages.select(*keys, F.transform(F.col("_anchors"), card_raw).alias("_cards"))
-    rows = raw.select(*keys, F.posexplode("_cards").alias("pos", "c")).select(*keys, "pos", "c.*")
+    rows = raw.select(*keys, F.posexplode_outer("_cards").alias("pos", "c")).where(F.col("pos").isNotNull()) \
+        .select(*keys, "pos", "c.*")
     return rows.select(*keys, "pos", "anchor_idx", "href", *card_columns(profile))
 
 

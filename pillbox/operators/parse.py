@@ -11,10 +11,12 @@ Output per page, beside the page's own key columns:
 * ``nodes``: ARRAY<STRUCT<kind, text>>, every text node in document order,
   entities decoded, with ``kind`` one of ``text``, ``script``, ``style``,
   ``comment``.
-* ``elements``: ARRAY<STRUCT<idx, tag, attrs, parent, first_node, end_node,
-  end_elem>> in document order. ``idx`` is the element's own position (from
-  0), ``parent`` its parent's (-1 at the top), ``[first_node, end_node)`` the
-  text nodes inside it and ``(idx, end_elem)`` its descendants.
+* ``elements``: ARRAY<STRUCT<idx, tag, attrs, classes, parent, first_node,
+  end_node, end_elem>> in document order. ``idx`` is the element's own
+  position (from 0), ``classes`` its class list (the class attribute split on
+  white space), ``parent`` its parent's index (-1 at the top),
+  ``[first_node, end_node)`` the text nodes inside it and ``(idx, end_elem)``
+  its descendants.
 * ``parse_error``: NULL, or why the page could not be parsed (the row stays).
 
 Text nodes are stored once per page; an element refers to them by range, so
@@ -37,12 +39,13 @@ RAW_KINDS = {"script": "script", "style": "style"}
 NODE_TYPE = pa.struct([("kind", pa.string()), ("text", pa.string())])
 ELEMENT_TYPE = pa.struct([
     ("idx", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
+    ("classes", pa.list_(pa.string())),
     ("parent", pa.int32()), ("first_node", pa.int32()), ("end_node", pa.int32()), ("end_elem", pa.int32()),
 ])
 
 PARSED_DDL = (
     "parse_error STRING, nodes ARRAY<STRUCT<kind: STRING, text: STRING>>, "
-    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, parent: INT, "
+    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, classes: ARRAY<STRING>, parent: INT, "
     "first_node: INT, end_node: INT, end_elem: INT>>"
 )
 
@@ -146,6 +149,7 @@ def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.Re
     n_kind, n_text = [], []
     e_idx, e_tag, e_parent, e_first, e_end_node, e_end_elem = [], [], [], [], [], []
     m_offsets, m_keys, m_vals = [0], [], []
+    c_offsets, c_vals = [0], []
     for body in bodies:
         rec, err = parse_document(body)
         errors.append(err)
@@ -163,13 +167,16 @@ def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.Re
             m_keys.extend(d.keys())
             m_vals.extend(d.values())
             m_offsets.append(len(m_keys))
+            c_vals.extend(d.get("class", "").split())
+            c_offsets.append(len(c_vals))
         elem_offsets.append(len(e_tag))
     nodes_struct = pa.StructArray.from_arrays(
         [pa.array(n_kind, pa.string()), pa.array(n_text, pa.string())], fields=list(NODE_TYPE))
     attrs = pa.MapArray.from_arrays(pa.array(m_offsets, pa.int32()), pa.array(m_keys, pa.string()),
                                     pa.array(m_vals, pa.string()))
+    classes = pa.ListArray.from_arrays(pa.array(c_offsets, pa.int32()), pa.array(c_vals, pa.string()))
     elems_struct = pa.StructArray.from_arrays(
-        [pa.array(e_idx, pa.int32()), pa.array(e_tag, pa.string()), attrs,
+        [pa.array(e_idx, pa.int32()), pa.array(e_tag, pa.string()), attrs, classes,
          pa.array(e_parent, pa.int32()), pa.array(e_first, pa.int32()),
          pa.array(e_end_node, pa.int32()), pa.array(e_end_elem, pa.int32())],
         fields=list(ELEMENT_TYPE))

@@ -23,7 +23,7 @@ from pillbox.operators.clean import clean_prices
 from pillbox.operators.order import limit_per_category, pick_per_key
 from pillbox.operators.parse import parse_pages
 from pillbox.profile import DEFAULT_PROFILE, SiteProfile
-from pillbox.runtime import run_dir
+from pillbox.runtime import run_dir, spread_small_input
 from pillbox.sources import pages as P
 from pillbox.sources import tables
 
@@ -35,7 +35,10 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed(pages: DataFrame, keys=PAGE_KEYS) -> DataFrame:
-    return parse_pages(pages.select(*keys, "html"))
+    """Parse the pages' bodies, keeping ``keys``; a small feed is first spread
+    over all cores (see ``runtime.spread_small_input``)."""
+    src = pages.select(*keys, "html")
+    return parse_pages(spread_small_input(src.sparkSession, src))
 
 
 def listing_fetches(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -90,7 +93,8 @@ WHERE status < 400 AND NOT EXISTS (
 def parse_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rupee price written in each successful fetch's raw body."""
     pages = P.successful(feed(spark, data_dir)).select("fetch_id", "html")
-    out = pages.select("fetch_id", F.posexplode(N.all_prices(F.col("html"))).alias("ord", "price"))
+    out = pages.select("fetch_id", F.posexplode_outer(N.all_prices(F.col("html"))).alias("ord", "price")) \
+        .where(F.col("ord").isNotNull())
     return out.dropDuplicates(["fetch_id", "ord"]).select("fetch_id", F.col("ord").cast("int"), "price")
 
 
@@ -221,7 +225,7 @@ def detail_pricing(spark: SparkSession, data_dir: str, profile: SiteProfile = DE
 
 def detail_images(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = _product_pages(spark, data_dir).select("fetch_id", D.product_images().alias("imgs"))
-    out = pages.select("fetch_id", F.posexplode("imgs").alias("ord", "image_url"))
+    out = pages.select("fetch_id", F.posexplode_outer("imgs").alias("ord", "image_url")).where(F.col("ord").isNotNull())
     return out.dropDuplicates(["fetch_id", "ord"]).select("fetch_id", F.col("ord").cast("int"), "image_url")
 
 
@@ -234,7 +238,7 @@ def detail_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def detail_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """One nested detail record per product fetch; unparsable pages keep
     their row with ``parse_error`` set."""
-    pages = parse_pages(product_fetches(spark, data_dir).select("fetch_id", "url", "fetched_at", "html"))
+    pages = parsed(product_fetches(spark, data_dir), ("fetch_id", "url", "fetched_at"))
     recs = D.detail_records(pages).dropDuplicates(["fetch_id"])
     return recs.withColumnRenamed("fetched_at", "scraped_at")
 
@@ -317,7 +321,7 @@ def category_from_link(spark: SparkSession, data_dir: str, profile: SiteProfile
     arr = F.transform(F.filter(dom.elements(), lambda e: (e["tag"] == "a") & F.coalesce(
         dom.attr(e, "href").rlike(f"{profile.category_marker}|{profile.az_marker}"), F.lit(False))),
         lambda a: F.struct(a["idx"].alias("anchor_idx"), C.category_from_link(a, profile).alias("r")))
-    rows = pages.select("fetch_id", F.explode(arr).alias("x")).where(F.col("x.r").isNotNull())
+    rows = pages.select("fetch_id", F.explode_outer(arr).alias("x")).where(F.col("x.r").isNotNull())
     return rows.select("fetch_id", "x.anchor_idx", "x.r.*").dropDuplicates(["fetch_id", "anchor_idx"])
 
 
@@ -403,6 +407,6 @@ def listing_extraction(spark: SparkSession, data_dir: str, cap: int = DEFAULT_PR
 def shop_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pages to the shop's price band spread: cards, the latest card
     per product, impossible prices cleared, bands."""
-    cards = listing_cards_all(spark, data_dir).withColumn("product_url", resolve_url(F.col("href")))
+    cards = L.cards(parsed(listing_fetches(spark, data_dir))).withColumn("product_url", resolve_url(F.col("href")))
     latest = pick_per_key(cards, "product_url", ["fetched_at", "fetch_id", "pos"], latest=True)
     return price_bands(clean_prices(latest))

@@ -38,3 +38,40 @@ def shared_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of job ``name`` (never reused, never cleared)."""
     return f"{shared_root(spark)}/pillbox-runs/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def input_bytes(spark: SparkSession, df) -> int:
+    """Total size of the files a DataFrame scans (0 when unknown)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in df.inputFiles():
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def spread_small_input(spark: SparkSession, df):
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    A small feed often arrives as one file with one row group, which Spark
+    reads as one task. When the scanned files together are no larger than
+    one split per core, the rows are redistributed round-robin (a shuffle of
+    at most that bounded size); larger inputs already arrive in many splits
+    and are left alone, so no page body is shuffled at scale.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    size = input_bytes(spark, df)
+    if 0 < size <= cores * split:
+        return df.repartition(cores * 2)
+    return df
+
+
+def _bytes(text: str) -> int:
+    """A Spark size setting ('134217728', '128m', '128MB') in bytes."""
+    t = text.strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if t and t[-1] in scale:
+        return int(float(t[:-1]) * scale[t[-1]])
+    return int(t)
