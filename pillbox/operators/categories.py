@@ -30,12 +30,6 @@ CATEGORY_LINK_DDL = ("name STRING, url STRING, slug STRING, image_url STRING, so
                      "parent_category STRING, parent_url STRING, source_rank INT, selector_rank INT, pos INT")
 
 
-def _inside_class(a: Column, test) -> Column:
-    """True if some element containing ``a`` passes ``test``."""
-    return F.exists(F.slice(dom.elements(), 1, F.greatest(a["idx"], F.lit(0))),
-                    lambda p: test(p) & (p["end_elem"] > a["idx"]))
-
-
 def selector_pred(selector: str):
     """Predicate on an anchor element for the selector forms used here."""
     if selector.startswith("a[href*="):
@@ -43,31 +37,27 @@ def selector_pred(selector: str):
         return lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", part)
     if selector.startswith("[class*="):
         part = selector[len("[class*="):selector.index("]")]
-        return lambda e: (e["tag"] == "a") & _inside_class(e, lambda p: dom.class_contains(p, part))
+        return lambda e: (e["tag"] == "a") & dom.inside(e, lambda p: dom.class_contains(p, part))
     cls = selector[1:selector.index(" ")]
-    return lambda e: (e["tag"] == "a") & _inside_class(e, lambda p: dom.has_class(p, cls))
+    return lambda e: (e["tag"] == "a") & dom.inside(e, lambda p: dom.has_class(p, cls))
 
 
-def category_from_link(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """A category record from one anchor, or NULL when it yields no name.
+def category_record(href: Column, text: Column, title: Column, alt: Column, img_src: Column,
+                    profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """A category record from an anchor's href, trimmed-node text, title and
+    alt attributes and first image source, or NULL when it yields no name.
 
-    Name: the anchor's trimmed-node text; if shorter than 2, its title, else
-    alt, else a name made from the URL ('/cat/' slug in title case, or
-    'Medicines - X'); dropped if still shorter than 2. Image: src, else
-    data-src of its first image, resolved. Only hrefs starting with '/' are
-    resolved; others are kept as written.
+    Name: the text; if shorter than 2, the title, else alt, else a name made
+    from the URL ('/cat/' slug in title case, or 'Medicines - X'); dropped if
+    still shorter than 2. Only hrefs starting with '/' are resolved; others
+    are kept as written.
     """
-    href = dom.attr(a, "href")
-    text = dom.stripped_text_of(a)
-    title, alt = dom.attr(a, "title"), dom.attr(a, "alt")
     from_attrs = F.coalesce(F.nullif(title, F.lit("")), F.nullif(alt, F.lit("")))
     from_url = (F.when(F.contains(href, F.lit(profile.category_marker)),
                        slug_to_title(F.substring_index(href, profile.category_marker, -1)))
                 .when(F.contains(href, F.lit(profile.az_marker)),
                       F.concat(F.lit("Medicines - "), F.substring_index(href, profile.az_marker, -1))))
     name = F.when(F.length(text) >= 2, text).otherwise(F.coalesce(from_attrs, from_url))
-    img = dom.first_match(dom.descendants(a), lambda d: d["tag"] == "img")
-    img_src = F.coalesce(F.nullif(dom.attr(img, "src"), F.lit("")), F.nullif(dom.attr(img, "data-src"), F.lit("")))
     slug = (F.when(F.contains(href, F.lit(profile.category_marker)), F.substring_index(href, profile.category_marker, -1))
             .when(F.contains(href, F.lit(profile.az_marker)),
                   F.concat(F.lit("atozmedicine-"), F.substring_index(href, profile.az_marker, -1)))
@@ -82,49 +72,96 @@ def category_from_link(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Col
     return F.when(href.isNotNull() & (F.length(name) >= 2), rec)
 
 
+def link_raw(a: Column) -> Column:
+    """What a category record reads from its anchor and the page, gathered
+    in one pass: href, trimmed-node text, title, alt, first image source."""
+    img = dom.first_match(dom.descendants(a), lambda d: d["tag"] == "img")
+    img_src = F.coalesce(F.nullif(dom.attr(img, "src"), F.lit("")), F.nullif(dom.attr(img, "data-src"), F.lit("")))
+    return F.struct(a["idx"].alias("anchor_idx"), dom.attr(a, "href").alias("href"),
+                    dom.stripped_text_of(a).alias("text"), dom.attr(a, "title").alias("title"),
+                    dom.attr(a, "alt").alias("alt"), img_src.alias("img_src"))
+
+
+def category_from_link(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """The category record of one anchor element (see ``category_record``)."""
+    return dom.let(link_raw(a), lambda r: category_record(r["href"], r["text"], r["title"], r["alt"],
+                                                          r["img_src"], profile))
+
+
+def _record_from_raw(profile: SiteProfile) -> Column:
+    return category_record(F.col("href"), F.col("text"), F.col("title"), F.col("alt"), F.col("img_src"), profile)
+
+
 def _page_keys(parsed: DataFrame) -> list[str]:
     return [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
 
 
-def _explode_links(parsed: DataFrame, per_selector: list[Column], extra=None) -> DataFrame:
-    """Rows from per-selector arrays of category records, with selector rank
-    and position (document order within the selector)."""
-    keys = _page_keys(parsed)
+def _tagged(arrays: list[Column], source_rank=None) -> Column:
+    """One array of (raw link, selector rank, position) over per-selector arrays."""
     def tag(k):
-        return lambda r, i: F.struct(r.alias("r"), F.lit(k).alias("selector_rank"), i.alias("pos"))
+        def f(r, i):
+            fields = [r.alias("raw"), F.lit(k).alias("selector_rank"), i.alias("pos")]
+            if source_rank is not None:
+                fields.append(F.lit(source_rank).alias("source_rank"))
+            return F.struct(*fields)
+        return f
+    return F.flatten(F.array(*[F.transform(arr, tag(k)) for k, arr in enumerate(arrays)]))
+
+
+def _records(rows: DataFrame, keys, profile: SiteProfile, extra=()) -> DataFrame:
+    """Exploded raw links to category records (computed outside the lambdas,
+    in generated code), keeping those that yield a name."""
+    flat = rows.select(*keys, "x.raw.*", F.col("x.selector_rank").cast("int").alias("selector_rank"),
+                       F.col("x.pos").cast("int").alias("pos"), *extra)
+    recs = flat.select(*keys, _record_from_raw(profile).alias("r"), "selector_rank", "pos", *[e for e in
+                                                                                            ("source_rank",) if e in flat.columns])
+    return recs.where(F.col("r").isNotNull()).select(*keys, "r.*", *[c for c in recs.columns if c not in keys and c != "r"])
+
+
+def _explode_links(parsed: DataFrame, per_selector: list[Column], profile: SiteProfile = DEFAULT_PROFILE
+                   ) -> DataFrame:
+    """Category records from per-selector arrays of raw links, with selector
+    rank and position (document order within the selector)."""
+    keys = _page_keys(parsed)
+    rows = parsed.select(*keys, F.explode_outer(_tagged(per_selector)).alias("x")).where(F.col("x").isNotNull())
+    return _records(rows, keys, profile)
 
-    tagged = F.flatten(F.array(*[F.transform(arr, tag(k)) for k, arr in enumerate(per_selector)]))
-    rows = parsed.select(*keys, F.explode_outer(tagged).alias("x"))
-    rows = rows.where(F.col("x.r").isNotNull()).select(
-        *keys, "x.r.*", F.col("x.selector_rank").cast("int").alias("selector_rank"),
-        F.col("x.pos").cast("int").alias("pos"))
-    return rows
+
+def _explode_records(parsed: DataFrame, per_selector: list[Column]) -> DataFrame:
+    """Rows from per-selector arrays of finished records (NULL = no record),
+    with selector rank and position."""
+    keys = _page_keys(parsed)
+    rows = parsed.select(*keys, F.explode_outer(_tagged(per_selector)).alias("x")).where(F.col("x.raw").isNotNull())
+    return rows.select(*keys, "x.raw.*", F.col("x.selector_rank").cast("int").alias("selector_rank"),
+                       F.col("x.pos").cast("int").alias("pos"))
+
+
+def _home_arrays() -> list[Column]:
+    return [F.transform(F.filter(dom.elements(), selector_pred(s)), link_raw) for s in HOME_SELECTORS]
 
 
 def homepage_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Category records over the five home-page selectors in priority order;
     duplicates kept."""
-    arrays = [F.transform(F.filter(dom.elements(), selector_pred(s)), lambda a: category_from_link(a, profile))
-              for s in HOME_SELECTORS]
-    return _explode_links(home, arrays)
+    return _explode_links(home, _home_arrays(), profile)
 
 
-def navigation_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Category and A-Z anchors inside each nav, header or footer region, in
-    region order; a link inside nested regions appears once per region."""
-    keys = _page_keys(home)
+def _navigation_array(profile: SiteProfile) -> Column:
+    """Raw links of the anchors inside each layout region, in region order."""
     regions = F.filter(dom.elements(), lambda e: e["tag"].isin(*LAYOUT_TAGS))
 
     def links_of(r):
         inside = F.filter(dom.descendants(r), lambda a: (a["tag"] == "a") & F.coalesce(
             dom.attr(a, "href").rlike(f"{profile.category_marker}|{profile.az_marker}"), F.lit(False)))
-        return F.transform(inside, lambda a: category_from_link(a, profile))
+        return F.transform(inside, link_raw)
 
-    per_region = F.transform(regions, lambda r, i: F.transform(
-        links_of(r), lambda c, j: F.struct(c.alias("r"), i.alias("region"), j.alias("k"))))
-    rows = home.select(*keys, F.posexplode_outer(F.flatten(per_region)).alias("pos", "x"))
-    return rows.where(F.col("x.r").isNotNull()).select(
-        *keys, "x.r.*", F.lit(0).alias("selector_rank"), F.col("pos").cast("int").alias("pos"))
+    return F.flatten(F.transform(regions, links_of))
+
+
+def navigation_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Category and A-Z anchors inside each nav, header or footer region, in
+    region order; a link inside nested regions appears once per region."""
+    return _explode_links(home, [_navigation_array(profile)], profile)
 
 
 def sitemap_locs(sitemaps: DataFrame) -> DataFrame:
@@ -165,21 +202,23 @@ def az_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     )
 
 
-def discover_categories(home: DataFrame, sitemaps: DataFrame, profile: SiteProfile = DEFAULT_PROFILE
-                        ) -> DataFrame:
+def discover_categories(home: DataFrame, sitemaps: DataFrame, home_rows: DataFrame | None = None,
+                        profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Home page, sitemap, A-Z and navigation categories united in that
-    priority; one row per category URL, the first source winning whole."""
-    cols = ["name", "url", "slug", "image_url", "source", "selector_rank", "pos"]
-    parts = [
-        homepage_categories(home, profile).select(*cols).withColumn("source_rank", F.lit(0)),
-        sitemap_categories(sitemaps, profile).select(*cols).withColumn("source_rank", F.lit(1)),
-        az_categories(home, profile).select(*cols).withColumn("source_rank", F.lit(2)),
-        navigation_categories(home, profile).select(*cols).withColumn("source_rank", F.lit(3)),
-    ]
-    allc = parts[0]
-    for p in parts[1:]:
-        allc = allc.unionByName(p)
-    return pick_per_key(allc, "url", ["source_rank", "selector_rank", "pos"])
+    priority; one row per category URL, the first source winning whole.
+
+    ``home`` is the parsed home page; its home-page and navigation links come
+    out of one projection over it, so the page is parsed once. ``home_rows``
+    (the unparsed home page, default ``home``) anchors the A-Z list.
+    """
+    arr = F.concat(_tagged(_home_arrays(), 0), _tagged([_navigation_array(profile)], 3))
+    rows = home.select(F.explode_outer(arr).alias("x")).where(F.col("x").isNotNull())
+    from_home = _records(rows, [], profile, extra=[F.col("x.source_rank").cast("int").alias("source_rank")])
+    cols = ["name", "url", "slug", "image_url", "source", "source_rank", "selector_rank", "pos"]
+    maps = sitemap_categories(sitemaps, profile).withColumn("source_rank", F.lit(1)).select(*cols)
+    az = az_categories(home if home_rows is None else home_rows, profile).withColumn("source_rank", F.lit(2)).select(*cols)
+    return pick_per_key(from_home.select(*cols).unionByName(maps).unionByName(az), "url",
+                        ["source_rank", "selector_rank", "pos"])
 
 
 def subcategory_edges(category_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -191,9 +230,8 @@ def subcategory_edges(category_pages: DataFrame, profile: SiteProfile = DEFAULT_
         pred = selector_pred(s)
         return lambda e: pred(e) & F.coalesce(dom.attr(e, "href") != F.col("parent_url"), F.lit(False))
 
-    arrays = [F.transform(F.filter(dom.elements(), not_self(s)), lambda a: category_from_link(a, profile))
-              for s in SUBCATEGORY_SELECTORS]
-    return _explode_links(pages, arrays)
+    arrays = [F.transform(F.filter(dom.elements(), not_self(s)), link_raw) for s in SUBCATEGORY_SELECTORS]
+    return _explode_links(pages, arrays, profile)
 
 
 def categories_basic(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -224,7 +262,7 @@ def categories_basic(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) ->
         F.transform(F.filter(dom.elements(), lambda e: (e["tag"] == "a") & F.coalesce(
             dom.attr(e, "href").rlike(profile.az_marker), F.lit(False))), az),
     ]
-    rows = _explode_links(home.select(*keys, "nodes", "elements"), arrays)
+    rows = _explode_records(home.select(*keys, "nodes", "elements"), arrays)
     order = [c for c in ("fetched_at", "fetch_id") if c in rows.columns]
     return pick_per_key(rows, "url", order + ["selector_rank", "pos"])
 
@@ -240,5 +278,5 @@ def subcategories_basic(category_pages: DataFrame, profile: SiteProfile = DEFAUL
                       F.struct(text.alias("name"), full.alias("sub_url")))
 
     arrays = [F.transform(F.filter(dom.elements(), selector_pred(s)), sub) for s in BASIC_SUBCATEGORY_SELECTORS]
-    rows = _explode_links(category_pages, arrays)
+    rows = _explode_records(category_pages, arrays)
     return pick_per_key(rows, ["fetch_id", "sub_url"], ["selector_rank", "pos"])

@@ -104,12 +104,19 @@ def page_text() -> Column:
     return F.array_join(F.transform(F.filter(nodes(), lambda n: n["kind"] == "text"), lambda n: n["text"]), "")
 
 
+def ancestors(e: Column) -> Column:
+    """The elements containing ``e``, outermost first."""
+    return F.transform(e["ancestors"], lambda i: element(i))
+
+
+def inside(e: Column, test) -> Column:
+    """True if some element containing ``e`` passes ``test``."""
+    return F.exists(e["ancestors"], lambda i: test(element(i)))
+
+
 def has_ancestor(e: Column, tags) -> Column:
     """True if some element containing ``e`` has one of ``tags``."""
-    return F.exists(
-        F.slice(elements(), 1, F.greatest(e["idx"], F.lit(0))),
-        lambda a: a["tag"].isin(*tags) & (a["end_elem"] > e["idx"]),
-    )
+    return inside(e, lambda a: a["tag"].isin(*tags))
 
 
 def image_source(attrs: Column, attributes=("src", "data-src", "data-lazy-src", "data-original")) -> Column:

@@ -100,18 +100,29 @@ def card_columns(profile: SiteProfile = DEFAULT_PROFILE) -> list[Column]:
     ]
 
 
-def cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """One row per (page, raw product href): the first anchor with that href
-    and everything a card reads from it. Carries the page's key columns and
-    ``pos``, the card's position on the page."""
+def with_card_array(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Per page: its key columns and ``_cards``, the gathered raw values of
+    each card (first anchor per raw product href), not yet exploded."""
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
     pages = with_product_anchors(parsed, keys, profile)
-    raw = pages.select(*keys, F.transform(F.col("_anchors"), card_raw).alias("_cards"))
-    rows = raw.select(*keys, F.posexplode_outer("_cards").alias("pos", "c")).where(F.col("pos").isNotNull()) \
+    return pages.select(*keys, "nodes", "elements", F.transform(F.col("_anchors"), card_raw).alias("_cards"))
+
+
+def explode_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per card of pages carrying ``_cards``, with its position."""
+    keys = [c for c in pages.columns if c not in ("nodes", "elements", "parse_error", "_cards")]
+    rows = pages.select(*keys, F.posexplode_outer("_cards").alias("pos", "c")).where(F.col("pos").isNotNull()) \
         .select(*keys, "pos", "c.*")
     return rows.select(*keys, "pos", "anchor_idx", "href", *card_columns(profile))
 
 
+def cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """One row per (page, raw product href): the first anchor with that href
+    and everything a card reads from it. Carries the page's key columns and
+    ``pos``, the card's position on the page."""
+    return explode_cards(with_card_array(parsed, profile).drop("nodes", "elements"), profile)
+
+
 def stated_count(profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
     """(product count a listing page states or its number of product links,
     whether the page stated it)."""
@@ -141,9 +152,8 @@ def next_link(with_pagination: bool = True) -> Column:
     if with_pagination:
         in_pagination = F.exists(
             dom.elements(),
-            lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", "page=") & F.exists(
-                F.slice(dom.elements(), 1, F.greatest(e["idx"], F.lit(0))),
-                lambda p: dom.has_class(p, "pagination") & (p["end_elem"] > e["idx"])),
+            lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", "page=")
+            & dom.inside(e, lambda p: dom.has_class(p, "pagination")),
         )
         out = out | in_pagination
     return out

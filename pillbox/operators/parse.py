@@ -14,7 +14,8 @@ Output per page, beside the page's own key columns:
 * ``elements``: ARRAY<STRUCT<idx, tag, attrs, classes, parent, first_node,
   end_node, end_elem>> in document order. ``idx`` is the element's own
   position (from 0), ``classes`` its class list (the class attribute split on
-  white space), ``parent`` its parent's index (-1 at the top),
+  white space), ``ancestors`` the indexes of the elements containing it
+  (outermost first), ``parent`` its parent's index (-1 at the top),
   ``[first_node, end_node)`` the text nodes inside it and ``(idx, end_elem)``
   its descendants.
 * ``parse_error``: NULL, or why the page could not be parsed (the row stays).
@@ -39,13 +40,13 @@ RAW_KINDS = {"script": "script", "style": "style"}
 NODE_TYPE = pa.struct([("kind", pa.string()), ("text", pa.string())])
 ELEMENT_TYPE = pa.struct([
     ("idx", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
-    ("classes", pa.list_(pa.string())),
+    ("classes", pa.list_(pa.string())), ("ancestors", pa.list_(pa.int32())),
     ("parent", pa.int32()), ("first_node", pa.int32()), ("end_node", pa.int32()), ("end_elem", pa.int32()),
 ])
 
 PARSED_DDL = (
     "parse_error STRING, nodes ARRAY<STRUCT<kind: STRING, text: STRING>>, "
-    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, classes: ARRAY<STRING>, parent: INT, "
+    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, classes: ARRAY<STRING>, ancestors: ARRAY<INT>, parent: INT, "
     "first_node: INT, end_node: INT, end_elem: INT>>"
 )
 
@@ -60,6 +61,7 @@ class _TreeRecorder(HTMLParser):
         self.tags: list[str] = []
         self.attrs: list[dict] = []
         self.parents: list[int] = []
+        self.ancestors: list[list[int]] = []
         self.first: list[int] = []
         self.end_node: list[int] = []
         self.end_elem: list[int] = []
@@ -74,6 +76,7 @@ class _TreeRecorder(HTMLParser):
             d[k] = "" if v is None else v
         self.attrs.append(d)
         self.parents.append(self.stack[-1] if self.stack else -1)
+        self.ancestors.append(list(self.stack))
         self.first.append(len(self.texts))
         self.end_node.append(len(self.texts))
         self.end_elem.append(i + 1)
@@ -150,6 +153,7 @@ def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.Re
     e_idx, e_tag, e_parent, e_first, e_end_node, e_end_elem = [], [], [], [], [], []
     m_offsets, m_keys, m_vals = [0], [], []
     c_offsets, c_vals = [0], []
+    a_offsets, a_vals = [0], []
     for body in bodies:
         rec, err = parse_document(body)
         errors.append(err)
@@ -169,14 +173,18 @@ def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.Re
             m_offsets.append(len(m_keys))
             c_vals.extend(d.get("class", "").split())
             c_offsets.append(len(c_vals))
+        for chain in rec.ancestors:
+            a_vals.extend(chain)
+            a_offsets.append(len(a_vals))
         elem_offsets.append(len(e_tag))
     nodes_struct = pa.StructArray.from_arrays(
         [pa.array(n_kind, pa.string()), pa.array(n_text, pa.string())], fields=list(NODE_TYPE))
     attrs = pa.MapArray.from_arrays(pa.array(m_offsets, pa.int32()), pa.array(m_keys, pa.string()),
                                     pa.array(m_vals, pa.string()))
     classes = pa.ListArray.from_arrays(pa.array(c_offsets, pa.int32()), pa.array(c_vals, pa.string()))
+    ancestors = pa.ListArray.from_arrays(pa.array(a_offsets, pa.int32()), pa.array(a_vals, pa.int32()))
     elems_struct = pa.StructArray.from_arrays(
-        [pa.array(e_idx, pa.int32()), pa.array(e_tag, pa.string()), attrs, classes,
+        [pa.array(e_idx, pa.int32()), pa.array(e_tag, pa.string()), attrs, classes, ancestors,
          pa.array(e_parent, pa.int32()), pa.array(e_first, pa.int32()),
          pa.array(e_end_node, pa.int32()), pa.array(e_end_elem, pa.int32())],
         fields=list(ELEMENT_TYPE))

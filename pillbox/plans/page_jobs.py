@@ -23,7 +23,7 @@ from pillbox.operators.clean import clean_prices
 from pillbox.operators.order import limit_per_category, pick_per_key
 from pillbox.operators.parse import parse_pages
 from pillbox.profile import DEFAULT_PROFILE, SiteProfile
-from pillbox.runtime import run_dir, spread_small_input
+from pillbox.runtime import checkpointed, run_dir, spread_small_input
 from pillbox.sources import pages as P
 from pillbox.sources import tables
 
@@ -328,9 +328,10 @@ def category_from_link(spark: SparkSession, data_dir: str, profile: SiteProfile
 def category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories from the home page, sitemaps, the A-Z list and navigation,
     one row per URL, the first source winning."""
-    home = _home_parsed(spark, data_dir)
+    home_rows = home_page(spark, data_dir)
+    home = parsed(home_rows, ("fetch_id", "fetched_at"))
     maps = parsed(P.xml_pages(feed(spark, data_dir)), ("fetch_id", "fetched_at"))
-    return C.discover_categories(home, maps).select(
+    return C.discover_categories(home, maps, home_rows.select("fetch_id")).select(
         "name", "url", "slug", "image_url", "source", "source_rank", "selector_rank", "pos")
 
 
@@ -385,16 +386,25 @@ def listing_extraction(spark: SparkSession, data_dir: str, cap: int = DEFAULT_PR
                        ) -> DataFrame:
     """All product cards of every discovered category: pages in the crawl's
     pagination chain, first ``cap`` cards per category in listing order,
-    tagged with their category, as a bag."""
+    tagged with their category, as a bag.
+
+    Listing pages are parsed once: each page's link count, next-link flag
+    and gathered cards are checkpointed together; the pagination walk runs
+    on the small per-page columns and the chosen pages' cards are exploded.
+    """
+    profile = DEFAULT_PROFILE
     cats = category_discovery(spark, data_dir).select(
-        F.col("name").alias("category_name"), F.col("url").alias("category_url"),
-        F.struct("source_rank", "selector_rank", "pos").alias("ord"))
+        F.col("name").alias("category_name"), F.col("url").alias("category_url"))
     pages = listing_fetches(spark, data_dir).where(F.col("url").rlike(L.LISTING_URL))
-    summaries = listing_page_summaries(pages)
-    chain = L.pagination_chain(summaries).select("fetch_id", "base_url", "page_no")
-    cards = L.cards(parsed(pages.join(chain.select("fetch_id"), "fetch_id", "left_semi"))) \
-        .dropDuplicates(["fetch_id", "href"])
-    tagged = cards.join(chain, "fetch_id").join(cats, F.col("base_url") == F.col("category_url"))
+    links = F.size(F.filter(dom.elements(), lambda e: (e["tag"] == "a")
+                            & dom.attr_contains(e, "href", profile.product_marker))).cast("long")
+    per_page = L.with_card_array(parsed(pages)).select(
+        "fetch_id", "url", "fetched_at", links.alias("n_links"), L.next_link(False).alias("has_next"), "_cards")
+    per_page = checkpointed(spark, per_page.dropDuplicates(["fetch_id"]))
+    chain = L.pagination_chain(per_page.select("fetch_id", "url", "fetched_at", "n_links", "has_next"))
+    chosen = per_page.select("fetch_id", "fetched_at", "_cards").join(
+        chain.select("fetch_id", "base_url", "page_no"), "fetch_id")
+    tagged = L.explode_cards(chosen).join(cats, F.col("base_url") == F.col("category_url"))
     ranked = limit_per_category(tagged.withColumn("selector_rank", F.lit(0)), cap,
                                 order=("page_no", "selector_rank", "pos"))
     return ranked.select(

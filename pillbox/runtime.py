@@ -40,6 +40,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/pillbox-runs/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def checkpointed(spark: SparkSession, df):
+    """``df`` computed once and written to the shared checkpoint folder, its
+    lineage cut there: later stages (and retries after a lost executor) read
+    the files instead of recomputing the input."""
+    shared_root(spark)
+    return df.checkpoint(eager=True)
+
+
 def input_bytes(spark: SparkSession, df) -> int:
     """Total size of the files a DataFrame scans (0 when unknown)."""
     jvm = spark.sparkContext._jvm
