@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pillbox.profile import DEFAULT_PROFILE, SiteProfile
 from pillbox.functions.text import contains_any
+from pillbox.runtime import checkpointed
 
 # Crawl order of listing cards within and across crawls.
 CARD_ORDER = ("fetched_at", "category_ord", "page_no", "selector_rank", "pos", "record_id")
@@ -69,10 +70,49 @@ def limit_per_category(cards: DataFrame, n: int = DEFAULT_PROFILE.cards_per_cate
     """First ``n`` cards of each category in listing order, with their rank;
     duplicates of a product count each time. ``n`` = 0 keeps every card.
 
-    With a cap, Spark plans a group limit that keeps the top ``n`` rows per
-    category inside each map task before the shuffle, so a large category
-    costs ``n`` rows per task on the wire.
+    With a small cap, Spark plans a group limit that keeps the top ``n`` rows
+    per category inside each map task before the shuffle, so a large category
+    costs ``n`` rows per task on the wire. Without a cap (or with one too
+    large for that) every card is ranked by ``rank_within``, which never puts
+    a whole category into one task.
     """
-    w = Window.partitionBy(category).orderBy(*[F.col(c) for c in order])
-    ranked = cards.withColumn("rank", F.row_number().over(w).cast("int"))
+    if n and 0 < n <= GROUP_LIMIT_MAX:
+        w = Window.partitionBy(category).orderBy(*[F.col(c) for c in order])
+        ranked = cards.withColumn("rank", F.row_number().over(w).cast("int"))
+        return ranked.where(F.col("rank") <= n)
+    ranked = rank_within(cards, category, order, "rank")
     return ranked.where(F.col("rank") <= n) if n and n > 0 else ranked
+
+
+# Largest cap for which Spark inserts its partial group limit before the
+# shuffle (spark.sql.optimizer.windowGroupLimitThreshold defaults to 1000).
+GROUP_LIMIT_MAX = 1000
+
+
+def rank_within(df: DataFrame, group: str, order, rank_col: str = "rank") -> DataFrame:
+    """``df`` with the exact 1-based position of each row within its
+    ``group`` by ``order`` (ties in ``order`` are broken arbitrarily).
+
+    A window partitioned by the group alone would sort a hot group (a third
+    of all rows) in one task. Instead the rows are range-partitioned on
+    (group, order), which splits a hot group over many partitions, and
+    checkpointed, which fixes each row's partition. Each row is then ranked
+    within its (partition, group) slice, and the slice's offset (the rows of
+    the same group in earlier partitions) is added: the offsets come from a
+    count per slice, at most partitions + groups rows.
+    """
+    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(F.col(group), *order_cols).withColumn("_part", F.spark_partition_id())
+    ranged = checkpointed(spark, ranged)
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part", group).orderBy(*order_cols)))
+    slices = ranged.groupBy("_part", group).agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = slices.select(
+        F.col("_part").alias("_o_part"), F.col(group).alias("_o_group"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = local.join(offsets, (F.col("_part") == F.col("_o_part"))
+                        & F.col(group).eqNullSafe(F.col("_o_group")), "inner")
+    return joined.withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("int")) \
+        .drop("_part", "_local", "_o_part", "_o_group", "_offset")

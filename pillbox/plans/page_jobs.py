@@ -49,17 +49,42 @@ def product_fetches(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) ->
     return P.successful(feed(spark, data_dir)).where(P.url_has(profile.product_marker))
 
 
-def latest_per_url(pages: DataFrame) -> DataFrame:
-    """The latest fetch of each URL (ties to the larger fetch id)."""
-    return pick_per_key(pages, "url", ["fetched_at", "fetch_id"], latest=True)
+def latest_per_url(pages: DataFrame, few_urls: bool = False) -> DataFrame:
+    """The latest fetch of each URL (ties to the larger fetch id), whole rows.
+
+    The winner is chosen on the key columns alone: a small aggregate that is
+    combined map-side, so a URL fetched all day costs one row per task, and
+    no page body is sorted or shuffled for the choice. The rows of the
+    winning fetches are then kept by a semi-join on ``fetch_id``. With
+    ``few_urls`` the caller guarantees a fixed, small set of URLs, so the
+    winners (one per URL) are broadcast outright; otherwise adaptive
+    execution broadcasts them when their measured size allows, and the
+    planner's runtime Bloom filter prunes losing fetches before a shuffle.
+
+    A re-delivered copy of a winning fetch passes as well; callers drop
+    copies by ``fetch_id`` (on the extracted rows where the set is large).
+    """
+    win = latest_fetch_ids(pages)
+    return pages.join(F.broadcast(win) if few_urls else win, "fetch_id", "left_semi")
+
+
+def latest_fetch_ids(fetches: DataFrame) -> DataFrame:
+    """``fetch_id`` of the latest fetch of each URL, from the key columns
+    (``fetch_id``, ``url``, ``fetched_at``) only."""
+    return fetches.select("fetch_id", "url", "fetched_at").groupBy("url").agg(
+        F.max_by("fetch_id", F.struct("fetched_at", "fetch_id")).alias("fetch_id")).select("fetch_id")
 
 
 def home_page(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """The latest successful fetch of the shop's home page."""
+    """The latest successful fetch of the shop's home page (one row).
+
+    The root URL is written with or without its trailing slash; both name
+    the same page, so they are folded before the latest fetch is chosen."""
     root = profile.base_url.rstrip("/")
-    home = P.html_pages(feed(spark, data_dir)).where(F.col("url").isin(root, root + "/"))
-    return latest_per_url(home.select("fetch_id", "url", "fetched_at", "html", "status", "content_type")) \
-        .withColumn("url", F.lit(root + "/"))
+    home = P.html_pages(feed(spark, data_dir)).where(F.col("url").isin(root, root + "/")) \
+        .select("fetch_id", F.lit(root + "/").alias("url"), "fetched_at", "html", "status", "content_type")
+    # At most one winner and its few re-delivered copies reach the dedup.
+    return latest_per_url(home, few_urls=True).dropDuplicates(["fetch_id"])
 
 
 # ---------------------------------------------------------------- ingest
@@ -341,7 +366,10 @@ def category_landing_pages(spark, data_dir, profile: SiteProfile = DEFAULT_PROFI
     pages = listing_fetches(spark, data_dir, profile).where(
         ~F.col("url").rlike(r"[?&]page=") | F.col("url").rlike(r"[?&]page=1$"))
     base = F.regexp_replace(F.col("url"), r"[?&]page=1$", "")
-    return latest_per_url(pages.select("fetch_id", base.alias("url"), "fetched_at", "html"))
+    # One winning body per category is left after the semi-join; dropping
+    # its re-delivered copies shuffles only those.
+    return latest_per_url(pages.select("fetch_id", base.alias("url"), "fetched_at", "html")) \
+        .dropDuplicates(["fetch_id"])
 
 
 def subcategory_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,14 @@ def detail_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> Dat
     """Latest successful fetch of each wanted product URL (a URL with no
     page yields nothing), parsed into nested detail records."""
     wanted = urls.select("url").distinct()
-    pages = PG.latest_per_url(PG.product_fetches(spark, data_dir).select("fetch_id", "url", "fetched_at", "html")
-                              .join(wanted, "url", "left_semi"))
-    recs = D.detail_records(PG.parsed(pages, ("fetch_id", "url", "fetched_at")))
+    fetches = PG.product_fetches(spark, data_dir)
+    # The wanted URLs meet the small key columns only; bodies are then kept
+    # by the winning fetch ids (see ``page_jobs.latest_per_url``).
+    winners = PG.latest_fetch_ids(fetches.select("fetch_id", "url", "fetched_at").join(wanted, "url", "left_semi"))
+    pages = fetches.select("fetch_id", "url", "fetched_at", "html").join(winners, "fetch_id", "left_semi")
+    # Re-delivered copies of a winning fetch are dropped on the extracted
+    # records, so product bodies are not shuffled for it.
+    recs = D.detail_records(PG.parsed(pages, ("fetch_id", "url", "fetched_at"))).dropDuplicates(["fetch_id"])
     return recs.withColumnRenamed("fetched_at", "scraped_at")
 
 
