@@ -8,6 +8,8 @@ products are.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -67,6 +69,17 @@ def _totals(products: DataFrame) -> DataFrame:
     )
 
 
+def side_by_side(*frames: DataFrame) -> DataFrame:
+    """The columns of several one-row aggregates as one row, without a join.
+
+    Each frame is widened with NULL columns for the others' columns, the
+    frames are stacked, and each column keeps its one non-NULL value (a NULL
+    aggregate, such as the average of nothing, stays NULL)."""
+    names = [c for f in frames for c in f.columns]
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+    return stacked.agg(*[F.first(c, ignorenulls=True).alias(c) for c in names])
+
+
 def _brand_count(products: DataFrame) -> DataFrame:
     return brand_names(products).agg(F.count_distinct("name").alias("total_brands"))
 
@@ -97,7 +110,7 @@ def catalogue_stats(categories: DataFrame, products: DataFrame) -> DataFrame:
     t = _totals(products)
     c = categories.agg(F.count("*").alias("total_categories"))
     b = _brand_count(products)
-    return c.crossJoin(t).crossJoin(b).select(
+    return side_by_side(c, t, b).select(
         "total_categories", "total_products", "total_brands", "products_with_price",
         F.coalesce(F.col("avg_positive"), F.lit(0.0)).alias("avg_price"),
     )
@@ -120,7 +133,7 @@ def report_figures(categories: DataFrame, products: DataFrame) -> DataFrame:
     t = _totals(products)
     c = categories.agg(F.count("*").alias("total_categories"))
     b = _brand_count(products)
-    return c.crossJoin(t).crossJoin(b).select(
+    return side_by_side(c, t, b).select(
         "total_categories", "total_products", "total_brands", "products_with_price",
         F.coalesce(F.col("avg_positive"), F.lit(0.0)).alias("avg_price"),
         F.coalesce(F.try_divide(F.col("complete_rows") * 100.0, F.col("total_products")), F.lit(0.0))
@@ -161,7 +174,7 @@ def summary_report(categories: DataFrame, products: DataFrame) -> DataFrame:
     t = _totals(products)
     c = categories.agg(F.count("*").alias("total_categories"))
     b = _brand_count(products)
-    one = c.crossJoin(t).crossJoin(b)
+    one = side_by_side(c, t, b)
     def row(pos, label, value):
         return F.struct(F.lit(pos).alias("position"), F.lit(label).alias("label"), value.alias("value"))
 
@@ -185,23 +198,17 @@ def analytics_report(categories: DataFrame, products: DataFrame,
     """Analytics sheet: top ten categories, a blank row, then the price bands,
     as ordered (position, section, metric, value) rows."""
     top = top_categories(categories, products).select(
-        (F.col("rank") + 1).cast("int").alias("position"), F.lit("top_categories").alias("section"),
+        F.lit(1).alias("block"), F.col("rank").cast("double").alias("k"), F.lit("top_categories").alias("section"),
         F.col("name").alias("metric"), F.col("product_count").cast("string").alias("value"))
-    n_top = top.agg(F.count("*").alias("n_top"))
-    bands = price_bands(products, profile)
-    w = Window.orderBy("band_min")
-    bands = bands.select(F.row_number().over(w).alias("k"), "band", "product_count")
-    band_rows = bands.crossJoin(n_top).select(
-        (F.col("n_top") + 3 + F.col("k")).cast("int").alias("position"), F.lit("price_bands").alias("section"),
+    bands = price_bands(products, profile).select(
+        F.lit(4).alias("block"), F.col("band_min").cast("double").alias("k"), F.lit("price_bands").alias("section"),
         F.col("band").alias("metric"), F.col("product_count").cast("string").alias("value"))
-    def row(pos, section, metric):
-        return F.struct(pos.cast("int").alias("position"), F.lit(section).alias("section"),
-                        F.lit(metric).alias("metric"), F.lit("").alias("value"))
-
-    fixed = n_top.select(F.inline(F.array(
-        row(F.lit(1), "top_categories", "Top Categories by Product Count"),
-        row(F.col("n_top") + 2, "", ""),
-        row(F.col("n_top") + 3, "price_bands", "Price Range Distribution"),
-    )))
-    return fixed.unionByName(top).unionByName(band_rows).select(
+    fixed = categories.sparkSession.createDataFrame(
+        [(0, 0.0, "top_categories", "Top Categories by Product Count", ""), (2, 0.0, "", "", ""),
+         (3, 0.0, "price_bands", "Price Range Distribution", "")],
+        "block INT, k DOUBLE, section STRING, metric STRING, value STRING")
+    # At most 10 + 5 + 3 rows meet in the numbering window.
+    rows = fixed.unionByName(top).unionByName(bands)
+    w = Window.orderBy("block", "k")
+    return rows.select(F.row_number().over(w).cast("int").alias("position"), "section", "metric", "value").select(
         F.col("position").cast("int"), "section", "metric", "value").orderBy("position")

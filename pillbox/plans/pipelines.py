@@ -16,6 +16,7 @@ from pillbox.functions.text import resolve_url
 from pillbox.operators import clean
 from pillbox.operators import details as D
 from pillbox.operators import upsert as U
+from pillbox.operators.analytics import side_by_side
 from pillbox.operators.joins import merge_details
 from pillbox.operators.order import limit_per_category, medicine_filter, pick_per_key
 from pillbox.plans import page_jobs as PG
@@ -63,10 +64,10 @@ def run_summary_of(spark: SparkSession, data_dir: str, categories: DataFrame, li
                    details: DataFrame) -> DataFrame:
     crawl = P.successful(tables.shop_pages(spark, data_dir)).agg(
         F.min("fetched_at").alias("crawl_start"), F.max("fetched_at").alias("crawl_end"))
-    counts = categories.agg(F.count("*").alias("categories_discovered")) \
-        .crossJoin(listings.agg(F.count("*").alias("products_found"))) \
-        .crossJoin(details.agg(F.count_distinct("url").alias("products_detailed")))
-    return counts.crossJoin(crawl).select(
+    counts = side_by_side(categories.agg(F.count("*").alias("categories_discovered")),
+                          listings.agg(F.count("*").alias("products_found")),
+                          details.agg(F.count_distinct("url").alias("products_detailed")), crawl)
+    return counts.select(
         "categories_discovered", "products_found", "products_detailed", "crawl_start", "crawl_end",
         (F.col("crawl_end") - F.col("crawl_start")).alias("duration"))
 
