@@ -29,6 +29,22 @@ def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str |
     return reader.parquet(folder)
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session names a provider.
+
+    The de-duplication state holds one key per fetch ever seen (late fetches
+    are accepted, so no watermark can expire it), which outgrows executor
+    heap on a large feed; RocksDB keeps it on local disk, snapshotted to the
+    checkpoint."""
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(STATE_STORE_KEY, default) == default:
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE_STORE)
+
+
 def _run(query_builder, checkpoint: str, available_now: bool = True):
     writer = query_builder.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
@@ -50,6 +66,7 @@ def ingest_pages(spark: SparkSession, source: str, out: str, file_glob: str | No
     fetch arriving days late is still accepted, and its copies are still
     recognised.
     """
+    use_rocksdb_state(spark)
     stream = read_stream(spark, source, SHOP_PAGES, file_glob, files_per_batch)
     distinct = stream.select("fetch_id", "url", "fetched_at", "status", "content_type").dropDuplicates(["fetch_id"])
 
@@ -89,6 +106,7 @@ def upsert_products(spark: SparkSession, source: str, out: str, file_glob: str |
     ``out/changes/batch_id=N``. Re-delivered cards are identical, so they
     cannot change a winner. A late card loses to a card fetched later.
     """
+    use_rocksdb_state(spark)
     stream = read_stream(spark, source, LISTING_RECORDS, file_glob, files_per_batch)
     tagged = reject_reason(stream)
     rejects = tagged.where(~F.col("valid")).drop("valid")
@@ -122,6 +140,7 @@ def track_progress(spark: SparkSession, source: str, out: str, file_glob: str |
     crawl stage. A fetch processed twice counts once (streaming
     de-duplication on stage and fetch); the per-stage counts are streaming
     aggregation state, so they survive a restart from the checkpoint."""
+    use_rocksdb_state(spark)
     stream = read_stream(spark, source, CRAWL_PROGRESS, file_glob, files_per_batch)
     firsts = stream.groupBy("stage", "fetch_id").agg(F.max("finished_at").alias("finished_at"))
 
