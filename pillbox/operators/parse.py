@@ -1,8 +1,11 @@
 """One pass that turns raw page bodies into a queryable document structure.
 
 Spark's own ``xpath`` fails on everyday HTML (an unclosed ``<br>`` is enough),
-so pages are parsed once with the standard library's lenient HTML tokenizer
-inside ``mapInArrow``: no shuffle, one Arrow batch in and out per task. The
+so pages are parsed once inside ``mapInArrow``: no shuffle, one Arrow batch in
+and out per task. Ordinary markup is read by a single-pass scanner; a body
+with anything unusual goes to the standard library's lenient HTML tokenizer,
+and both record the same tree (the scanner uses the tokenizer's own patterns
+for attributes, and tests compare the two on every page of the test feeds). The
 parse only records structure; every extraction rule (selectors, prices,
 flags, names) is a Catalyst expression over that structure.
 
@@ -26,7 +29,11 @@ a grid of cards never copies its text into every card.
 
 from __future__ import annotations
 
-from html.parser import HTMLParser
+import gc
+import re
+from html import unescape
+from html.parser import HTMLParser, attrfind_tolerant, tagfind_tolerant
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -133,7 +140,23 @@ class _TreeRecorder(HTMLParser):
 
 
 def parse_document(html: str | None):
-    """Parse one body; returns (recorder, error). Never raises."""
+    """Parse one body; returns (tree, error). Never raises.
+
+    Ordinary markup takes the single-pass scanner below; a body it does not
+    accept whole goes to the standard library's tokenizer, and both record
+    the same tree."""
+    if html is not None:
+        try:
+            tree = scan_document(html)
+        except Exception:
+            tree = None
+        if tree is not None:
+            return tree, None
+    return parse_document_stdlib(html)
+
+
+def parse_document_stdlib(html: str | None):
+    """Parse one body with the standard library's lenient tokenizer."""
     rec = _TreeRecorder()
     if html is None:
         return rec, "no body"
@@ -145,7 +168,147 @@ def parse_document(html: str | None):
         return rec, f"{type(exc).__name__}: {exc}"[:500]
 
 
+# One token of ordinary markup at a '<': a start tag with well-formed
+# attributes, an end tag, a comment, a doctype or a processing instruction.
+# Whatever else starts with '<' and a letter, '/', '!' or '?' sends the whole
+# body to the standard tokenizer, so both paths always agree.
+_WS = r"[ \t\n\r\f]"
+_TOKEN = re.compile(rf"""<(?:
+    (?P<start>[a-zA-Z][a-zA-Z0-9:_.-]*)
+      (?:{_WS}+[^\s/>"'=<]+(?:{_WS}*={_WS}*(?:"[^"]*"|'[^']*'|[^\s>"'`=<]+))?)*{_WS}*(?P<close>/?)>
+  | /(?P<end>[a-zA-Z][-.a-zA-Z0-9:_]*){_WS}*>
+  | !--(?P<comment>.*?)--\s*>
+  | ![dD][oO][cC][tT][yY][pP][eE][^>]*>
+  | \?[^>]*>
+)""", re.X | re.S)
+_RAW_END = {t: re.compile(r"</\s*%s\s*>" % t, re.I) for t in RAW_KINDS}
+_TOKEN_OPENERS = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ/!?")
+
+
+def _tag_attrs(raw: str, start: int, end: int) -> dict:
+    """Attributes of the start tag raw[start:end], split and decoded by the
+    standard tokenizer's own patterns (names lower-cased, last one wins)."""
+    k = tagfind_tolerant.match(raw, start + 1).end()
+    out = {}
+    while k < end:
+        m = attrfind_tolerant.match(raw, k)
+        if not m:
+            break
+        name, rest, value = m.group(1, 2, 3)
+        if not rest:
+            value = ""
+        elif value[:1] == "'" == value[-1:] or value[:1] == '"' == value[-1:]:
+            value = value[1:-1]
+        if value:
+            value = unescape(value)
+        out[name.lower()] = value
+        k = m.end()
+    return out
+
+
+def scan_document(raw: str):
+    """Record the tree of an ordinary body in one pass; None when the body
+    holds markup that only the standard tokenizer handles."""
+    kinds, texts = [], []
+    tags, attrs, parents, ancestors = [], [], [], []
+    first, end_node, end_elem = [], [], []
+    stack: list[int] = []
+    merge_ok = False
+    n, i = len(raw), 0
+    find, match = raw.find, _TOKEN.match
+
+    def text(kind, data):
+        nonlocal merge_ok
+        if merge_ok and kinds[-1] == kind:
+            texts[-1] += data
+        else:
+            kinds.append(kind)
+            texts.append(data)
+            merge_ok = True
+
+    def close_to(tag):
+        for pos in range(len(stack) - 1, -1, -1):
+            if tags[stack[pos]] == tag:
+                while len(stack) > pos:
+                    e = stack.pop()
+                    end_node[e] = len(texts)
+                    end_elem[e] = len(tags)
+                return
+
+    while i < n:
+        j = find("<", i)
+        if j < 0:
+            j = n
+        if j > i:
+            text("text", unescape(raw[i:j]))
+        if j >= n:
+            break
+        m = match(raw, j)
+        if m is None:
+            if j + 1 >= n or raw[j + 1] in _TOKEN_OPENERS:
+                return None
+            text("text", "<")
+            i = j + 1
+            continue
+        i = m.end()
+        tag = m.group("start")
+        if tag is not None:
+            tag = tag.lower()
+            e = len(tags)
+            tags.append(tag)
+            attrs.append(_tag_attrs(raw, j, i) if i - j > len(tag) + 3 else {})
+            parents.append(stack[-1] if stack else -1)
+            ancestors.append(stack.copy())
+            first.append(len(texts))
+            end_node.append(len(texts))
+            end_elem.append(e + 1)
+            merge_ok = False
+            if m.group("close") or tag in VOID_TAGS:
+                continue
+            stack.append(e)
+            if tag in _RAW_END:
+                close = _RAW_END[tag].search(raw, i)
+                if close is None:
+                    return None
+                if close.start() > i:
+                    text(RAW_KINDS[tag], raw[i:close.start()])
+                merge_ok = False
+                close_to(tag)
+                i = close.end()
+            continue
+        tag = m.group("end")
+        if tag is not None:
+            merge_ok = False
+            close_to(tag.lower())
+            continue
+        c = m.group("comment")
+        if c is not None:
+            merge_ok = False
+            if c:
+                kinds.append("comment")
+                texts.append(c)
+    while stack:
+        e = stack.pop()
+        end_node[e] = len(texts)
+        end_elem[e] = len(tags)
+    return SimpleNamespace(kinds=kinds, texts=texts, tags=tags, attrs=attrs, parents=parents,
+                           ancestors=ancestors, first=first, end_node=end_node, end_elem=end_elem)
+
+
 def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.RecordBatch:
+    # The parse allocates millions of small, acyclic lists per batch; the
+    # cyclic collector would rescan them over and over, so it pauses for the
+    # batch (reference counting still frees everything).
+    was_enabled = gc.isenabled()
+    gc.disable()
+    try:
+        return _parse_batch_inner(batch, keep, html_col)
+    finally:
+        if was_enabled:
+            gc.enable()
+
+
+def _parse_batch_inner(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.RecordBatch:
     bodies = batch.column(html_col).to_pylist()
     errors = []
     node_offsets, elem_offsets = [0], [0]
