@@ -189,3 +189,124 @@ def test_card_prices_match_brute_force(spark, data_dir, pages):
         "fetch_id", "href", "price_current", "price_original", "discount_percentage").collect()}
     assert len(got) == len(want)
     assert got == want
+
+
+def _first_cards(root):
+    firsts = {}
+    for el in elements(root):
+        href = el["attrs"].get("href")
+        if el["tag"] == "a" and href is not None and "/p/" in href and href not in firsts:
+            firsts[href] = el
+    return firsts
+
+
+BRAND_PATTERNS = [re.compile(p, re.I) for p in (r"by\s+", r"brand:\s*", r"manufacturer:\s*")]
+
+
+def _brand(text):
+    for p in BRAND_PATTERNS:
+        m = p.search(text)
+        if m:
+            run = re.match(r"[A-Za-z\s]*", text[m.end():]).group(0).strip()
+            if len(run) > 1:
+                return run
+    return None
+
+
+def test_card_attributes_match_brute_force(spark, data_dir, pages):
+    want = set()
+    for r in pages:
+        if "/cat/" not in r["url"]:
+            continue
+        for href, a in _first_cards(tree(r["html"])).items():
+            chain = [a] + list(ancestors(a))[:2]
+            text = " ".join("".join(texts(e)) for e in chain)
+            low = text.lower()
+            in_stock = not any(w in low for w in ("out of stock", "not available", "unavailable"))
+            rx = any(w in low for w in ("prescription", "rx required", "doctor"))
+            want.add((r["fetch_id"], href, in_stock, rx, _brand(text), None))
+    got = {tuple(x) for x in PG.card_attributes(spark, data_dir).select(
+        "fetch_id", "href", "in_stock", "prescription_required", "brand", "rating").collect()}
+    assert got == want
+
+
+def _joined(el):
+    return "".join(t.strip() for t in texts(el))
+
+
+def _card_name(a):
+    cands = [_joined(a), a["attrs"].get("title"), a["attrs"].get("alt")]
+    heading = next((e for e in elements(a) if e["tag"] in ("h1", "h2", "h3", "h4", "h5", "h6")), None)
+    cands.append(_joined(heading) if heading else None)
+    named = next((e for e in elements(a) if "name" in e["attrs"].get("class", "")
+                  or "title" in e["attrs"].get("class", "")), None)
+    cands.append(_joined(named) if named else None)
+    for c in cands:
+        if c is not None and len(c.strip()) > 2:
+            return c.strip()
+    return None
+
+
+def test_card_name_matches_brute_force(spark, data_dir, pages):
+    want = {(r["fetch_id"], href, _card_name(a))
+            for r in pages if "/cat/" in r["url"]
+            for href, a in _first_cards(tree(r["html"])).items()}
+    got = {tuple(x) for x in PG.card_name(spark, data_dir).select("fetch_id", "href", "name").collect()}
+    assert got == want
+
+
+def test_stock_and_prescription_flags_match_brute_force(spark, data_dir, pages):
+    stock, rx = set(), set()
+    for r in pages:
+        if "/p/" not in r["url"]:
+            continue
+        low = "".join(texts(tree(r["html"]))).lower()
+        stock.add((r["fetch_id"], r["url"], not any(w in low for w in (
+            "out of stock", "not available", "unavailable", "sold out", "stock finished"))))
+        rx.add((r["fetch_id"], r["url"], any(w in low for w in (
+            "prescription required", "prescription needed", "rx required", "doctor's prescription",
+            "prescribed medicine"))))
+    assert {tuple(x) for x in PG.stock_flag(spark, data_dir).select("fetch_id", "url", "in_stock").collect()} == stock
+    assert {tuple(x) for x in PG.prescription_flag(spark, data_dir).select(
+        "fetch_id", "url", "prescription_required").collect()} == rx
+
+
+def _chain_next(root):
+    for el in elements(root):
+        if "next-page" in classes(el) or "next" in el["attrs"].get("class", ""):
+            return True
+        href = el["attrs"].get("href")
+        if el["tag"] == "a" and href is not None and "page=" in href:
+            text = "".join(texts(el))
+            if "Next" in text or ">" in text:
+                return True
+    return False
+
+
+def test_pagination_chain_matches_brute_force(spark, data_dir):
+    rows = pq.read_table(os.path.join(data_dir, "shop_pages.parquet"),
+                         columns=["fetch_id", "url", "html", "status", "fetched_at"]).to_pylist()
+    latest = {}
+    for r in rows:
+        m = re.fullmatch(r"(.*)\?page=([0-9]+)", r["url"])
+        if r["status"] >= 400 or not m or "/cat/" not in m.group(1) or int(m.group(2)) < 1:
+            continue
+        key = (m.group(1), int(m.group(2)))
+        if key not in latest or (r["fetched_at"], r["fetch_id"]) > (latest[key]["fetched_at"], latest[key]["fetch_id"]):
+            latest[key] = r
+    want = set()
+    for base in {b for b, _ in latest}:
+        n = 1
+        while (base, n) in latest:
+            page = latest[(base, n)]
+            root = tree(page["html"])
+            links = sum(1 for e in elements(root) if e["tag"] == "a" and "/p/" in e["attrs"].get("href", "-"))
+            if links == 0:
+                break
+            want.add((base, n, page["fetch_id"], links))
+            if not _chain_next(root):
+                break
+            n += 1
+    got = {tuple(x) for x in PG.pagination_chain(spark, data_dir).select(
+        "base_url", "page_no", "fetch_id", "n_links").collect()}
+    assert got == want
