@@ -310,3 +310,130 @@ def test_pagination_chain_matches_brute_force(spark, data_dir):
     got = {tuple(x) for x in PG.pagination_chain(spark, data_dir).select(
         "base_url", "page_no", "fetch_id", "n_links").collect()}
     assert got == want
+
+
+PAGE_PRICE = re.compile(r"Rs\.\s*([0-9,]*[0-9][0-9,]*)")
+IMAGE_ATTRS = ("src", "data-src", "data-lazy-src", "data-original")
+
+
+def _image_source(img):
+    for k in IMAGE_ATTRS:
+        v = img["attrs"].get(k)
+        if v and not v.startswith("data:"):
+            return v
+    return None
+
+
+def _detail_pricing(root):
+    values = set()
+    for t in texts(root, ("text", "script", "style", "comment")):
+        values.update(float(int(v.replace(",", ""))) for v in PAGE_PRICE.findall(t))
+    if not values:
+        cur = orig = disc = None
+    else:
+        cur = min(values)
+        orig = max(values) if len(values) > 1 else None
+        disc = round((orig - cur) / orig * 100, 2) if orig is not None and orig > cur else None
+    for cls in ("current-price", "sale-price", "discounted-price", "price-current"):
+        marked = next((e for e in elements(root) if cls in classes(e)), None)
+        if marked is not None:
+            m = PAGE_PRICE.search("".join(texts(marked)))
+            if m:
+                cur = float(int(m.group(1).replace(",", "")))
+            break
+    return cur, orig, disc
+
+
+def test_detail_pricing_matches_brute_force(spark, data_dir, pages):
+    want = {(r["fetch_id"], r["url"]) + _detail_pricing(tree(r["html"])) + ("PKR",)
+            for r in pages if "/p/" in r["url"]}
+    got = {tuple(x) for x in PG.detail_pricing(spark, data_dir).select(
+        "fetch_id", "url", "price_current", "price_original", "discount_percentage", "currency").collect()}
+    assert got == want
+
+
+def test_card_image_matches_brute_force(spark, data_dir, pages):
+    want = set()
+    for r in pages:
+        if "/cat/" not in r["url"]:
+            continue
+        for href, a in _first_cards(tree(r["html"])).items():
+            img = next((e for e in elements(a) if e["tag"] == "img"), None)
+            src = _image_source(img) if img is not None else None
+            want.add((r["fetch_id"], href, urljoin(ROOT, src) if src is not None else None))
+    got = {tuple(x) for x in PG.card_image(spark, data_dir).select("fetch_id", "href", "image_url").collect()}
+    assert got == want
+
+
+def test_page_metadata_matches_brute_force(spark, data_dir, pages):
+    want = set()
+    for r in pages:
+        if not is_html(r):
+            continue
+        root = tree(r["html"])
+        fields = {"description": None, "keywords": None, "title": None}
+        for e in elements(root):
+            if e["tag"] != "meta":
+                continue
+            key = e["attrs"]["name"] if "name" in e["attrs"] else e["attrs"].get("property")
+            content = e["attrs"].get("content")
+            if key is None or not content:
+                continue
+            for f in ("description", "keywords", "title"):
+                if f in key.lower():
+                    fields[f] = content
+                    break
+        title = next((e for e in elements(root) if e["tag"] == "title"), None)
+        want.add((r["fetch_id"], fields["description"], fields["keywords"], fields["title"],
+                  "".join(texts(title)) if title is not None else None))
+    got = {tuple(x) for x in PG.page_metadata(spark, data_dir).select(
+        "fetch_id", "meta_description", "meta_keywords", "meta_title", "page_title").collect()}
+    assert got == want
+
+
+def test_detail_images_match_brute_force(spark, data_dir, pages):
+    want = set()
+    for r in pages:
+        if "/p/" not in r["url"]:
+            continue
+        seen = []
+        for e in elements(tree(r["html"])):
+            src = _image_source(e) if e["tag"] == "img" else None
+            if src and ("product" in src.lower() or "medicine" in src.lower()):
+                url = urljoin(ROOT, src)
+                if url not in seen:
+                    seen.append(url)
+        want.update((r["fetch_id"], i, u) for i, u in enumerate(seen))
+    got = {tuple(x) for x in PG.detail_images(spark, data_dir).select("fetch_id", "ord", "image_url").collect()}
+    assert got == want
+
+
+def _rating(root):
+    els = list(elements(root))
+    rules = (lambda e: "rating" in classes(e), lambda e: "stars" in classes(e),
+             lambda e: "rating" in e["attrs"].get("class", ""), lambda e: "star" in e["attrs"].get("class", ""))
+    for rule in rules:
+        hit = next((e for e in els if rule(e)), None)
+        if hit is not None:
+            m = re.search(r"\d+(?:\.\d+)?", "".join(texts(hit)))
+            return float(m.group(0)) if m else None
+    return None
+
+
+def _review_count(text):
+    for p in (r"(\d+)\s*reviews?", r"(\d+)\s*ratings?", r"reviewed by\s+(\d+)"):
+        m = re.search(p, text, re.I)
+        if m:
+            return int(m.group(1))
+    return 0
+
+
+def test_detail_reviews_match_brute_force(spark, data_dir, pages):
+    want = set()
+    for r in pages:
+        if "/p/" in r["url"]:
+            root = tree(r["html"])
+            want.add((r["fetch_id"], r["url"], _rating(root), _review_count("".join(texts(root)))))
+    got = {tuple(x) for x in PG.detail_reviews(spark, data_dir).select(
+        "fetch_id", "url", "rating", "review_count").collect()}
+    assert got == want
