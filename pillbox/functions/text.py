@@ -16,9 +16,16 @@ from pillbox.profile import DEFAULT_PROFILE, SiteProfile
 WS_CLASS = r"[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\u0085\u001c-\u001f]"
 
 
+# The same white space as WS_CLASS, as the characters themselves (every
+# character Python's str.isspace accepts): trimming with a character set is a
+# plain scan from both ends, with no regular expression per value.
+WS_CHARS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(
+    chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
+
+
 def strip_ws(s: Column) -> Column:
     """Trim leading and trailing white space, the no-break space included."""
-    return F.regexp_replace(s, f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(s, F.lit(WS_CHARS))
 
 
 def collapse_ws(s: Column) -> Column:

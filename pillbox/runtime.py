@@ -64,18 +64,25 @@ def spread_small_input(spark: SparkSession, df):
 
     A small feed often arrives as one file with one row group, which Spark
     reads as one task. When the scanned files together are no larger than
-    one split per core, the rows are redistributed round-robin (a shuffle of
-    at most that bounded size); larger inputs already arrive in many splits
-    and are left alone, so no page body is shuffled at scale.
+    one split per core, and no larger than ``SPREAD_MAX_BYTES`` however many
+    cores the cluster has, the rows are redistributed round-robin (a shuffle
+    of at most that bounded size); larger inputs already arrive in many
+    splits and are left alone, so no page body is shuffled at scale.
     """
     cores = spark.sparkContext.defaultParallelism
     split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
     size = input_bytes(spark, df)
-    if 0 < size <= cores * split:
+    if 0 < size <= min(cores * split, SPREAD_MAX_BYTES):
         return df.repartition(cores * 2)
     return df
 
 
+# Largest input spread round-robin before a CPU-heavy pass: on a cluster with
+# thousands of cores, "one split per core" alone would allow shuffling
+# terabytes of page bodies.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def _bytes(text: str) -> int:
     """A Spark size setting ('134217728', '128m', '128MB') in bytes."""
     t = text.strip().lower().rstrip("b")
