@@ -48,14 +48,17 @@ def checkpointed(spark: SparkSession, df):
     return df.checkpoint(eager=True)
 
 
-def input_bytes(spark: SparkSession, df) -> int:
-    """Total size of the files a DataFrame scans (0 when unknown)."""
+def input_bytes(spark: SparkSession, df, stop_above: int | None = None, files=None) -> int:
+    """Total size of the files a DataFrame scans (0 when unknown); with
+    ``stop_above``, summing stops once the total passes it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     total = 0
-    for f in df.inputFiles():
+    for f in (df.inputFiles() if files is None else files):
         path = jvm.org.apache.hadoop.fs.Path(f)
         total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        if stop_above is not None and total > stop_above:
+            break
     return total
 
 
@@ -70,9 +73,14 @@ def spread_small_input(spark: SparkSession, df):
     splits and are left alone, so no page body is shuffled at scale.
     """
     cores = spark.sparkContext.defaultParallelism
-    split = _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    size = input_bytes(spark, df)
-    if 0 < size <= min(cores * split, SPREAD_MAX_BYTES):
+    files = df.inputFiles()
+    if not files or len(files) >= cores:
+        # At least one file per core: the scan is already spread, and no
+        # file sizes are looked up one by one from the driver.
+        return df
+    limit = min(cores * _bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m")), SPREAD_MAX_BYTES)
+    size = input_bytes(spark, df, stop_above=limit, files=files)
+    if 0 < size <= limit:
         return df.repartition(cores * 2)
     return df
 
