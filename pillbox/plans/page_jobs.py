@@ -97,6 +97,15 @@ def page_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ok
 
 
+PAGE_INGEST_SQL = """
+SELECT DISTINCT fetch_id, url, fetched_at, status, coalesce(content_type, 'text/html') AS content_type,
+  CASE WHEN contains(lower(url), 'xml')
+         OR starts_with(lower(coalesce(content_type, 'text/html')), 'application/xml') THEN 'xml'
+       ELSE 'html' END AS kind, html
+FROM shop_pages WHERE status < 400
+"""
+
+
 def resume_pending(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successful fetches that no earlier run has processed (matched on URL
     and fetch time), once each."""

@@ -30,6 +30,12 @@ def category_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+CATEGORY_UPSERT_SQL = """
+SELECT url, name, slug, image_url, NULL::BIGINT AS parent_id, id AS written_id
+FROM category_rows QUALIFY row_number() OVER (PARTITION BY url ORDER BY id DESC) = 1
+"""
+
+
 def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the latest listing card per URL into the stored products; cards
     without a name or URL are written apart with their reason."""
@@ -41,6 +47,26 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(version)
 
 
+PRODUCT_UPSERT_SQL = """
+WITH stored AS (
+  SELECT * FROM product_rows QUALIFY row_number() OVER (PARTITION BY url ORDER BY id DESC) = 1),
+cards AS (
+  SELECT * FROM (SELECT DISTINCT * FROM listing_records WHERE url IS NOT NULL AND name IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, category_ord DESC, page_no DESC,
+    selector_rank DESC, pos DESC, record_id DESC) = 1)
+SELECT url, name, slug, image_url, price_current, price_original,
+  CASE WHEN price_current <> 0 AND price_original <> 0 AND price_original > price_current
+    THEN (price_original - price_current) / price_original * 100 END AS discount_percentage,
+  NULL::VARCHAR AS description, brand, coalesce(in_stock, true) AS in_stock,
+  coalesce(prescription_required, false) AS prescription_required, true AS from_listing
+FROM cards
+UNION ALL
+SELECT url, name, slug, image_url, price_current, price_original, discount_percentage, description, brand,
+  in_stock, prescription_required, false
+FROM stored WHERE url NOT IN (SELECT url FROM cards)
+"""
+
+
 PRODUCT_CSV_COLUMNS = ("id", "name", "url", "slug", "brand", "price_current", "in_stock")
 
 

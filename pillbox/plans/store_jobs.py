@@ -284,11 +284,45 @@ def summary_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.summary_report(tables.category_rows(spark, data_dir), tables.product_rows(spark, data_dir))
 
 
+SUMMARY_REPORT_SQL = f"""
+WITH {_BRAND_CTE},
+s AS (SELECT count(*) AS n, count(price_current) AS np, avg(price_current) AS a,
+        min(price_current) AS lo, max(price_current) AS hi
+      FROM product_rows WHERE price_current > 0),
+money AS (SELECT CASE WHEN a IS NULL OR a = 0 THEN 'N/A' ELSE printf('%.2f', a) END AS a,
+            CASE WHEN lo IS NULL OR lo = 0 THEN 'N/A' ELSE printf('%.2f', lo) END AS lo,
+            CASE WHEN hi IS NULL OR hi = 0 THEN 'N/A' ELSE printf('%.2f', hi) END AS hi FROM s)
+SELECT 1 AS position, 'Categories' AS label, (SELECT count(*) FROM category_rows)::VARCHAR AS value
+UNION ALL SELECT 2, 'Products', (SELECT count(*) FROM product_rows)::VARCHAR
+UNION ALL SELECT 3, 'Brands', (SELECT count(DISTINCT name) FROM brand_names WHERE name IS NOT NULL)::VARCHAR
+UNION ALL SELECT 4, 'Product Statistics', ''
+UNION ALL SELECT 5, 'Total Products', n::VARCHAR FROM s
+UNION ALL SELECT 6, 'Products with Price', np::VARCHAR FROM s
+UNION ALL SELECT 7, 'Average Price (Rs.)', a FROM money
+UNION ALL SELECT 8, 'Min Price (Rs.)', lo FROM money
+UNION ALL SELECT 9, 'Max Price (Rs.)', hi FROM money
+"""
+
+
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Analytics sheet: top ten categories then the price band distribution."""
     return analytics.analytics_report(tables.category_rows(spark, data_dir), tables.product_rows(spark, data_dir))
 
 
+ANALYTICS_REPORT_SQL = f"""
+WITH top AS ({TOP_CATEGORIES_SQL}),
+bands AS ({PRICE_BANDS_SQL}),
+r AS (
+  SELECT 0 AS block, 0.0::DOUBLE AS k, 'top_categories' AS section,
+    'Top Categories by Product Count' AS metric, '' AS value
+  UNION ALL SELECT 1, rank, 'top_categories', name, product_count::VARCHAR FROM top
+  UNION ALL SELECT 2, 0, '', '', ''
+  UNION ALL SELECT 3, 0, 'price_bands', 'Price Range Distribution', ''
+  UNION ALL SELECT 4, band_min, 'price_bands', band, product_count::VARCHAR FROM bands)
+SELECT row_number() OVER (ORDER BY block, k)::INT AS position, section, metric, value FROM r
+"""
+
+
 # ---------------------------------------------------------------- joins
 
 def follow_links(spark: SparkSession, data_dir: str) -> DataFrame:

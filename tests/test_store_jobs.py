@@ -3,6 +3,8 @@
 import pytest
 
 from pillbox.plans import page_jobs as PG
+from pillbox.plans import publish_jobs as W
+from pillbox.plans import stream_jobs as S
 from pillbox.plans import store_jobs as J
 from tests.oracle import assert_same
 
@@ -39,6 +41,14 @@ CASES = [
     ("resume_pending", PG.resume_pending, PG.RESUME_PENDING_SQL),
     ("parse_price", PG.parse_price, PG.PARSE_PRICE_SQL),
     ("price_pair", PG.price_pair, PG.PRICE_PAIR_SQL),
+    ("summary_report", J.summary_report, J.SUMMARY_REPORT_SQL),
+    ("analytics_report", J.analytics_report, J.ANALYTICS_REPORT_SQL),
+    ("category_upsert", W.category_upsert, W.CATEGORY_UPSERT_SQL),
+    ("product_upsert", W.product_upsert, W.PRODUCT_UPSERT_SQL),
+    ("page_ingest", PG.page_ingest, PG.PAGE_INGEST_SQL),
+    ("stream_page_ingest", S.stream_page_ingest, S.STREAM_PAGE_INGEST_SQL),
+    ("product_stream_upsert", S.product_stream_upsert, S.PRODUCT_STREAM_UPSERT_SQL),
+    ("stream_progress", S.stream_progress, S.STREAM_PROGRESS_SQL),
 ]
 
 
