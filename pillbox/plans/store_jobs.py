@@ -499,12 +499,34 @@ def format_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+FORMAT_VALUES_SQL = """
+SELECT id,
+  CASE WHEN price_current IS NULL THEN 'N/A' ELSE printf('%.2f', price_current) END AS price_text,
+  CASE WHEN discount_percentage IS NULL THEN 'N/A' ELSE printf('%.1f', discount_percentage) END AS discount_text,
+  strftime(scraped_at, '%Y-%m-%d %H:%M:%S') AS scraped_text,
+  strftime(scraped_at, '%Y%m%d_%H%M%S') AS file_stamp
+FROM product_rows
+"""
+
+
 def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export-ready name, description and brand."""
     p = tables.product_rows(spark, data_dir)
     return p.select("id", *[T.normalise_text(F.col(c)).alias(c) for c in ("name", "description", "brand")])
 
 
+# White space as Python's str.isspace counts it, as a DuckDB character class.
+_SQL_WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+NORMALISE_TEXT_SQL = f"""
+SELECT id,
+  trim(regexp_replace(coalesce(name, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS name,
+  trim(regexp_replace(coalesce(description, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS description,
+  trim(regexp_replace(coalesce(brand, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS brand
+FROM product_rows
+"""
+
+
 def compact_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """One compact JSON object per category, NULL members absent, strings trimmed."""
     c = tables.category_rows(spark, data_dir)
@@ -537,6 +559,16 @@ def slug_to_title(spark: SparkSession, data_dir: str) -> DataFrame:
     return c.select("id", "slug", T.slug_to_title(F.col("slug")).alias("title"))
 
 
+SLUG_TO_TITLE_SQL = r"""
+WITH c AS (SELECT id, slug, replace(slug, '-', ' ') AS t FROM category_rows)
+SELECT id, slug, list_aggregate(list_transform(range(1, length(t) + 1), lambda i:
+  CASE WHEN NOT regexp_matches(t[i], '^\p{L}$') THEN t[i]
+       WHEN i = 1 OR NOT regexp_matches(t[i - 1], '^\p{L}$') THEN upper(t[i])
+       ELSE lower(t[i]) END), 'string_agg', '') AS title
+FROM c
+"""
+
+
 def url_slug(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slug of each stored product URL and whether it equals the stored slug."""
     p = tables.product_rows(spark, data_dir)

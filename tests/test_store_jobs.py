@@ -42,6 +42,9 @@ CASES = [
     ("parse_price", PG.parse_price, PG.PARSE_PRICE_SQL),
     ("price_pair", PG.price_pair, PG.PRICE_PAIR_SQL),
     ("summary_report", J.summary_report, J.SUMMARY_REPORT_SQL),
+    ("format_values", J.format_values, J.FORMAT_VALUES_SQL),
+    ("normalise_text", J.normalise_text, J.NORMALISE_TEXT_SQL),
+    ("slug_to_title", J.slug_to_title, J.SLUG_TO_TITLE_SQL),
     ("analytics_report", J.analytics_report, J.ANALYTICS_REPORT_SQL),
     ("category_upsert", W.category_upsert, W.CATEGORY_UPSERT_SQL),
     ("product_upsert", W.product_upsert, W.PRODUCT_UPSERT_SQL),
