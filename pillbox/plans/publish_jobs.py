@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import clean
 from pillbox.operators import upsert as U
+from pillbox.plans.store_jobs import SQL_WHITE_SPACE
 from pillbox.runtime import run_dir
 from pillbox.sources import export as X
 from pillbox.sources import tables
@@ -91,6 +92,16 @@ def export_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schema).json(path)
 
 
+def _trimmed(col: str) -> str:
+    return f"regexp_replace({col}, '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g') AS {col}"
+
+
+EXPORT_JSON_SQL = f"""
+SELECT id, {_trimmed('name')}, {_trimmed('url')}, {_trimmed('slug')}, {_trimmed('image_url')}, parent_id
+FROM category_rows
+"""
+
+
 def export_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored products written as XML (root products_data, one product
     element per row, one child per non-NULL column) and read back."""
@@ -100,6 +111,11 @@ def export_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     return X.read_xml(spark, path, "product", "id BIGINT, name STRING, url STRING, price_current DOUBLE")
 
 
+EXPORT_XML_SQL = """
+SELECT id, name, url, price_current FROM product_rows
+"""
+
+
 def export_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested detail records written as JSON Lines and read back."""
     path = run_dir(spark, "export_details") + "/details.json"
@@ -110,6 +126,13 @@ def export_details(spark: SparkSession, data_dir: str) -> DataFrame:
                        "structured_data")
 
 
+EXPORT_DETAILS_SQL = """
+SELECT detail_id, url, len(images)::BIGINT AS n_images, len(related_products)::BIGINT AS n_related,
+  structured_data
+FROM detail_records
+"""
+
+
 def catalogue_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the stored catalogue once, write categories and products as CSV,
     JSON Lines and XML, and return the manifest of what was written.
@@ -138,3 +161,12 @@ def catalogue_clean_export(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = spark.createDataFrame(entries, "format STRING, table_name STRING, row_count BIGINT")
     manifest.coalesce(1).write.mode("errorifexists").json(root + "/_manifest")
     return spark.read.schema("format STRING, table_name STRING, row_count BIGINT").json(root + "/_manifest")
+
+
+CATALOGUE_CLEAN_EXPORT_SQL = """
+WITH t AS (SELECT 'products' AS table_name, count(DISTINCT url)::BIGINT AS n FROM product_rows
+           UNION ALL SELECT 'categories', count(DISTINCT url)::BIGINT FROM category_rows)
+SELECT 'csv' AS format, table_name, n AS row_count FROM t WHERE n > 0
+UNION ALL SELECT 'json', table_name, n FROM t WHERE n > 0
+UNION ALL SELECT 'xml', table_name, n FROM t WHERE n > 0
+"""

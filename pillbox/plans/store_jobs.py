@@ -516,13 +516,13 @@ def normalise_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # White space as Python's str.isspace counts it, as a DuckDB character class.
-_SQL_WS = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+SQL_WHITE_SPACE = r"[\t\n\x{0b}\x{0c}\r\x{1c}-\x{1f} \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 
 NORMALISE_TEXT_SQL = f"""
 SELECT id,
-  trim(regexp_replace(coalesce(name, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS name,
-  trim(regexp_replace(coalesce(description, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS description,
-  trim(regexp_replace(coalesce(brand, ''), '{_SQL_WS}+', ' ', 'g'), ' ') AS brand
+  trim(regexp_replace(coalesce(name, ''), '{SQL_WHITE_SPACE}+', ' ', 'g'), ' ') AS name,
+  trim(regexp_replace(coalesce(description, ''), '{SQL_WHITE_SPACE}+', ' ', 'g'), ' ') AS description,
+  trim(regexp_replace(coalesce(brand, ''), '{SQL_WHITE_SPACE}+', ' ', 'g'), ' ') AS brand
 FROM product_rows
 """
 

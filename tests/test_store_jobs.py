@@ -43,6 +43,10 @@ CASES = [
     ("price_pair", PG.price_pair, PG.PRICE_PAIR_SQL),
     ("summary_report", J.summary_report, J.SUMMARY_REPORT_SQL),
     ("format_values", J.format_values, J.FORMAT_VALUES_SQL),
+    ("export_json", W.export_json, W.EXPORT_JSON_SQL),
+    ("export_xml", W.export_xml, W.EXPORT_XML_SQL),
+    ("export_details", W.export_details, W.EXPORT_DETAILS_SQL),
+    ("catalogue_clean_export", W.catalogue_clean_export, W.CATALOGUE_CLEAN_EXPORT_SQL),
     ("normalise_text", J.normalise_text, J.NORMALISE_TEXT_SQL),
     ("slug_to_title", J.slug_to_title, J.SLUG_TO_TITLE_SQL),
     ("analytics_report", J.analytics_report, J.ANALYTICS_REPORT_SQL),
