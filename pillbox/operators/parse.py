@@ -33,8 +33,10 @@ import gc
 import re
 from html import unescape
 from html.parser import HTMLParser, attrfind_tolerant, tagfind_tolerant
+from itertools import accumulate, chain
 from types import SimpleNamespace
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -216,21 +218,16 @@ def scan_document(raw: str):
     merge_ok = False
     n, i = len(raw), 0
     find, match = raw.find, _TOKEN.match
-
-    def text(kind, data):
-        nonlocal merge_ok
-        if merge_ok and kinds[-1] == kind:
-            texts[-1] += data
-        else:
-            kinds.append(kind)
-            texts.append(data)
-            merge_ok = True
+    # Bound methods looked up once: the loop below runs per token.
+    add_kind, add_text, add_tag, add_attrs = kinds.append, texts.append, tags.append, attrs.append
+    add_parent, add_ancestors, add_first = parents.append, ancestors.append, first.append
+    add_end_node, add_end_elem, push, pop = end_node.append, end_elem.append, stack.append, stack.pop
 
     def close_to(tag):
         for pos in range(len(stack) - 1, -1, -1):
             if tags[stack[pos]] == tag:
                 while len(stack) > pos:
-                    e = stack.pop()
+                    e = pop()
                     end_node[e] = len(texts)
                     end_elem[e] = len(tags)
                 return
@@ -240,61 +237,92 @@ def scan_document(raw: str):
         if j < 0:
             j = n
         if j > i:
-            text("text", unescape(raw[i:j]))
+            data = raw[i:j]
+            if "&" in data:
+                data = unescape(data)
+            if merge_ok and kinds[-1] == "text":
+                texts[-1] += data
+            else:
+                add_kind("text")
+                add_text(data)
+                merge_ok = True
         if j >= n:
             break
         m = match(raw, j)
         if m is None:
             if j + 1 >= n or raw[j + 1] in _TOKEN_OPENERS:
                 return None
-            text("text", "<")
+            if merge_ok and kinds[-1] == "text":
+                texts[-1] += "<"
+            else:
+                add_kind("text")
+                add_text("<")
+                merge_ok = True
             i = j + 1
             continue
         i = m.end()
-        tag = m.group("start")
-        if tag is not None:
+        # The last group a token closes names its kind: ``close`` ends every
+        # start tag, ``end`` an end tag, ``comment`` a comment; doctypes and
+        # processing instructions close none.
+        group = m.lastgroup
+        if group == "close":
+            tag, slash = m.group("start", "close")
             tag = tag.lower()
             e = len(tags)
-            tags.append(tag)
-            attrs.append(_tag_attrs(raw, j, i) if i - j > len(tag) + 3 else {})
-            parents.append(stack[-1] if stack else -1)
-            ancestors.append(stack.copy())
-            first.append(len(texts))
-            end_node.append(len(texts))
-            end_elem.append(e + 1)
+            t = len(texts)
+            add_tag(tag)
+            add_attrs(_tag_attrs(raw, j, i) if i - j > len(tag) + 3 else {})
+            if stack:
+                add_parent(stack[-1])
+                add_ancestors(stack.copy())
+            else:
+                add_parent(-1)
+                add_ancestors([])
+            add_first(t)
+            add_end_node(t)
+            add_end_elem(e + 1)
             merge_ok = False
-            if m.group("close") or tag in VOID_TAGS:
+            if slash or tag in VOID_TAGS:
                 continue
-            stack.append(e)
+            push(e)
             if tag in _RAW_END:
                 close = _RAW_END[tag].search(raw, i)
                 if close is None:
                     return None
                 if close.start() > i:
-                    text(RAW_KINDS[tag], raw[i:close.start()])
-                merge_ok = False
+                    add_kind(RAW_KINDS[tag])
+                    add_text(raw[i:close.start()])
                 close_to(tag)
                 i = close.end()
-            continue
-        tag = m.group("end")
-        if tag is not None:
+        elif group == "end":
             merge_ok = False
-            close_to(tag.lower())
-            continue
-        c = m.group("comment")
-        if c is not None:
+            tag = m.group("end").lower()
+            if stack and tags[stack[-1]] == tag:
+                e = pop()
+                end_node[e] = len(texts)
+                end_elem[e] = len(tags)
+            else:
+                close_to(tag)
+        elif group == "comment":
             merge_ok = False
+            c = m.group("comment")
             if c:
-                kinds.append("comment")
-                texts.append(c)
+                add_kind("comment")
+                add_text(c)
     while stack:
-        e = stack.pop()
+        e = pop()
         end_node[e] = len(texts)
         end_elem[e] = len(tags)
     return SimpleNamespace(kinds=kinds, texts=texts, tags=tags, attrs=attrs, parents=parents,
                            ancestors=ancestors, first=first, end_node=end_node, end_elem=end_elem)
 
 
+def _ints(values: list[int]) -> pa.Array:
+    """An int32 Arrow array from a list of Python ints (through NumPy, which
+    converts them about twice as fast as Arrow's own loop)."""
+    return pa.array(np.array(values, dtype=np.int32))
+
+
 def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.RecordBatch:
     # The parse allocates millions of small, acyclic lists per batch; the
     # cyclic collector would rescan them over and over, so it pauses for the
@@ -309,50 +337,47 @@ def _parse_batch(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.Re
 
 
 def _parse_batch_inner(batch: pa.RecordBatch, keep: list[str], html_col: str) -> pa.RecordBatch:
-    bodies = batch.column(html_col).to_pylist()
-    errors = []
-    node_offsets, elem_offsets = [0], [0]
-    n_kind, n_text = [], []
-    e_idx, e_tag, e_parent, e_first, e_end_node, e_end_elem = [], [], [], [], [], []
-    m_offsets, m_keys, m_vals = [0], [], []
-    c_offsets, c_vals = [0], []
-    a_offsets, a_vals = [0], []
-    for body in bodies:
+    errors, recs = [], []
+    for body in batch.column(html_col).to_pylist():
         rec, err = parse_document(body)
         errors.append(err)
-        n_kind.extend(rec.kinds)
-        n_text.extend(rec.texts)
-        node_offsets.append(len(n_kind))
-        n = len(rec.tags)
-        e_idx.extend(range(n))
-        e_tag.extend(rec.tags)
-        e_parent.extend(rec.parents)
-        e_first.extend(rec.first)
-        e_end_node.extend(rec.end_node)
-        e_end_elem.extend(rec.end_elem)
-        for d in rec.attrs:
-            m_keys.extend(d.keys())
-            m_vals.extend(d.values())
-            m_offsets.append(len(m_keys))
-            c_vals.extend(d.get("class", "").split())
-            c_offsets.append(len(c_vals))
-        for chain in rec.ancestors:
-            a_vals.extend(chain)
-            a_offsets.append(len(a_vals))
-        elem_offsets.append(len(e_tag))
+        recs.append(rec)
+    # Columns are assembled from whole per-page lists at C speed (chain and
+    # accumulate) rather than element by element.
+    flat = chain.from_iterable
+    n_kind = list(flat(r.kinds for r in recs))
+    n_text = list(flat(r.texts for r in recs))
+    node_offsets = list(accumulate((len(r.kinds) for r in recs), initial=0))
+    elem_offsets = list(accumulate((len(r.tags) for r in recs), initial=0))
+    e_idx = list(flat(map(range, map(len, (r.tags for r in recs)))))
+    e_tag = list(flat(r.tags for r in recs))
+    e_parent = list(flat(r.parents for r in recs))
+    e_first = list(flat(r.first for r in recs))
+    e_end_node = list(flat(r.end_node for r in recs))
+    e_end_elem = list(flat(r.end_elem for r in recs))
+    all_attrs = list(flat(r.attrs for r in recs))
+    m_offsets = list(accumulate(map(len, all_attrs), initial=0))
+    m_keys = list(flat(all_attrs))
+    m_vals = list(flat(map(dict.values, all_attrs)))
+    class_lists = [d["class"].split() if "class" in d else [] for d in all_attrs]
+    c_offsets = list(accumulate(map(len, class_lists), initial=0))
+    c_vals = list(flat(class_lists))
+    chains = list(flat(r.ancestors for r in recs))
+    a_offsets = list(accumulate(map(len, chains), initial=0))
+    a_vals = list(flat(chains))
     nodes_struct = pa.StructArray.from_arrays(
         [pa.array(n_kind, pa.string()), pa.array(n_text, pa.string())], fields=list(NODE_TYPE))
-    attrs = pa.MapArray.from_arrays(pa.array(m_offsets, pa.int32()), pa.array(m_keys, pa.string()),
+    attrs = pa.MapArray.from_arrays(_ints(m_offsets), pa.array(m_keys, pa.string()),
                                     pa.array(m_vals, pa.string()))
-    classes = pa.ListArray.from_arrays(pa.array(c_offsets, pa.int32()), pa.array(c_vals, pa.string()))
-    ancestors = pa.ListArray.from_arrays(pa.array(a_offsets, pa.int32()), pa.array(a_vals, pa.int32()))
+    classes = pa.ListArray.from_arrays(_ints(c_offsets), pa.array(c_vals, pa.string()))
+    ancestors = pa.ListArray.from_arrays(_ints(a_offsets), _ints(a_vals))
     elems_struct = pa.StructArray.from_arrays(
-        [pa.array(e_idx, pa.int32()), pa.array(e_tag, pa.string()), attrs, classes, ancestors,
-         pa.array(e_parent, pa.int32()), pa.array(e_first, pa.int32()),
-         pa.array(e_end_node, pa.int32()), pa.array(e_end_elem, pa.int32())],
+        [_ints(e_idx), pa.array(e_tag, pa.string()), attrs, classes, ancestors,
+         _ints(e_parent), _ints(e_first),
+         _ints(e_end_node), _ints(e_end_elem)],
         fields=list(ELEMENT_TYPE))
-    nodes = pa.ListArray.from_arrays(pa.array(node_offsets, pa.int32()), nodes_struct)
-    elements = pa.ListArray.from_arrays(pa.array(elem_offsets, pa.int32()), elems_struct)
+    nodes = pa.ListArray.from_arrays(_ints(node_offsets), nodes_struct)
+    elements = pa.ListArray.from_arrays(_ints(elem_offsets), elems_struct)
     cols = [batch.column(c) for c in keep] + [pa.array(errors, pa.string()), nodes, elements]
     names = keep + ["parse_error", "nodes", "elements"]
     return pa.RecordBatch.from_arrays(cols, names=names)
