@@ -38,6 +38,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
@@ -399,6 +400,28 @@ def parse_pages(pages: DataFrame, keep=None, html_col: str = "html") -> DataFram
 
     def run(batches):
         for b in batches:
-            yield _parse_batch(b, keep, html_col)
+            for part in body_slices(b, html_col, SLICE_BYTES):
+                yield _parse_batch(part, keep, html_col)
 
     return src.mapInArrow(run, out_schema)
+
+
+# Most page-body bytes parsed into one output batch. The parsed tree of a
+# page takes many times its body in Python objects, so a worker holds the
+# trees of at most this much markup at once, however large the incoming
+# Arrow batch or the pages are.
+SLICE_BYTES = 8 << 20
+
+
+def body_slices(batch: pa.RecordBatch, html_col: str, limit: int = SLICE_BYTES):
+    """Consecutive slices of ``batch`` (zero-copy, in order), each holding at
+    most ``limit`` bytes of bodies, or a single larger page."""
+    lengths = pc.binary_length(batch.column(html_col)).fill_null(0).to_pylist()
+    start, size = 0, 0
+    for i, n in enumerate(lengths):
+        if size and size + n > limit:
+            yield batch.slice(start, i - start)
+            start, size = i, 0
+        size += n
+    if start < batch.num_rows:
+        yield batch.slice(start)

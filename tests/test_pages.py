@@ -177,3 +177,16 @@ def test_sitemap_categories(spark):
     got = sorted((r["url"], r["name"], r["slug"]) for r in sitemap_categories(parsed).collect())
     assert got == [("https://shop.example/cat/eczema-", "Eczema ", "eczema-"),
                    ("https://shop.example/cat/rash,-skin", "Rash, Skin", "rash,-skin")]
+
+
+def test_parse_in_small_slices_matches_one_pass(spark, monkeypatch):
+    # Made-up pages of differing sizes, parsed once whole and once with a
+    # slice limit far below one batch, so every batch is cut many times.
+    bodies = [f"<div class='c{i}'><a href='/p/{i}'>item {i}</a>{'<p>x</p>' * (i % 7)}</div>" for i in range(40)]
+    bodies[5] = None
+    df = pages_df(spark, bodies).repartition(2)
+    whole = sorted(D.page_links(parse_pages(df, ["fetch_id"])).collect())
+    from pillbox.operators import parse
+    monkeypatch.setattr(parse, "SLICE_BYTES", 100)
+    sliced = sorted(D.page_links(parse_pages(df, ["fetch_id"])).collect())
+    assert sliced == whole and len(whole) == 39

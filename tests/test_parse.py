@@ -3,10 +3,11 @@ records, on every page of the test feeds and on odd markup."""
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pillbox.operators.parse import parse_document, parse_document_stdlib, scan_document
+from pillbox.operators.parse import body_slices, parse_document, parse_document_stdlib, scan_document
 
 FIELDS = ("kinds", "texts", "tags", "attrs", "parents", "ancestors", "first", "end_node", "end_elem")
 
@@ -57,3 +58,16 @@ def test_every_test_page_agrees(sf):
             scanned += 1
             assert snapshot(fast) == snapshot(parse_document_stdlib(body)[0])
     assert scanned > 0.9 * len(bodies)
+
+
+@pytest.mark.parametrize("limit", [1, 5, 7, 100])
+def test_body_slices_keep_every_row_in_order_within_the_byte_limit(limit):
+    bodies = ["a" * 4, None, "b" * 3, "c" * 10, "", "d" * 2, "e" * 5]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(bodies))), pa.array(bodies, pa.string())],
+                                       names=["id", "html"])
+    parts = list(body_slices(batch, "html", limit))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    for part in parts:
+        sizes = [len(b or "") for b in part.column("html").to_pylist()]
+        assert sum(sizes) <= limit or sum(1 for n in sizes if n) == 1
+    assert list(body_slices(batch.slice(0, 0), "html", limit)) == []
