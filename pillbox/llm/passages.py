@@ -28,7 +28,7 @@ from pillbox.llm.batches import ends_of, gathered, text_slices
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1
 # Strings whose suffix order is found at once.
-SORTED = 200_000
+SORTED = 1_000_000
 ENTRY = np.dtype([("key", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("strings", "u1")])
 
 
@@ -58,10 +58,10 @@ def contexts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     grams = len(data) - GRAM + 1
     if len(data) < LENGTH:
         return tuple(np.zeros(0, np.int64) for _ in range(4))
-    every = np.zeros(len(data) - 7, np.uint64)
+    every = np.empty(len(data) - 7, np.uint64)
     for b in range(8):
-        every |= data[b : len(data) - 7 + b].astype(np.uint64) << np.uint64(56 - 8 * b)
-    hashes = mixed(every[:grams], every[8:])
+        every[b::8] = np.frombuffer(data, ">u8", len(every[b::8]), b)
+    hashes = mixed(every[:grams], every[GRAM - 8 :])
     least = (hashes >> np.uint64(24) << np.uint64(24)) | np.arange(grams, dtype=np.uint64)
     size = 1
     while size * 2 <= REACH:
@@ -120,7 +120,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=3)
+        packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             meta, bytes_of, done = [[] for _ in range(parts)], [[] for _ in range(parts)], []
             for rows, texts in text_slices(batch):
@@ -150,17 +150,16 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                     columns = [np.diff(own["key"], prepend=0), np.diff(own["start"], prepend=np.int32(0)), own["anchor"], own["strings"]]
                     blob = np.int64(len(own)).tobytes() + b"".join(c.tobytes() for c in columns) + np.concatenate(bytes_of[part]).tobytes()
                     packed.append((part, packer.compress(blob)))
-            yield table([p for p, _ in packed], [b for _, b in packed])
-            for k, a, b in done:
-                yield from spans_of(k, a, b, part=True)
+            n = len(packed)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([p for p, _ in packed], pa.int32()), pa.array([b for _, b in packed], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32()))], names)
+            for local in spans_of(*(np.concatenate(c) for c in zip(*done))) if done else ():
+                n = local.num_rows
+                yield pa.RecordBatch.from_arrays([pa.array(local.column(0).to_numpy() % parts, pa.int32()), pa.nulls(n, pa.binary()), *local.columns], names)
 
-    def table(part: list, packed: list, keys=None, spans=None) -> pa.RecordBatch:
-        n = max(len(part), len(keys) if keys is not None else 0)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(part or [None] * n, pa.int32()), pa.array(packed or [None] * n, pa.binary()), pa.array(keys if keys is not None else [None] * n, pa.int64()),
-             spans if spans is not None else pa.nulls(n, pa.list_(pa.int32()))], ["part", "packed", "key", "spans"])
+    names = ["part", "packed", "key", "spans"]
 
-    def spans_of(keys: np.ndarray, begin: np.ndarray, end: np.ndarray, part: bool = False) -> Iterator[pa.RecordBatch]:
+    def spans_of(keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
         """Overlapping spans of a document united, one row per document."""
         if not len(keys):
             return
@@ -174,15 +173,15 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
         keys, pairs = keys[at], np.stack([begin[at], ends], 1).astype(np.int32)
         cut = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
         lists = pa.ListArray.from_arrays(pa.array(2 * cut, pa.int32()), pa.array(pairs.ravel()))
-        if part:
-            yield table([], [], keys[cut[:-1]], lists)
-        else:
-            yield pa.RecordBatch.from_arrays([pa.array(keys[cut[:-1]], pa.int64()), lists], ["key", "spans"])
+        yield pa.RecordBatch.from_arrays([pa.array(keys[cut[:-1]], pa.int64()), lists], ["key", "spans"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         metas, data = [], []
         for batch in batches:
-            for blob in batch.column("packed").to_pylist():
+            local = batch.filter(batch.column("key").is_valid())
+            if local.num_rows:
+                yield local.select(["key", "spans"])
+            for blob in batch.column("packed").drop_null().to_pylist():
                 raw = zstandard.decompress(blob)
                 n = int(np.frombuffer(raw, np.int64, 1)[0])
                 own, at = np.empty(n, ENTRY), 8
@@ -210,22 +209,30 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
             end = at + int(np.searchsorted(np.cumsum(own["strings"][order[at : at + SORTED]], dtype=np.int64), SORTED)) + 1
             while end < len(order) and grams[order[end]] == grams[order[end - 1]]:
                 end += 1
-            part = order[at:end]
-            strings = own["strings"][part].astype(np.int64)
-            row = np.repeat(np.arange(len(part)), strings)
+            part, at = order[at:end], end
+            keys, size = own["key"][part], lengths[part]
+            near, begins = gathered(data, starts, lengths, part), np.cumsum(size) - size
+            known = repeats_within(content(near, begins, size) ^ grams[part], keys)
+            begin = own["start"][part].astype(np.int64)
+            found.append((keys[known], begin[known], begin[known] + size[known]))
+            # Of equal contexts those of the smallest key are left; alone with their anchor they match nothing.
+            left = np.flatnonzero(~known)
+            new = np.flatnonzero(np.append(True, grams[part[left]][1:] != grams[part[left]][:-1]))
+            many = keys[left[new]] != keys[left[np.append(new[1:], len(left)) - 1]]
+            left = left[np.repeat(many, np.diff(np.append(new, len(left))))]
+            strings = size[left] - LENGTH + 1
+            row = np.repeat(left, strings)
             step = np.arange(len(row)) - np.repeat(np.cumsum(strings) - strings, strings)
-            hit = earlier(data, starts[part][row] + step, own["key"][part][row])
-            edge = np.flatnonzero(hit & ~np.append(False, hit[:-1] & (row[1:] == row[:-1])))
-            last = np.flatnonzero(hit & ~np.append(hit[1:] & (row[1:] == row[:-1]), False))
-            begin = own["start"][part][row[edge]] + step[edge]
-            found.append((own["key"][part][row[edge]], begin, begin + step[last] - step[edge] + LENGTH))
-            at = end
+            hit = earlier(near, begins[row] + step, keys[row])
+            same = row[1:] == row[:-1]
+            edge = np.flatnonzero(hit & ~np.append(False, hit[:-1] & same)[: len(hit)])
+            last = np.flatnonzero(hit & ~np.append(hit[1:] & same, False)[: len(hit)])
+            found.append((keys[row[edge]], begin[row[edge]] + step[edge], begin[row[edge]] + step[last] + LENGTH))
         if found:
             yield from spans_of(*(np.concatenate(c) for c in zip(*found)))
 
-    sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, packed binary, key long, spans array<int>").persist()
-    matched = sent.where("part is not null").select("part", "packed").repartition(parts, "part").mapInArrow(match, "key long, spans array<int>")
-    return sent.where("key is not null").select("key", "spans").union(matched).withColumnRenamed("key", key)
+    sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, packed binary, key long, spans array<int>")
+    return sent.repartition(parts, "part").mapInArrow(match, "key long, spans array<int>").withColumnRenamed("key", key)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = False) -> DataFrame:
@@ -238,30 +245,43 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
     """
     kept = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
     spans = repeated_spans(kept, key).groupBy(key).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
-    names = kept.columns
     fields = ", ".join(f"`{c}` {t}" for c, t in kept.dtypes)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Texts are compressed on their way to their spans."""
+        packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for rows, texts in text_slices(batch):
+                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array([packer.compress(t) for t in texts], pa.binary())], [*names, "_packed"])
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                rows = batch.slice(at, 500)
+                texts = [zstandard.decompress(t) if t else b"" for t in rows.column("_packed").to_pylist()]
                 left, counts = [], []
                 for text, pairs in zip(texts, rows.column("_spans")):
-                    out, at, runs, pairs = [], 0, 0, pairs.values.to_numpy().reshape(-1, 2) if pairs.is_valid else []
-                    end = -1
-                    for a, b in sorted(map(tuple, pairs)):
-                        if a > end:
-                            out.append(text[at:a])
+                    out, end, runs = [], 0, 0
+                    for a, b in sorted(map(tuple, pairs.values.to_numpy().reshape(-1, 2))) if pairs.is_valid else ():
+                        if a > end or not runs:
+                            out.append(text[end:a])
                             runs += 1
-                        end = at = max(end, b)
-                    out.append(text[at:])
+                        end = max(end, b)
+                    out.append(text[end:])
                     left.append(b"".join(out))
                     counts.append((len(text), len(text) - len(left[-1]), runs))
                 made = pa.array([t.decode("utf-8", "ignore") for t in left], pa.string()) if as_text else pa.array(left, pa.binary())
+                whole = pa.array([t.decode() if v else None for t, v in zip(texts, rows.column("_valid").to_pylist())], pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [*(rows.column(c) for c in names), made, *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3))],
-                    [*names, "kept", "n_bytes", "n_removed", "n_spans"])
-
-    return kept.join(spans, key, "left").select(*names, "_spans").mapInArrow(
+                    [*(whole if c == "text" else rows.column(c) for c in out_names), made, *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3))],
+                    [*out_names, "kept", "n_bytes", "n_removed", "n_spans"])
+
+    out_names = list(kept.columns)
+    moved = kept.select(*(c for c in out_names if c != "text"), F.col("text").isNotNull().alias("_valid"), "text")
+    names = [c for c in moved.columns if c != "text"]
+    kinds = dict(moved.dtypes)
+    packed = moved.mapInArrow(pack, ", ".join(f"`{c}` {kinds[c]}" for c in names) + ", _packed binary")
+    return packed.join(spans, key, "left").select(*names, "_packed", "_spans").mapInArrow(
         cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
