@@ -28,7 +28,11 @@ from pillbox.llm.batches import ends_of, gathered, text_slices
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1
 # Strings whose suffix order is found at once.
-SORTED = 1_000_000
+SORTED = 200_000
+# Bytes of text whose strings are hashed at once.
+HASHED = 1 << 20
+# Bytes of contexts a task holds before it sends them.
+HELD = 40 << 20
 ENTRY = np.dtype([("key", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("strings", "u1")])
 
 
@@ -122,8 +126,8 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
-            meta, bytes_of, done = [[] for _ in range(parts)], [[] for _ in range(parts)], []
-            for rows, texts in text_slices(batch):
+            meta, bytes_of, held = [[] for _ in range(parts)], [[] for _ in range(parts)], 0
+            for rows, texts in text_slices(batch, size=HASHED):
                 data, starts = np.frombuffer(b"".join(texts), np.uint8), ends_of([len(t) for t in texts])
                 hashes, anchors, places, strings = contexts(data, starts)
                 if not len(hashes):
@@ -132,7 +136,9 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 keys = rows.column(0).to_numpy()[owner]
                 known = repeats_within(content(data, places, strings + LENGTH - 1) ^ hashes, keys)
                 begin = places - starts[owner]
-                done.append((keys[known], begin[known], begin[known] + strings[known] + LENGTH - 1))
+                for local in spans_of(keys[known], begin[known], begin[known] + strings[known] + LENGTH - 1):
+                    to = pa.array(local.column(0).to_numpy() % parts, pa.int32())
+                    yield pa.RecordBatch.from_arrays([to, pa.nulls(local.num_rows, pa.binary()), *local.columns], names)
                 entries = np.empty(len(keys), ENTRY)
                 entries["key"], entries["start"], entries["anchor"], entries["strings"] = keys, begin, anchors - places, strings
                 to = (hashes >> np.uint64(32)).astype(np.int64) % parts
@@ -142,20 +148,25 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
                     meta[part].append(entries[order[a:b]])
                     bytes_of[part].append(gathered(data, places, strings + LENGTH - 1, order[a:b]))
-            packed = []
-            for part in range(parts):
-                if meta[part]:
-                    own = np.concatenate(meta[part])
-                    # Columns of differences compress better than rows.
-                    columns = [np.diff(own["key"], prepend=0), np.diff(own["start"], prepend=np.int32(0)), own["anchor"], own["strings"]]
-                    blob = np.int64(len(own)).tobytes() + b"".join(c.tobytes() for c in columns) + np.concatenate(bytes_of[part]).tobytes()
-                    packed.append((part, packer.compress(blob)))
-            n = len(packed)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([p for p, _ in packed], pa.int32()), pa.array([b for _, b in packed], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32()))], names)
-            for local in spans_of(*(np.concatenate(c) for c in zip(*done))) if done else ():
-                n = local.num_rows
-                yield pa.RecordBatch.from_arrays([pa.array(local.column(0).to_numpy() % parts, pa.int32()), pa.nulls(n, pa.binary()), *local.columns], names)
+                    held += len(bytes_of[part][-1])
+                if held > HELD:
+                    yield pack(packer, meta, bytes_of)
+                    held = 0
+            yield pack(packer, meta, bytes_of)
+
+    def pack(packer: zstandard.ZstdCompressor, meta: list[list], bytes_of: list[list]) -> pa.RecordBatch:
+        """One compressed piece per part; what was held is let go."""
+        packed = []
+        for part in range(parts):
+            if meta[part]:
+                own = np.concatenate(meta[part])
+                # Columns of differences compress better than rows.
+                columns = [np.diff(own["key"], prepend=0), np.diff(own["start"], prepend=np.int32(0)), own["anchor"], own["strings"]]
+                packed.append((part, packer.compress(np.int64(len(own)).tobytes() + b"".join(c.tobytes() for c in [*columns, *bytes_of[part]]))))
+                meta[part], bytes_of[part] = [], []
+        n = len(packed)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in packed], pa.int32()), pa.array([b for _, b in packed], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32()))], names)
 
     names = ["part", "packed", "key", "spans"]
 
@@ -194,6 +205,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
         if not metas:
             return
         own, data = np.concatenate(metas), np.concatenate(data)
+        metas.clear()
         lengths = own["strings"].astype(np.int64) + LENGTH - 1
         starts = np.cumsum(lengths) - lengths
         grams = mixed(*words_at(data, starts + own["anchor"], 2, GRAM))
