@@ -187,21 +187,32 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(keys[cut[:-1]], pa.int64()), lists], ["key", "spans"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        metas, data = [], []
+        """A task may get several parts; it opens one at a time."""
+        now, waiting = None, []
         for batch in batches:
             local = batch.filter(batch.column("key").is_valid())
             if local.num_rows:
                 yield local.select(["key", "spans"])
-            for blob in batch.column("packed").drop_null().to_pylist():
-                raw = zstandard.decompress(blob)
-                n = int(np.frombuffer(raw, np.int64, 1)[0])
-                own, at = np.empty(n, ENTRY), 8
-                for name in ENTRY.names:
-                    column = np.frombuffer(raw, ENTRY[name], n, at)
-                    own[name] = np.cumsum(column, dtype=column.dtype) if name in ("key", "start") else column
-                    at += column.nbytes
-                metas.append(own)
-                data.append(np.frombuffer(raw, np.uint8, offset=at))
+            for part, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
+                if part != now:
+                    yield from search(waiting)
+                    now, waiting = part, []
+                if packed.is_valid:
+                    waiting.append(packed.as_py())
+        yield from search(waiting)
+
+    def search(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
+        metas, data = [], []
+        for blob in packed:
+            raw = zstandard.decompress(blob)
+            n = int(np.frombuffer(raw, np.int64, 1)[0])
+            own, at = np.empty(n, ENTRY), 8
+            for name in ENTRY.names:
+                column = np.frombuffer(raw, ENTRY[name], n, at)
+                own[name] = np.cumsum(column, dtype=column.dtype) if name in ("key", "start") else column
+                at += column.nbytes
+            metas.append(own)
+            data.append(np.frombuffer(raw, np.uint8, offset=at))
         if not metas:
             return
         own, data = np.concatenate(metas), np.concatenate(data)
@@ -244,7 +255,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
             yield from spans_of(*(np.concatenate(c) for c in zip(*found)))
 
     sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, packed binary, key long, spans array<int>")
-    return sent.repartition(parts, "part").mapInArrow(match, "key long, spans array<int>").withColumnRenamed("key", key)
+    return sent.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(match, "key long, spans array<int>").withColumnRenamed("key", key)
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = False) -> DataFrame:
