@@ -94,6 +94,8 @@ def fit(labelled: DataFrame) -> LanguageModel:
     )
     langs, buckets, n = (rows.column(c).to_numpy() for c in ("lang", "bucket", "n"))
     languages = sorted(set(langs))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0), np.float32), np.zeros((BUCKETS, 0), np.float32))
     counts = np.full((len(languages), BUCKETS), 0.5)
     for i, lang in enumerate(languages):
         counts[i, buckets[langs == lang]] += n[langs == lang]

@@ -11,26 +11,23 @@ powers of two, which need no padding either.
 from __future__ import annotations
 
 import os
-import re
-import zlib
 from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pillbox.llm.batches import joined, text_slices
+from pillbox.llm.batches import ends_of, gathered, joined, text_slices
 
 DIMENSIONS, BITS = 3, 10
 FEATURES = 1 << 14
 END = 1
 LENGTH = 2048
-# Information separators: white space to Python, but not to the tokenizer.
-SEPARATORS = re.compile("[\x1c-\x1f]")
 REMEMBERED = 400_000
 
 
@@ -60,38 +57,46 @@ def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def curve_positions(texts: list[bytes]) -> np.ndarray:
-    """The curve position of each text: hashed 4-byte strings, projected by fixed random directions."""
-    data, starts = joined([t.lower() for t in texts], b"", b"    ")
-    x = data.astype(np.uint32)
-    n = len(x) - 3
-    ids = ((x[:n] | x[1 : n + 1] << 8 | x[2 : n + 2] << 16 | x[3 : n + 3] << 24) * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURES.bit_length() + 1)
+    """The curve position of each text: hashed beginnings of its words, projected by fixed random directions."""
+    data, starts = joined([t.lower() for t in texts], b" ", b"    ")
+    begins = np.flatnonzero(data[:-4] == 32) + 1
+    word = sum(data[begins + i].astype(np.uint32) << np.uint32(8 * i) for i in range(4))
+    ids = (word * np.uint32(0x9E3779B1)) >> np.uint32(32 - FEATURES.bit_length() + 1)
     directions = np.random.default_rng(11).standard_normal((FEATURES, DIMENSIONS)).astype(np.float32)
-    sums = np.add.reduceat(directions[ids], np.minimum(starts[:-1], n - 1), axis=0)
-    centred = sums / np.sqrt(np.diff(starts))[:, None] / 4
+    at = np.searchsorted(begins, starts)  # every text has a space before it
+    sums = np.add.reduceat(directions[ids], at[:-1], axis=0)
+    centred = sums / np.sqrt(np.maximum(np.diff(at), 1))[:, None] / 4
     return hilbert(np.clip((np.tanh(centred) + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1))
 
 
 @cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, np.ndarray]]:
+def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
-def token_ids(texts: list[str], path: str) -> list[np.ndarray]:
+def token_ids(texts: list[bytes], path: str) -> list[np.ndarray]:
     """The tokenizer's ids of each text. The tokenizer drops white space and never joins what it
     parts, so each distinct run between white space is encoded once."""
     encoder, known = _tokenizer(path)
     if len(known) > REMEMBERED:
         known.clear()
-    runs = [[t] if SEPARATORS.search(t) else t.split() for t in texts]
-    new = [r for r in set().union(*runs) if r not in known]
-    for run, found in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
-        known[run] = np.array(found.ids, "<u4").tobytes()
-    return [np.frombuffer(b"".join(map(known.__getitem__, r)), "<u4") for r in runs]
+    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
+    found = split.flatten().dictionary_encode()
+    runs = found.dictionary.to_pylist()
+    new = [r for r in runs if r not in known]
+    for run, made in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
+        known[run] = np.array(made.ids, "<u4").tobytes()
+    encoded = [known[r] for r in runs]
+    lengths = np.array([len(e) // 4 for e in encoded], np.int64)
+    codes = found.indices.to_numpy()
+    ids = gathered(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(lengths) - lengths, lengths, codes)
+    ends = ends_of(lengths[codes])[ends_of(split.value_lengths().to_numpy())]
+    return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 def pack(documents: DataFrame, path: str, key: str = "doc_id", length: int = LENGTH, end: int = END) -> DataFrame:
     """One row per piece of a document: ``key``, ``start``, ``length``, ``ids``, ``doc_tokens``,
-    ``sequence_id`` and ``offset``.
+    ``sequence_id`` and ``offset``. Ids are little-endian 32-bit numbers.
 
     A document's ids are those of the tokenizer file at ``path`` and then ``end``; null texts are
     empty. Sequences hold ``length`` ids (a power of two), or a smaller power of two at the end of a
@@ -115,7 +120,7 @@ def pack(documents: DataFrame, path: str, key: str = "doc_id", length: int = LEN
             while at < size:
                 name, start, ids, total = pieces.pop(0)
                 n = min(len(ids), size - at)
-                out.append((name, start, n, ids[:n], total, sequence, at))
+                out.append((name, start, n, ids[:n].tobytes(), total, sequence, at))
                 if n < len(ids):
                     pieces.insert(0, (name, start + n, ids[n:], total))
                 at += n
@@ -126,16 +131,15 @@ def pack(documents: DataFrame, path: str, key: str = "doc_id", length: int = LEN
 
         def rows_of(made: list[tuple], batch_key: pa.DataType) -> pa.RecordBatch:
             columns = list(zip(*made)) or [()] * 7
-            types = [batch_key, pa.int64(), pa.int64(), pa.list_(pa.int32()), pa.int64(), pa.int64(), pa.int64()]
-            ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(columns[2])]), pa.int32()), pa.array(np.concatenate([*columns[3], np.zeros(0, "<u4")]).astype(np.int32)))
-            return pa.RecordBatch.from_arrays([ids if i == 3 else pa.array(c, t) for i, (c, t) in enumerate(zip(columns, types))], names)
+            types = [batch_key, pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
         batch_key = None
         for batch in batches:
             batch_key = batch.column(0).type
             for rows, texts in text_slices(batch):
                 made = []
-                for name, ids in zip(rows.column(0).to_pylist(), token_ids([t.decode() for t in texts], path)):
+                for name, ids in zip(rows.column(0).to_pylist(), token_ids(texts, path)):
                     ids = np.append(ids, np.uint32(end))
                     waiting.append((name, 0, ids, len(ids)))
                     used += len(ids)
@@ -155,22 +159,11 @@ def pack(documents: DataFrame, path: str, key: str = "doc_id", length: int = LEN
 
     placed = kept.mapInArrow(place, f"`{key}` {kind}, text string, _curve long")
     ordered = placed.repartitionByRange("_curve", key).sortWithinPartitions("_curve", key, "text")
-    return ordered.select(key, "text").mapInArrow(fill, f"`{key}` {kind}, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long")
-
-
-def ids_crc32(ids: DataFrame, into: str = "ids_crc32") -> DataFrame:
-    """``ids`` with the CRC-32 of its array column ``ids`` as little-endian 32-bit numbers in place of it."""
-
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sums = [zlib.crc32(x.values.to_numpy().astype("<i4").tobytes()) for x in batch.column("ids")]
-            columns = [pa.array(sums, pa.int64()) if c == "ids" else batch.column(c) for c in batch.schema.names]
-            yield pa.RecordBatch.from_arrays(columns, [into if c == "ids" else c for c in batch.schema.names])
-
-    return ids.mapInArrow(work, ", ".join(f"`{into}` long" if c == "ids" else f"`{c}` {t}" for c, t in ids.dtypes))
+    return ordered.select(key, "text").mapInArrow(fill, f"`{key}` {kind}, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """The place of every piece of every document in sequences of 2048 tokens."""
     path = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return ids_crc32(pack(spark.read.parquet(f"{folder}/documents.parquet"), path))
+    return pack(spark.read.parquet(f"{folder}/documents.parquet"), path).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
