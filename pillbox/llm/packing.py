@@ -28,7 +28,8 @@ DIMENSIONS, BITS = 3, 10
 FEATURES = 1 << 14
 END = 1
 LENGTH = 2048
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+TOGETHER = 2_000
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -74,6 +75,22 @@ def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return Tokenizer.from_file(path), {}
 
 
+def _encode(runs: list[str], encoder: Tokenizer) -> list[bytes]:
+    """The ids of each run. Many go through the tokenizer as one text, parted by a special token, which it
+    never joins to its neighbours; runs that hold the token themselves go alone."""
+    mark, token = min(((i, t.content) for i, t in encoder.get_added_tokens_decoder().items()), default=(None, ""))
+    if mark is None or any(token in r for r in runs):
+        return [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch(runs, add_special_tokens=False)]
+    out = []
+    for at in range(0, len(runs), TOGETHER):
+        part = runs[at : at + TOGETHER]
+        ids = np.array(encoder.encode(token.join(part), add_special_tokens=False).ids, "<u4")
+        cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
+        raw = ids.tobytes()
+        out += [raw[4 * (a + 1) : 4 * b] for a, b in zip(cuts, cuts[1:])]
+    return out
+
+
 def token_ids(texts: list[bytes], path: str) -> list[np.ndarray]:
     """The tokenizer's ids of each text. The tokenizer drops white space and never joins what it
     parts, so each distinct run between white space is encoded once."""
@@ -84,8 +101,7 @@ def token_ids(texts: list[bytes], path: str) -> list[np.ndarray]:
     found = split.flatten().dictionary_encode()
     runs = found.dictionary.to_pylist()
     new = [r for r in runs if r not in known]
-    for run, made in zip(new, encoder.encode_batch(new, add_special_tokens=False)):
-        known[run] = np.array(made.ids, "<u4").tobytes()
+    known.update(zip(new, _encode(new, encoder)))
     encoded = [known[r] for r in runs]
     lengths = np.array([len(e) // 4 for e in encoded], np.int64)
     codes = found.indices.to_numpy()
