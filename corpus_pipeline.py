@@ -37,7 +37,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages out of documents that an earlier document has too; documents left empty go."""
-    cut = passages.remove_repeats(docs).where("kept != ''")
+    cut = passages.remove_repeats(docs, as_text=True).where("kept != ''")
     return cut.withColumns({"text": F.col("kept"), "n_chars": F.length("kept").cast("long")}).select(docs.columns)
 
 
