@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pillbox.functions.text import WS_CLASS
+
 # A rupee price as written on the shop's pages: 'Rs.' (case matters), any
-# white space including the no-break space, then a run of digits and commas
-# that holds at least one digit. Decimals after the run are not part of it.
-PRICE_PATTERN = r"Rs\.[\s\u00a0\u2007\u202f]*([0-9,]*[0-9][0-9,]*)"
+# white space, then a run of digits and commas. A run without a digit is a match
+# without a price. Decimals after the run are not part of it.
+PRICE_PATTERN = rf"Rs\.{WS_CLASS}*([0-9,]+)"
 
 
 def price_value(run: Column) -> Column:
@@ -23,7 +25,7 @@ def price_value(run: Column) -> Column:
 def all_prices(text: Column) -> Column:
     """Every price written in ``text``, left to right, as ARRAY<DOUBLE>."""
     runs = F.regexp_extract_all(text, F.lit(PRICE_PATTERN), 1)
-    return F.transform(runs, price_value)
+    return F.filter(F.transform(runs, price_value), lambda p: p.isNotNull())
 
 
 def first_price(text: Column) -> Column:

@@ -28,7 +28,7 @@ DELIVERY_LABELS = (r"delivery[:\s]*", r"shipping[:\s]*", r"arrives[:\s]*")
 # Stock quantity: 'N in stock', else 'stock: N', 'available: N', 'quantity: N'.
 QUANTITY_PATTERNS = (r"(\d+)\s*in stock", r"stock:\s*(\d+)", r"available:\s*(\d+)", r"quantity:\s*(\d+)")
 # Review count: digits before 'review(s)', else before 'rating(s)', else after 'reviewed by'.
-REVIEW_PATTERNS = (r"(\d+)[\s ]*reviews?", r"(\d+)[\s ]*ratings?", r"reviewed by[\s ]*(\d+)")
+REVIEW_PATTERNS = (r"(\d+)[\s ]*reviews?", r"(\d+)[\s ]*ratings?", r"reviewed by[\s ]+(\d+)")
 NAME_SELECTORS = (("tag", "h1"), ("class", "product-title"), ("class", "product-name"),
                   ("class*", "title"), ("class*", "name"))
 DESCRIPTION_SELECTORS = (("class", "product-description"), ("class", "description"),

@@ -168,7 +168,7 @@ def parse_document_stdlib(html: str | None):
         rec.finish()
         return rec, None
     except Exception as exc:
-        return rec, f"{type(exc).__name__}: {exc}"[:500]
+        return rec, f"{type(exc).__name__}: {exc}"
 
 
 # One token of ordinary markup at a '<': a start tag with well-formed

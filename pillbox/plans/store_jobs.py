@@ -489,8 +489,9 @@ def format_values(spark: SparkSession, data_dir: str) -> DataFrame:
     p = tables.product_rows(spark, data_dir)
 
     def fixed(c, nd):
-        return F.when(F.col(c).isNull(), F.lit("N/A")).otherwise(
-            F.format_string(f"%.{nd}f", N.round_half_even(F.col(c), nd)))
+        rounded = N.round_half_even(F.col(c), nd)
+        sign = F.when((F.col(c) < 0) & (rounded == 0), F.lit("-")).otherwise(F.lit(""))  # -0.004 reads -0.00
+        return F.when(F.col(c).isNull(), F.lit("N/A")).otherwise(F.concat(sign, F.format_string(f"%.{nd}f", F.abs(rounded) * F.when(rounded < 0, -1).otherwise(1))))
 
     return p.select(
         "id", fixed("price_current", 2).alias("price_text"), fixed("discount_percentage", 1).alias("discount_text"),

@@ -22,11 +22,11 @@ from pillbox.sources.tables import CRAWL_PROGRESS, LISTING_RECORDS, SHOP_PAGES
 def read_stream(spark: SparkSession, folder: str, schema: str, file_glob: str | None = None,
                 files_per_batch: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # A table may be one file or a folder of part files. Only a pattern may name a single
+    # file, so the name's last letter is written as a set of one.
+    return reader.parquet(f"{folder}/{file_glob[:-1]}[{file_glob[-1]}]" if file_glob else folder)
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
