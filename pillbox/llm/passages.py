@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -118,15 +119,62 @@ def earlier(data: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarra
     return out
 
 
-def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key`` and ``spans``: pairs of begin and end, in bytes, of passages that a smaller key has too.
-    Spans may overlap, and a document may have several rows."""
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def united(keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans by key and place; those of one key that overlap or touch are made one."""
+    if not len(keys):
+        return keys, begin, end
+    order = np.lexsort((begin, keys))
+    keys, begin, end = keys[order], begin[order].astype(np.int64), end[order].astype(np.int64)
+    shift = np.cumsum(np.append(0, keys[1:] != keys[:-1])) << 34  # keeps documents apart
+    reach = np.maximum.accumulate(end + shift)
+    at = np.flatnonzero(np.append(True, begin[1:] + shift[1:] > reach[:-1]))
+    return keys[at], begin[at], reach[np.append(at[1:], len(keys)) - 1] - shift[at]
+
+
+def buckets_of(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket in which a document meets its spans."""
+    return (mixed(keys.astype(np.uint64), np.zeros(len(keys), np.uint64)) >> np.uint64(33)).astype(np.int64) % buckets
+
+
+def packed_spans(found: list[tuple], buckets: int) -> Iterator[tuple[int, bytes]]:
+    """One compressed piece of united spans per bucket of documents."""
+    if not found:
+        return
+    keys, begin, end = united(*(np.concatenate(c) for c in zip(*found)))
+    to = buckets_of(keys, buckets)
+    order = np.argsort(to, kind="stable")
+    cuts = np.searchsorted(to[order], np.arange(buckets + 1))
+    packer = zstandard.ZstdCompressor(level=3)
+    for bucket in np.flatnonzero(np.diff(cuts)).tolist():
+        at = order[cuts[bucket] : cuts[bucket + 1]]
+        columns = np.diff(keys[at], prepend=0), begin[at].astype(np.int32), (end[at] - begin[at]).astype(np.int32)
+        yield bucket, packer.compress(b"".join(c.tobytes() for c in columns))
+
+
+def opened_spans(packed: list[bytes]) -> dict[int, list[tuple[int, int]]]:
+    """Maximal spans of each key, in order, from all pieces of a bucket."""
+    found = []
+    for blob in packed:
+        raw = zstandard.decompress(blob)
+        n = len(raw) // 16
+        begin = np.frombuffer(raw, np.int32, n, 8 * n).astype(np.int64)
+        found.append((np.cumsum(np.frombuffer(raw, np.int64, n)), begin, begin + np.frombuffer(raw, np.int32, n, 12 * n)))
+    if not found:
+        return {}
+    out: dict[int, list[tuple[int, int]]] = {}
+    for key, begin, end in zip(*(c.tolist() for c in united(*(np.concatenate(c) for c in zip(*found))))):
+        out.setdefault(key, []).append((begin, end))
+    return out
+
+
+def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> DataFrame:
+    """Passages that a smaller key has too: ``bucket`` of documents (of ``parts``) and ``packed``, a piece of
+    their spans. A bucket has several pieces, whose spans may overlap."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
-            meta, bytes_of, held = [[] for _ in range(parts)], [[] for _ in range(parts)], 0
+            meta, bytes_of, local, held = [[] for _ in range(parts)], [[] for _ in range(parts)], [], 0
             for rows, texts in text_slices(batch, size=HASHED):
                 data, starts = np.frombuffer(b"".join(texts), np.uint8), ends_of([len(t) for t in texts])
                 hashes, anchors, places, strings = contexts(data, starts)
@@ -136,9 +184,7 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                 keys = rows.column(0).to_numpy()[owner]
                 known = repeats_within(content(data, places, strings + LENGTH - 1) ^ hashes, keys)
                 begin = places - starts[owner]
-                for local in spans_of(keys[known], begin[known], begin[known] + strings[known] + LENGTH - 1):
-                    to = pa.array(local.column(0).to_numpy() % parts, pa.int32())
-                    yield pa.RecordBatch.from_arrays([to, pa.nulls(local.num_rows, pa.binary()), *local.columns], names)
+                local.append(united(keys[known], begin[known], begin[known] + strings[known] + LENGTH - 1))
                 entries = np.empty(len(keys), ENTRY)
                 entries["key"], entries["start"], entries["anchor"], entries["strings"] = keys, begin, anchors - places, strings
                 to = (hashes >> np.uint64(32)).astype(np.int64) % parts
@@ -150,55 +196,38 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
                     bytes_of[part].append(gathered(data, places, strings + LENGTH - 1, order[a:b]))
                     held += len(bytes_of[part][-1])
                 if held > HELD:
-                    yield pack(packer, meta, bytes_of)
+                    yield pack(packer, meta, bytes_of, local)
                     held = 0
-            yield pack(packer, meta, bytes_of)
+            yield pack(packer, meta, bytes_of, local)
 
-    def pack(packer: zstandard.ZstdCompressor, meta: list[list], bytes_of: list[list]) -> pa.RecordBatch:
-        """One compressed piece per part; what was held is let go."""
+    def pack(packer: zstandard.ZstdCompressor, meta: list[list], bytes_of: list[list], local: list[tuple]) -> pa.RecordBatch:
+        """One compressed piece of contexts per part, and one of known spans per bucket; what was held is let go."""
         packed = []
         for part in range(parts):
-            if meta[part]:
+            if any(map(len, meta[part])):
                 own = np.concatenate(meta[part])
                 # Columns of differences compress better than rows.
                 columns = [np.diff(own["key"], prepend=0), np.diff(own["start"], prepend=np.int32(0)), own["anchor"], own["strings"]]
                 packed.append((part, packer.compress(np.int64(len(own)).tobytes() + b"".join(c.tobytes() for c in [*columns, *bytes_of[part]]))))
-                meta[part], bytes_of[part] = [], []
-        n = len(packed)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([p for p, _ in packed], pa.int32()), pa.array([b for _, b in packed], pa.binary()), pa.nulls(n, pa.int64()), pa.nulls(n, pa.list_(pa.int32()))], names)
-
-    names = ["part", "packed", "key", "spans"]
-
-    def spans_of(keys: np.ndarray, begin: np.ndarray, end: np.ndarray) -> Iterator[pa.RecordBatch]:
-        """Overlapping spans of a document united, one row per document."""
-        if not len(keys):
-            return
-        order = np.lexsort((begin, keys))
-        keys, begin, end = keys[order], begin[order].astype(np.int64), end[order].astype(np.int64)
-        shift = np.cumsum(np.append(0, keys[1:] != keys[:-1])) << 34  # keeps documents apart
-        reach = np.maximum.accumulate(end + shift)
-        new = np.append(True, begin[1:] + shift[1:] > reach[:-1])
-        at = np.flatnonzero(new)
-        ends = reach[np.append(at[1:], len(keys)) - 1] - shift[at]
-        keys, pairs = keys[at], np.stack([begin[at], ends], 1).astype(np.int32)
-        cut = np.append(np.flatnonzero(np.append(True, keys[1:] != keys[:-1])), len(keys))
-        lists = pa.ListArray.from_arrays(pa.array(2 * cut, pa.int32()), pa.array(pairs.ravel()))
-        yield pa.RecordBatch.from_arrays([pa.array(keys[cut[:-1]], pa.int64()), lists], ["key", "spans"])
+            meta[part], bytes_of[part] = [], []
+        spans = list(packed_spans(local, parts))
+        local.clear()
+        to, blobs = zip(*packed, *spans) if packed or spans else ((), ())
+        done = [False] * len(packed) + [True] * len(spans)
+        return pa.RecordBatch.from_arrays([pa.array(to, pa.int32()), pa.array(done, pa.bool_()), pa.array(blobs, pa.binary())], ["part", "done", "packed"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A task may get several parts; it opens one at a time."""
         now, waiting = None, []
         for batch in batches:
-            local = batch.filter(batch.column("key").is_valid())
-            if local.num_rows:
-                yield local.select(["key", "spans"])
-            for part, packed in zip(batch.column("part").to_pylist(), batch.column("packed")):
+            done = batch.filter(batch.column("done"))
+            yield pa.RecordBatch.from_arrays([done.column("part"), done.column("packed")], names)
+            contexts_only = batch.filter(pc.invert(batch.column("done")))
+            for part, packed in zip(contexts_only.column("part").to_pylist(), contexts_only.column("packed")):
                 if part != now:
                     yield from search(waiting)
                     now, waiting = part, []
-                if packed.is_valid:
-                    waiting.append(packed.as_py())
+                waiting.append(packed.as_py())
         yield from search(waiting)
 
     def search(packed: list[bytes]) -> Iterator[pa.RecordBatch]:
@@ -251,11 +280,12 @@ def repeated_spans(documents: DataFrame, key: str = "doc_id") -> DataFrame:
             edge = np.flatnonzero(hit & ~np.append(False, hit[:-1] & same)[: len(hit)])
             last = np.flatnonzero(hit & ~np.append(hit[1:] & same, False)[: len(hit)])
             found.append((keys[row[edge]], begin[row[edge]] + step[edge], begin[row[edge]] + step[last] + LENGTH))
-        if found:
-            yield from spans_of(*(np.concatenate(c) for c in zip(*found)))
+        made = list(packed_spans(found, parts))
+        yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in made], pa.int32()), pa.array([p for _, p in made], pa.binary())], names)
 
-    sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, packed binary, key long, spans array<int>")
-    return sent.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(match, "key long, spans array<int>").withColumnRenamed("key", key)
+    names = ["bucket", "packed"]
+    sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, done boolean, packed binary")
+    return sent.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(match, "bucket int, packed binary")
 
 
 def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = False) -> DataFrame:
@@ -267,45 +297,61 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
     whole. With ``as_text``, ``kept`` is a string, without characters that a cut broke.
     """
     kept = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
-    spans = repeated_spans(kept, key).groupBy(key).agg(F.flatten(F.collect_list("spans")).alias("_spans"))
-    fields = ", ".join(f"`{c}` {t}" for c, t in kept.dtypes)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out_names = list(kept.columns)
+    # On their way columns go by number, so that their names clash with none of ours.
+    plain = {c: f"_{i}" for i, c in enumerate(out_names) if c != "text"}
+    kinds = dict(kept.dtypes)
+    moved = kept.select(*(F.col(f"`{c}`").alias(n) for c, n in plain.items()), F.col(key).cast("long").alias("_key"), F.col("text").isNotNull().alias("_valid"), "text")
+    beside = [*plain.values(), "_key", "_valid"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Texts are compressed on their way to their spans."""
+        """Texts are compressed on their way to their spans; those without a key go anywhere."""
         packer = zstandard.ZstdCompressor(level=3)
         for batch in batches:
             for rows, texts in text_slices(batch):
-                yield pa.RecordBatch.from_arrays([*rows.columns[:-1], pa.array([packer.compress(t) for t in texts], pa.binary())], [*names, "_packed"])
+                keys = rows.column("_key")
+                at = np.where(keys.is_valid().to_numpy(zero_copy_only=False), keys.fill_null(0).to_numpy(), np.arange(len(keys)))
+                yield pa.RecordBatch.from_arrays(
+                    [*(rows.column(c) for c in beside), pa.array([packer.compress(t) for t in texts], pa.binary()), pa.array(buckets_of(at, parts), pa.int32())],
+                    [*beside, "packed", "bucket"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """In each bucket all spans come first and then the documents."""
+        now, pieces, spans = None, [], None
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 rows = batch.slice(at, 500)
-                texts = [zstandard.decompress(t) if t else b"" for t in rows.column("_packed").to_pylist()]
-                left, counts = [], []
-                for text, pairs in zip(texts, rows.column("_spans")):
-                    out, end, runs = [], 0, 0
-                    for a, b in sorted(map(tuple, pairs.values.to_numpy().reshape(-1, 2))) if pairs.is_valid else ():
-                        if a > end or not runs:
-                            out.append(text[end:a])
-                            runs += 1
-                        end = max(end, b)
+                texts, left, counts = [], [], []
+                for bucket, valid, name, blob in zip(*(rows.column(c).to_pylist() for c in ("bucket", "_valid", "_key", "packed"))):
+                    if bucket != now:
+                        now, pieces, spans = bucket, [], None
+                    if valid is None:
+                        pieces.append(blob)
+                        continue
+                    if spans is None:
+                        spans, pieces = opened_spans(pieces), []
+                    text, out, end = zstandard.decompress(blob), [], 0
+                    gone = spans.get(name, ())
+                    for a, b in gone:
+                        out.append(text[end:a])
+                        end = b
                     out.append(text[end:])
+                    texts.append(text if valid else None)
                     left.append(b"".join(out))
-                    counts.append((len(text), len(text) - len(left[-1]), runs))
+                    counts.append((len(text), len(text) - len(left[-1]), len(gone)))
+                rows = rows.filter(rows.column("_valid").is_valid())
+                whole = pa.array(texts, pa.binary()).cast(pa.string())
                 made = pa.array([t.decode("utf-8", "ignore") for t in left], pa.string()) if as_text else pa.array(left, pa.binary())
-                whole = pa.array([t.decode() if v else None for t, v in zip(texts, rows.column("_valid").to_pylist())], pa.string())
                 yield pa.RecordBatch.from_arrays(
-                    [*(whole if c == "text" else rows.column(c) for c in out_names), made, *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3))],
+                    [*(whole if c == "text" else rows.column(plain[c]) for c in out_names), made, *(pa.array([c[i] for c in counts], pa.int64()) for i in range(3))],
                     [*out_names, "kept", "n_bytes", "n_removed", "n_spans"])
 
-    out_names = list(kept.columns)
-    moved = kept.select(*(c for c in out_names if c != "text"), F.col("text").isNotNull().alias("_valid"), "text")
-    names = [c for c in moved.columns if c != "text"]
-    kinds = dict(moved.dtypes)
-    packed = moved.mapInArrow(pack, ", ".join(f"`{c}` {kinds[c]}" for c in names) + ", _packed binary")
-    return packed.join(spans, key, "left").select(*names, "_packed", "_spans").mapInArrow(
-        cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
+    carried = "".join(f"{n} {kinds[c]}, " for c, n in plain.items())
+    packed = moved.mapInArrow(pack, carried + "_key long, _valid boolean, packed binary, bucket int")
+    met = packed.unionByName(repeated_spans(kept, parts, key), allowMissingColumns=True).repartition(parts, "bucket").sortWithinPartitions("bucket", F.col("_valid").isNotNull())
+    fields = ", ".join(f"`{c}` {kinds[c]}" for c in out_names)
+    return met.mapInArrow(cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -137,3 +137,14 @@ def test_likelihoods_count_and_sum(documents):
 def test_held_out_rule(documents):
     got = documents([(i, "") for i in range(50)]).withColumn("h", language.held_out("doc_id", 3, 1)).collect()
     assert all(r.h == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in got)
+
+
+def test_repeated_passages_keep_odd_rows(spark):
+    text = "a passage of more than fifty bytes that two documents have in common"
+    rows = [(None, text, 1), (None, None, 2), (3, text, 3), (3, text, 4), (9, "x" + text, 5), (10, None, 6)]
+    table = spark.createDataFrame(rows, "doc_id int, text string, packed int")
+    got = {r.packed: r for r in passages.remove_repeats(table, as_text=True).collect()}
+    assert {k: (r.kept, r.n_removed, r.n_spans) for k, r in got.items()} == {
+        1: (text, 0, 0), 2: ("", 0, 0), 3: (text, 0, 0), 4: (text, 0, 0), 5: ("x", len(text), 1), 6: ("", 0, 0)}
+    assert got[6].text is None and got[5].text == "x" + text
+    assert passages.remove_repeats(table.limit(0)).count() == 0
