@@ -625,6 +625,14 @@ FROM detail_records, range(1, len(related_products) + 1) t(o)
 """
 
 
+def is_one_json_value(text):
+    """True where ``text`` is one JSON value and nothing else. The parser stops after
+    the first value, so the text must also parse inside an array and inside an
+    object: whatever follows the value breaks at least one of them."""
+    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
+    return F.try_parse_json(text).isNotNull() & inside[0].isNotNull() & inside[1].isNotNull()
+
+
 def structured_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail record's JSON-LD checked and its type, name and offer
     price and currency pulled out; unparsable text gives valid = false."""
@@ -636,7 +644,7 @@ def structured_data(spark: SparkSession, data_dir: str) -> DataFrame:
         kind = F.schema_of_variant(member)
         return F.when(member.isNotNull() & ~kind.rlike("^(OBJECT|ARRAY)"), F.try_variant_get(v, path, cast))
 
-    valid = v.isNotNull()
+    valid = is_one_json_value(F.col("structured_data"))
     return d.select(
         "detail_id", valid.alias("valid"),
         F.when(valid, scalar("$['@type']", "string")).alias("ld_type"),

@@ -62,6 +62,9 @@ def write_json_lines(df: DataFrame, path: str, trim: bool = True) -> bool:
 def write_xml(df: DataFrame, path: str, root_tag: str, row_tag: str) -> None:
     """XML with an explicit root and row tag; one child per non-NULL column.
     Text is escaped, not cleaned. An empty table is written with an empty root."""
+    if df.isEmpty():
+        df.sparkSession.range(1).select(F.lit(f"<{root_tag}></{root_tag}>")).write.mode("errorifexists").text(path)
+        return
     df.write.mode("errorifexists").format("xml").options(
         rootTag=root_tag, rowTag=row_tag, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     ).save(path)

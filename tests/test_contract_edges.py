@@ -19,3 +19,20 @@ def test_streams_read_a_table_of_part_files(spark, sf001, tmp_path):
         spark.read.parquet(os.path.join(sf001, f"{table}.parquet")).repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
     for job in (stream_jobs.stream_progress, stream_jobs.stream_page_ingest, stream_jobs.product_stream_upsert):
         assert job(spark, str(tmp_path)).count() == job(spark, sf001).count() > 0
+
+
+def test_json_value_must_stand_alone(spark):
+    from pillbox.plans.store_jobs import is_one_json_value
+
+    cases = {'{"a":1}': True, ' [1, 2] ': True, '{"a":1} xyz': False, '{"a":1}]': False, '{"a":1}}': False, "1,2": False, '1,"b":2': False, "": False, "{": False}
+    rows = spark.createDataFrame(list(cases), "string").select("value", is_one_json_value(F.col("value")).alias("ok")).collect()
+    assert {r.value: r.ok for r in rows} == cases
+
+
+def test_empty_table_exports_an_empty_root(spark, tmp_path):
+    from pillbox.sources.export import read_xml, write_xml
+
+    path = str(tmp_path / "none")
+    write_xml(spark.createDataFrame([], "a string"), path, "rows", "row")
+    assert [r.value for r in spark.read.text(path).collect()] == ["<rows></rows>"]
+    assert read_xml(spark, path, "row", "a string").count() == 0
