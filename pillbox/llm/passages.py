@@ -30,7 +30,7 @@ LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1
 # Strings whose suffix order is found at once.
 SORTED = 200_000
-# Bytes of text whose strings are hashed at once.
+# Bytes of text whose strings are hashed at once. An anchor's place has 24 bits, so this is 1 << 24 at most.
 HASHED = 1 << 20
 # Bytes of contexts a task holds before it sends them.
 HELD = 40 << 20
@@ -57,6 +57,17 @@ def mixed(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return h * np.uint64(0x94D049BB133111EB)
 
 
+def pieces(keys: np.ndarray, texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
+    """Keys, places in their texts, and bytes of pieces that hold HASHED bytes together at most. Pieces of
+    a longer text overlap, so that each of its strings is whole in exactly one."""
+    if sum(map(len, texts)) <= HASHED:
+        yield keys, np.zeros(len(texts), np.int64), texts
+        return
+    for i, text in enumerate(texts):
+        for at in range(0, len(text) - LENGTH + 1, HASHED - LENGTH + 1):
+            yield keys[i : i + 1], np.array([at]), [text[at : at + HASHED]]
+
+
 def contexts(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     """Runs of strings with one anchor, over texts ``data[starts[i]:starts[i + 1]]``: the anchor's hash and
     place, the first string's place, and the number of strings. None crosses from text to text."""
@@ -175,15 +186,16 @@ def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> Dat
         packer = zstandard.ZstdCompressor(level=5)
         for batch in batches:
             meta, bytes_of, local, held = [[] for _ in range(parts)], [[] for _ in range(parts)], [], 0
-            for rows, texts in text_slices(batch, size=HASHED):
+            cut = (piece for rows, texts in text_slices(batch, size=HASHED) for piece in pieces(rows.column(0).to_numpy(), texts))
+            for names_of, offsets, texts in cut:
                 data, starts = np.frombuffer(b"".join(texts), np.uint8), ends_of([len(t) for t in texts])
                 hashes, anchors, places, strings = contexts(data, starts)
                 if not len(hashes):
                     continue
                 owner = np.searchsorted(starts, places, side="right") - 1
-                keys = rows.column(0).to_numpy()[owner]
+                keys = names_of[owner]
                 known = repeats_within(content(data, places, strings + LENGTH - 1) ^ hashes, keys)
-                begin = places - starts[owner]
+                begin = places - starts[owner] + offsets[owner]
                 local.append(united(keys[known], begin[known], begin[known] + strings[known] + LENGTH - 1))
                 entries = np.empty(len(keys), ENTRY)
                 entries["key"], entries["start"], entries["anchor"], entries["strings"] = keys, begin, anchors - places, strings

@@ -148,3 +148,12 @@ def test_repeated_passages_keep_odd_rows(spark):
         1: (text, 0, 0), 2: ("", 0, 0), 3: (text, 0, 0), 4: (text, 0, 0), 5: ("x", len(text), 1), 6: ("", 0, 0)}
     assert got[6].text is None and got[5].text == "x" + text
     assert passages.remove_repeats(table.limit(0)).count() == 0
+
+
+def test_repeats_are_found_beyond_16_mib(documents):
+    rng = np.random.default_rng(6)
+    long = rng.integers(97, 123, (1 << 24) + 5000, np.uint8).tobytes().decode()
+    tail = long[-3000:-2000]
+    rows = [(1, tail[:400]), (2, long), (3, "0" + tail[300:] + "1")]
+    got = {r.doc_id: (r.n_removed, r.n_spans) for r in passages.remove_repeats(documents(rows)).drop("text", "kept").collect()}
+    assert got == {1: (0, 0), 2: (400, 1), 3: (700, 1)}
