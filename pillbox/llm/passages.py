@@ -1,16 +1,16 @@
 """Removal of passages that an earlier document has too.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also begins in a
-document of smaller key. Sorting all suffixes of a corpus shows this: equal
-strings stand side by side, and a suffix has an earlier match as long as what it
-shares with its nearest neighbour of smaller key on either side (the longest
-previous factor).
+document of smaller key. Sorting all strings of that length shows this: equal
+ones stand side by side, that of the smallest key first.
 
-Suffix order is built piece by piece. In every string of ``LENGTH`` bytes the
+The order is built piece by piece. In every string of ``LENGTH`` bytes the
 ``GRAM``-byte string of least hash is its anchor, so equal strings have equal
 anchors. Strings that follow each other mostly share one, and travel as one
-compressed context to the task that sorts the suffixes of that anchor. A context
-that an earlier document of the same batch has too needn't travel.
+compressed context to the task that sorts the strings of that anchor. A context
+that an earlier document of the same batch has too needn't travel. Anchors with very
+many different contexts would overfill a task; their strings travel one by one,
+each to the task that its own bytes name.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ SORTED = 200_000
 HASHED = 1 << 20
 # Bytes of contexts a task holds before it sends them.
 HELD = 40 << 20
+# An anchor with about so many different contexts is crowded; one context in COUNTED is counted.
+CROWDED, COUNTED = 12_800, 64
+# Stands for the anchor's place in strings that travel by themselves.
+WHOLE = 255
 ENTRY = np.dtype([("key", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("strings", "u1")])
 
 
@@ -105,6 +109,48 @@ def content(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.nda
     return mixed(span * powers[len(data) - starts], lengths.astype(np.uint64))
 
 
+def spelled(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the string of LENGTH bytes at each place."""
+    out = np.zeros(len(places), np.uint64)
+    for word in words_at(data, places, -(-LENGTH // 8), LENGTH):
+        out = mixed(out, word)
+    return out
+
+
+def parted(data: np.ndarray, found: tuple[np.ndarray, ...], crowded: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``found`` (from ``contexts``) with those of ``crowded`` anchors cut into single strings, which have
+    their own hash instead of the anchor's."""
+    hashes, anchors, places, strings = found
+    single = np.isin(hashes, crowded)
+    if not single.any():
+        return found
+    n = np.where(single, strings, 1)
+    row = np.repeat(np.arange(len(n)), n)
+    places = places[row] + np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+    hashes, single = hashes[row], single[row]
+    hashes[single] = spelled(data, places[single])
+    return hashes, np.where(single, places + WHOLE, anchors[row]), places, np.where(single, 1, strings[row])
+
+
+def crowded_anchors(documents: DataFrame) -> np.ndarray:
+    """Hashes of the anchors in ``text`` that have CROWDED different contexts or more, about. Contexts are
+    counted if their own hash says so, which decides alike for equal ones."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch, size=HASHED):
+                for _, _, part in pieces(np.zeros(len(texts), np.int64), texts):
+                    data = np.frombuffer(b"".join(part), np.uint8)
+                    hashes, _, places, strings = contexts(data, ends_of([len(t) for t in part]))
+                    if len(hashes):
+                        own = content(data, places, strings + LENGTH - 1)
+                        at = np.flatnonzero(own % np.uint64(COUNTED) == 0)
+                        yield pa.RecordBatch.from_arrays([pa.array(x[at].view(np.int64)) for x in (hashes, own)], ["anchor", "context"])
+
+    counted = documents.select("text").mapInArrow(work, "anchor long, context long").distinct().groupBy("anchor").count()
+    return counted.where(F.col("count") >= CROWDED // COUNTED).select("anchor").toArrow()["anchor"].to_numpy().astype(np.int64).view(np.uint64)
+
+
 def repeats_within(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True where the same hash occurs with a smaller key."""
     order = np.lexsort((keys, hashes))
@@ -180,7 +226,9 @@ def opened_spans(packed: list[bytes]) -> dict[int, list[tuple[int, int]]]:
 
 def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> DataFrame:
     """Passages that a smaller key has too: ``bucket`` of documents (of ``parts``) and ``packed``, a piece of
-    their spans. A bucket has several pieces, whose spans may overlap."""
+    their spans. A bucket has several pieces, whose spans may overlap. Crowded anchors are counted at once."""
+    documents = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text")
+    crowded = crowded_anchors(documents)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=5)
@@ -189,7 +237,7 @@ def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> Dat
             cut = (piece for rows, texts in text_slices(batch, size=HASHED) for piece in pieces(rows.column(0).to_numpy(), texts))
             for names_of, offsets, texts in cut:
                 data, starts = np.frombuffer(b"".join(texts), np.uint8), ends_of([len(t) for t in texts])
-                hashes, anchors, places, strings = contexts(data, starts)
+                hashes, anchors, places, strings = parted(data, contexts(data, starts), crowded)
                 if not len(hashes):
                     continue
                 owner = np.searchsorted(starts, places, side="right") - 1
@@ -260,7 +308,9 @@ def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> Dat
         metas.clear()
         lengths = own["strings"].astype(np.int64) + LENGTH - 1
         starts = np.cumsum(lengths) - lengths
-        grams = mixed(*words_at(data, starts + own["anchor"], 2, GRAM))
+        single = own["anchor"] == WHOLE
+        grams = mixed(*words_at(data, starts + np.where(single, 0, own["anchor"]), 2, GRAM))
+        grams[single] = spelled(data, starts[single])
         # Only anchors that several documents have can show a repeat.
         order = np.lexsort((own["key"], grams))
         new = np.flatnonzero(np.append(True, grams[order][1:] != grams[order][:-1]))
@@ -296,7 +346,7 @@ def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> Dat
         yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in made], pa.int32()), pa.array([p for _, p in made], pa.binary())], names)
 
     names = ["bucket", "packed"]
-    sent = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text").mapInArrow(send, "part int, done boolean, packed binary")
+    sent = documents.mapInArrow(send, "part int, done boolean, packed binary")
     return sent.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(match, "bucket int, packed binary")
 
 

@@ -157,3 +157,21 @@ def test_repeats_are_found_beyond_16_mib(documents):
     rows = [(1, tail[:400]), (2, long), (3, "0" + tail[300:] + "1")]
     got = {r.doc_id: (r.n_removed, r.n_spans) for r in passages.remove_repeats(documents(rows)).drop("text", "kept").collect()}
     assert got == {1: (0, 0), 2: (400, 1), 3: (700, 1)}
+
+
+def test_a_line_in_very_many_texts_does_not_fill_one_task(documents):
+    rng = np.random.default_rng(7)
+    line = "\nall rights reserved by the publishers\n"
+    sides = [rng.integers(97, 123, 120, np.uint8).tobytes().decode() for _ in range(20_000)]
+    rows = [(i, s[:60] + line + s[60:]) for i, s in enumerate(sides)]
+    rows += [(30_000 + i, "0" + sides[i][20:60] + line + sides[i][60:80] + "1") for i in range(0, 20_000, 1000)]
+    table = documents(rows)
+    crowded = passages.crowded_anchors(table)
+    assert len(crowded)
+    data = np.frombuffer("".join(t for _, t in rows).encode(), np.uint8)
+    starts = np.cumsum([0, *(len(t) for _, t in rows)])
+    found = passages.contexts(data, starts)
+    most = [np.unique(hashes, return_counts=True)[1].max() for hashes in (found[0], passages.parted(data, found, crowded)[0])]
+    assert most[0] > 1.2 * passages.CROWDED > most[1]
+    got = {r.doc_id: r.n_removed for r in passages.remove_repeats(table).where("n_removed > 0").collect()}
+    assert got == {30_000 + i: 60 + len(line) for i in range(0, 20_000, 1000)}
