@@ -29,10 +29,15 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates: that of the smallest id."""
-    groups = simhash.near_duplicates(docs, words=3, bits=3)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Keeps one document of each group of near duplicates: that of the smallest id, or one without an id
+    if none has any. Different texts under one id, or under none, are documents of their own."""
+    named = docs.withColumn("_hash", F.xxhash64("text"))
+    # Ids come first in the order of these keys, nulls last.
+    keyed = named.select(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("_hash").alias("hash")).alias("own"), "text")
+    groups = simhash.near_duplicates(keyed, "own", words=3, bits=3)
+    kept = groups.where("own = component_id").select("own.id", "own.hash")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("_hash") == F.col("hash"))
+    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(docs.columns)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
