@@ -1,8 +1,9 @@
 """Token files: Arrow's file format with sequences of one length, readable in any place without a copy.
 
 Each file holds record batches with one row per sequence: ``ids``, a fixed-size
-list of 32-bit token ids, and ``mask``, a fixed-size list of bytes that tells
-padding from tokens and marks the last token of each document. Both lie in the
+list of token ids (16 bits each where the vocabulary allows it, else 32), and
+``mask``, a fixed-size list of bytes that tells padding from tokens and marks
+the last token of each document. Both lie in the
 file as plain blocks of memory, so a training job maps the file and takes any
 sequence as an array. ``keys`` lists the documents that end in a sequence.
 
@@ -16,6 +17,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pillbox.llm.batches import text_slices
 from pillbox.llm.packing import token_ids
@@ -36,17 +39,23 @@ PAD, TOKEN, LAST = 0, 1, 2
 FILES = "part int, path string, sequences long, tokens long, documents long"
 
 
-def schema_of(length: int) -> pa.Schema:
-    return pa.schema([("ids", pa.list_(pa.uint32(), length)), ("mask", pa.list_(pa.uint8(), length)), ("keys", pa.list_(pa.int64()))])
+@cache
+def id_type(tokenizer: str) -> type:
+    """The type that holds every id of a tokenizer file."""
+    return np.uint16 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else np.uint32
+
+
+def schema_of(length: int, kind: type) -> pa.Schema:
+    return pa.schema([("ids", pa.list_(pa.from_numpy_dtype(kind), length)), ("mask", pa.list_(pa.uint8(), length)), ("keys", pa.list_(pa.int64()))])
 
 
 class _Writer:
     """Puts documents one after another into sequences and writes them in batches."""
 
-    def __init__(self, sink: pa.NativeFile, length: int):
-        self.length, self.schema = length, schema_of(length)
+    def __init__(self, sink: pa.NativeFile, length: int, kind: type):
+        self.length, self.schema = length, schema_of(length, kind)
         self.file = pa.ipc.new_file(sink, self.schema)
-        self.ids, self.mask = np.zeros(ROWS * length, np.uint32), np.zeros(ROWS * length, np.uint8)
+        self.ids, self.mask = np.zeros(ROWS * length, kind), np.zeros(ROWS * length, np.uint8)
         self.keys: list[list] = [[] for _ in range(ROWS)]
         self.used = self.tokens = self.documents = self.sequences = 0
 
@@ -100,7 +109,7 @@ def write(documents: DataFrame, tokenizer: str, folder: str, key: str = "doc_id"
                     system, base = fs.FileSystem.from_uri(folder) if "://" in folder or folder.startswith("file:") else (fs.LocalFileSystem(), folder)
                     system.create_dir(base, recursive=True)
                     sink = system.open_output_stream(f"{base}/{name}")
-                    writer = _Writer(sink, length)
+                    writer = _Writer(sink, length, id_type(tokenizer))
                 for name_of, ids in zip(part.column("key").to_pylist(), token_ids(texts, tokenizer)):
                     writer.add(name_of, np.append(ids, np.uint32(end)))
         if writer is not None:
@@ -156,7 +165,7 @@ def read_documents(files: DataFrame) -> DataFrame:
             crc = size = 0
             for i in range(file.batches):
                 ids, mask, keys = file.batch(i)
-                ids, mask = ids.ravel(), mask.ravel()
+                ids, mask = ids.ravel().astype("<u4"), mask.ravel()
                 made, at = [], 0
                 for key, last in zip((k for row in keys for k in row), np.flatnonzero(mask == LAST).tolist()):
                     size += last + 1 - at
