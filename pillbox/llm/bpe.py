@@ -26,7 +26,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.llm.batches import ends_of, gathered
+from pillbox.llm.batches import byte_characters, ends_of, gathered, text_slices
 
 # How byte-level BPE cuts text into words before any merge.
 SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
@@ -34,14 +34,6 @@ SPACED = re.compile(r"\s (?:\s|\Z)")
 NONE = np.zeros(0, np.int64)
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies: printable
-    Latin-1 characters for themselves, all others for U+0100 and up, in order."""
-    shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
 class ByteBPE:
     """The vocabulary, merges and special tokens of a byte-level BPE tokenizer file (JSON)."""
 
@@ -211,9 +203,10 @@ def encode(documents: DataFrame, path: str, text: str = "text", into: str = "ids
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer(path)
         for batch in batches:
-            ids, ends = bpe.encode(batch.column(text).fill_null(""))
-            column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
-            yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, into])
+            for rows, _ in text_slices(batch, text):
+                ids, ends = bpe.encode(rows.column(text).fill_null(""))
+                column = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+                yield pa.RecordBatch.from_arrays([*rows.columns, column], [*rows.schema.names, into])
 
     return kept.mapInArrow(work, ", ".join(f"`{c}` {t}" for c, t in kept.dtypes) + f", `{into}` array<int>")
 

@@ -12,24 +12,20 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from pillbox.llm.batches import ends_of, gathered, joined, text_slices
+from pillbox.llm.batches import joined, text_slices
+from pillbox.llm.words import token_ids
 
 DIMENSIONS, BITS = 3, 10
 FEATURES = 1 << 14
 END = 1
 LENGTH = 2048
-REMEMBERED = 1_000_000
-TOGETHER = 2_000
 
 
 def hilbert(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -70,46 +66,6 @@ def curve_positions(texts: list[bytes]) -> np.ndarray:
     return hilbert(np.clip((np.tanh(centred) + 1) / 2 * (1 << BITS), 0, (1 << BITS) - 1))
 
 
-@cache
-def _tokenizer(path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    return Tokenizer.from_file(path), {}
-
-
-def _encode(runs: list[str], encoder: Tokenizer) -> list[bytes]:
-    """The ids of each run. Many go through the tokenizer as one text, parted by a special token, which it
-    never joins to its neighbours; runs that hold the token themselves go alone."""
-    mark, token = min(((i, t.content) for i, t in encoder.get_added_tokens_decoder().items()), default=(None, ""))
-    if mark is None or any(token in r for r in runs):
-        return [np.array(e.ids, "<u4").tobytes() for e in encoder.encode_batch(runs, add_special_tokens=False)]
-    out = []
-    for at in range(0, len(runs), TOGETHER):
-        part = runs[at : at + TOGETHER]
-        ids = np.array(encoder.encode(token.join(part), add_special_tokens=False).ids, "<u4")
-        cuts = [-1, *np.flatnonzero(ids == mark).tolist(), len(ids)]
-        raw = ids.tobytes()
-        out += [raw[4 * (a + 1) : 4 * b] for a, b in zip(cuts, cuts[1:])]
-    return out
-
-
-def token_ids(texts: list[bytes], path: str) -> list[np.ndarray]:
-    """The tokenizer's ids of each text. The tokenizer drops white space and never joins what it
-    parts, so each distinct run between white space is encoded once."""
-    encoder, known = _tokenizer(path)
-    if len(known) > REMEMBERED:
-        known.clear()
-    split = pc.ascii_split_whitespace(pa.array(texts, pa.binary()).cast(pa.string()))
-    found = split.flatten().dictionary_encode()
-    runs = found.dictionary.to_pylist()
-    new = [r for r in runs if r not in known]
-    known.update(zip(new, _encode(new, encoder)))
-    encoded = [known[r] for r in runs]
-    lengths = np.array([len(e) // 4 for e in encoded], np.int64)
-    codes = found.indices.to_numpy()
-    ids = gathered(np.frombuffer(b"".join(encoded), "<u4"), np.cumsum(lengths) - lengths, lengths, codes)
-    ends = ends_of(lengths[codes])[ends_of(split.value_lengths().to_numpy())]
-    return [ids[a:b] for a, b in zip(ends, ends[1:])]
-
-
 def pack(documents: DataFrame, path: str, key: str = "doc_id", length: int = LENGTH, end: int = END) -> DataFrame:
     """One row per piece of a document: ``key``, ``start``, ``length``, ``ids``, ``doc_tokens``,
     ``sequence_id`` and ``offset``. Ids are little-endian 32-bit numbers.

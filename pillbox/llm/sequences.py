@@ -17,7 +17,6 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,9 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from pillbox.llm.batches import text_slices
-from pillbox.llm.packing import token_ids
+from pillbox.llm.words import encoder, token_ids
 from pillbox.runtime import run_dir
 
 LENGTH = 2048
@@ -39,10 +37,9 @@ PAD, TOKEN, LAST = 0, 1, 2
 FILES = "part int, path string, sequences long, tokens long, documents long"
 
 
-@cache
 def id_type(tokenizer: str) -> type:
     """The type that holds every id of a tokenizer file."""
-    return np.uint16 if Tokenizer.from_file(tokenizer).get_vocab_size() <= 1 << 16 else np.uint32
+    return np.uint16 if encoder(tokenizer).tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
 
 def schema_of(length: int, kind: type) -> pa.Schema:
