@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.functions.numbers import saved_discount
-from pillbox.operators.clean import split_valid
+from pillbox.operators.clean import clean_prices, lowest_id_per_url, repair_discount, split_valid
 from pillbox.operators.order import CARD_LATEST, pick_per_key
 
 
@@ -70,12 +70,17 @@ def product_upsert(stored: DataFrame, valid_cards: DataFrame) -> DataFrame:
 def publish_snapshot(spark: SparkSession, df: DataFrame, table_root: str) -> str:
     """Write ``df`` as a new version under ``table_root`` and publish it once
     the write has committed. Returns the version's path."""
-    version = f"{table_root}/v-{uuid.uuid4().hex}"
+    version = new_version(table_root)
     df.write.mode("errorifexists").parquet(version)
+    publish(spark, version, table_root)
+    return version
+
+
+def publish(spark: SparkSession, version: str, table_root: str) -> None:
+    """Makes a written version the current one."""
     pointer = spark.range(1).select(
         F.lit(version).alias("path"), F.current_timestamp().alias("published_at"))
     pointer.coalesce(1).write.mode("append").json(f"{table_root}/_published")
-    return version
 
 
 def published_version(spark: SparkSession, table_root: str) -> str | None:
@@ -86,3 +91,49 @@ def published_version(spark: SparkSession, table_root: str) -> str | None:
         return None
     row = log.orderBy(F.desc("published_at")).select("path").first()
     return row[0] if row else None
+
+
+# What a detail page knows better than a listing card.
+DETAIL_COLUMNS = ("description", "sku", "ingredients", "dosage", "manufacturer", "rating")
+REFRESHED_COLUMNS = ("url", "name", "slug", "sku", "price_current", "price_original", "discount_percentage", "description",
+                     "ingredients", "dosage", "manufacturer", "brand", "category_id", "image_url", "in_stock",
+                     "prescription_required", "rating")
+
+
+def refreshed_products(stored: DataFrame, valid_cards: DataFrame, categories: DataFrame, details: DataFrame) -> DataFrame:
+    """The product table after a crawl: the latest card replaces a stored row and brings its category; the latest
+    detail record fills what it knows; impossible prices are cleared and discounts repaired.
+
+    Each side is reduced to one row per URL before the joins."""
+    own = [c for c in REFRESHED_COLUMNS if c != "url"]
+    current = pick_per_key(stored.select("id", *REFRESHED_COLUMNS), "url", ["id"], latest=True).select("url", *own)
+    known = lowest_id_per_url(categories.select("id", "url")).select(F.col("url").alias("category_url"), F.col("id").alias("category_id"))
+    cards = card_as_product(latest_cards(valid_cards)).join(known, "category_url", "left")
+    types = {f.name: f.dataType for f in current.schema}
+    incoming = cards.select("url", *(F.col(c) if c in cards.columns else F.lit(None).cast(types[c]).alias(c) for c in own))
+    merged = incoming.unionByName(current.join(incoming.select("url"), "url", "left_anti"))
+    latest = pick_per_key(details.select("url", "scraped_at", "detail_id", *DETAIL_COLUMNS), "url", ["scraped_at", "detail_id"], latest=True)
+    latest = latest.select("url", *(F.col(c).alias(f"_{c}") for c in DETAIL_COLUMNS))
+    filled = merged.join(latest, "url", "left").withColumns({c: F.coalesce(f"_{c}", c) for c in DETAIL_COLUMNS})
+    return repair_discount(clean_prices(filled.select(*REFRESHED_COLUMNS)))
+
+
+def image_table(products: DataFrame, details: DataFrame) -> DataFrame:
+    """One row per product URL and distinct image, of type ``listing`` if the product row has it, else ``detail``."""
+    listed = products.select("url", "image_url", F.lit(0).alias("_kind"))
+    pictured = details.select("url", F.explode("images").alias("image_url"), F.lit(1).alias("_kind")).distinct() \
+        .join(products.select("url"), "url", "left_semi")
+    images = listed.unionByName(pictured).where("image_url != ''").groupBy("url", "image_url").agg(F.min("_kind").alias("_kind"))
+    return images.select("url", "image_url", F.when(F.col("_kind") == 0, "listing").otherwise("detail").alias("image_type"))
+
+
+
+def new_version(root: str) -> str:
+    """A folder for the next version of the tables below ``root``."""
+    return f"{root}/v-{uuid.uuid4().hex}"
+
+
+def written(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` written as a table of its own, read back."""
+    frame.write.mode("errorifexists").parquet(path)
+    return frame.sparkSession.read.parquet(path)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pillbox.operators import clean
 from pillbox.operators import upsert as U
+from pillbox.operators.analytics import brand_dimension
 from pillbox.plans.store_jobs import SQL_WHITE_SPACE
 from pillbox.runtime import run_dir
 from pillbox.sources import export as X
@@ -170,3 +171,78 @@ SELECT 'csv' AS format, table_name, n AS row_count FROM t WHERE n > 0
 UNION ALL SELECT 'json', table_name, n FROM t WHERE n > 0
 UNION ALL SELECT 'xml', table_name, n FROM t WHERE n > 0
 """
+
+
+EXPORTS = {"products": "product", "categories": "category", "brands": "brand"}
+
+
+def export_tables(frames: dict[str, DataFrame], root: str) -> None:
+    """Every table as CSV; products, categories and brands as JSON Lines and XML too."""
+    for name, frame in frames.items():
+        X.write_csv(frame, f"{root}/csv/{name}")
+        if name in EXPORTS:
+            X.write_json_lines(frame, f"{root}/json/{name}")
+            X.write_xml(frame, f"{root}/xml/{name}", f"{name}_data", EXPORTS[name])
+
+
+def refresh_catalogue(spark: SparkSession, root: str, products: DataFrame, categories: DataFrame, cards: DataFrame,
+                      details: DataFrame) -> DataFrame:
+    """Merges a crawl into the stored tables and publishes categories, products, brands and product images
+    together below ``root``; the product table with its number of images.
+
+    The version is published last: if a table, the rejects or an export can't be written, the one before stays current.
+    """
+    valid, rejects = U.card_rows(cards)
+    rejects.write.mode("errorifexists").parquet(f"{root}/rejected_cards")
+    version = U.new_version(root)
+    done = {"products": U.written(U.refreshed_products(products, valid, categories, details), f"{version}/products")}
+    rest = {"categories": clean.dedup_categories(categories), "brands": brand_dimension(done["products"]),
+            "product_images": U.image_table(done["products"], details)}
+    done |= {name: U.written(frame, f"{version}/{name}") for name, frame in rest.items()}
+    export_tables(done, f"{root}/exports")
+    U.publish(spark, version, root)
+    images = done["product_images"].groupBy("url").agg(F.count("*").alias("n_images"))
+    return done["products"].join(images, "url", "left").withColumn("n_images", F.coalesce("n_images", F.lit(0)))
+
+
+def catalogue_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored catalogue after a crawl's listing cards and details have been merged into it."""
+    return refresh_catalogue(
+        spark, run_dir(spark, "catalogue_refresh"), tables.product_rows(spark, data_dir), tables.category_rows(spark, data_dir),
+        tables.listing_records(spark, data_dir), tables.detail_records(spark, data_dir))
+
+
+CATALOGUE_REFRESH_SQL = """
+WITH cats AS (SELECT url, min(id) AS id FROM category_rows GROUP BY url),
+stored AS (SELECT * FROM product_rows QUALIFY row_number() OVER (PARTITION BY url ORDER BY id DESC) = 1),
+cards AS (SELECT * FROM listing_records WHERE url IS NOT NULL AND name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, category_ord DESC, page_no DESC,
+    selector_rank DESC, pos DESC, record_id DESC) = 1),
+m AS (
+  SELECT c.url, c.name, c.slug, NULL AS sku, c.price_current, c.price_original,
+    CASE WHEN price_current <> 0 AND price_original <> 0 AND price_original > price_current
+      THEN (price_original - price_current) / price_original * 100 END AS discount_percentage,
+    NULL AS description, NULL AS ingredients, NULL AS dosage, NULL AS manufacturer, c.brand, cats.id AS category_id, c.image_url,
+    coalesce(c.in_stock, true) AS in_stock, coalesce(c.prescription_required, false) AS prescription_required, NULL::DOUBLE AS rating
+  FROM cards c LEFT JOIN cats ON cats.url = c.category_url
+  UNION ALL
+  SELECT url, name, slug, sku, price_current, price_original, discount_percentage, description, ingredients, dosage,
+    manufacturer, brand, category_id, image_url, in_stock, prescription_required, rating
+  FROM stored WHERE url NOT IN (SELECT url FROM cards)),
+d AS (SELECT * FROM detail_records QUALIFY row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC, detail_id DESC) = 1),
+f AS (
+  SELECT m.url, m.name, m.slug, coalesce(d.sku, m.sku) AS sku,
+    CASE WHEN m.price_current > 0 AND m.price_current <= 1000000 THEN m.price_current END AS price_current,
+    CASE WHEN m.price_original > 0 AND m.price_original <= 1000000 THEN m.price_original END AS price_original,
+    m.discount_percentage, coalesce(d.description, m.description) AS description, coalesce(d.ingredients, m.ingredients) AS ingredients,
+    coalesce(d.dosage, m.dosage) AS dosage, coalesce(d.manufacturer, m.manufacturer) AS manufacturer, m.brand, m.category_id,
+    m.image_url, m.in_stock, m.prescription_required, coalesce(d.rating, m.rating) AS rating
+  FROM m LEFT JOIN d ON d.url = m.url),
+i AS (SELECT url, count(DISTINCT image) AS n FROM (
+    SELECT url, image_url AS image FROM f UNION ALL SELECT url, unnest(images) FROM detail_records)
+  WHERE image <> '' GROUP BY url)
+SELECT f.* REPLACE (CASE WHEN price_current IS NULL OR price_original IS NULL THEN discount_percentage
+    WHEN price_original > price_current THEN round((price_original - price_current) * 100.0 / price_original, 2) END AS discount_percentage),
+  coalesce(i.n, 0) AS n_images
+FROM f LEFT JOIN i ON i.url = f.url
+"""

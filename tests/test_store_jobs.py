@@ -2,6 +2,7 @@
 
 import pytest
 
+from pillbox.plans import offer_jobs as O
 from pillbox.plans import page_jobs as PG
 from pillbox.plans import publish_jobs as W
 from pillbox.plans import stream_jobs as S
@@ -52,6 +53,9 @@ CASES = [
     ("analytics_report", J.analytics_report, J.ANALYTICS_REPORT_SQL),
     ("category_upsert", W.category_upsert, W.CATEGORY_UPSERT_SQL),
     ("product_upsert", W.product_upsert, W.PRODUCT_UPSERT_SQL),
+    ("catalogue_refresh", W.catalogue_refresh, W.CATALOGUE_REFRESH_SQL),
+    ("offer_history", O.offer_history, O.OFFER_HISTORY_SQL),
+    ("ingredient_price_comparison", O.ingredient_price_comparison, O.INGREDIENT_PRICE_COMPARISON_SQL),
     ("page_ingest", PG.page_ingest, PG.PAGE_INGEST_SQL),
     ("stream_page_ingest", S.stream_page_ingest, S.STREAM_PAGE_INGEST_SQL),
     ("product_stream_upsert", S.product_stream_upsert, S.PRODUCT_STREAM_UPSERT_SQL),
