@@ -8,7 +8,7 @@ means the same thing however Spark partitions the work.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.functions.text import resolve_url, slug_to_title, strip_ws, url_slug
@@ -187,9 +187,9 @@ def sitemap_categories(sitemaps: DataFrame, profile: SiteProfile = DEFAULT_PROFI
     return pick_per_key(cats, "url", order)
 
 
-def az_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """The 26 A-Z medicine listings of the shop, one per letter."""
-    letters = home.select(F.explode(F.sequence(F.lit(65), F.lit(90))).alias("code")).distinct()
+def az_categories(spark: SparkSession, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """The 26 A-Z medicine listings of the shop, one per letter, whatever has been fetched."""
+    letters = spark.range(65, 91).select(F.col("id").cast("int").alias("code"))
     letter = F.char(F.col("code"))
     return letters.select(
         F.concat(F.lit("Medicines starting with "), letter).alias("name"),
@@ -202,21 +202,20 @@ def az_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Da
     )
 
 
-def discover_categories(home: DataFrame, sitemaps: DataFrame, home_rows: DataFrame | None = None,
+def discover_categories(home: DataFrame, sitemaps: DataFrame,
                         profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Home page, sitemap, A-Z and navigation categories united in that
     priority; one row per category URL, the first source winning whole.
 
     ``home`` is the parsed home page; its home-page and navigation links come
-    out of one projection over it, so the page is parsed once. ``home_rows``
-    (the unparsed home page, default ``home``) anchors the A-Z list.
+    out of one projection over it, so the page is parsed once.
     """
     arr = F.concat(_tagged(_home_arrays(), 0), _tagged([_navigation_array(profile)], 3))
     rows = home.select(F.explode_outer(arr).alias("x")).where(F.col("x").isNotNull())
     from_home = _records(rows, [], profile, extra=[F.col("x.source_rank").cast("int").alias("source_rank")])
     cols = ["name", "url", "slug", "image_url", "source", "source_rank", "selector_rank", "pos"]
     maps = sitemap_categories(sitemaps, profile).withColumn("source_rank", F.lit(1)).select(*cols)
-    az = az_categories(home if home_rows is None else home_rows, profile).withColumn("source_rank", F.lit(2)).select(*cols)
+    az = az_categories(home.sparkSession, profile).withColumn("source_rank", F.lit(2)).select(*cols)
     return pick_per_key(from_home.select(*cols).unionByName(maps).unionByName(az), "url",
                         ["source_rank", "selector_rank", "pos"])
 

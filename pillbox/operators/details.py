@@ -152,8 +152,8 @@ def marked_price_element() -> Column:
     return first_of(tuple(("class", c) for c in CURRENT_PRICE_CLASSES))
 
 
-def product_images(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """Resolved product images of the page, distinct, in page order."""
+def product_images(profile: SiteProfile = DEFAULT_PROFILE, distinct: bool = True) -> Column:
+    """Resolved product images of the page in page order, each once unless ``distinct`` is off."""
     sources = F.transform(F.filter(dom.elements(), lambda e: e["tag"] == "img"),
                           lambda e: dom.image_source(e["attrs"], profile.image_attributes))
     def looks_like_product(s):
@@ -163,7 +163,8 @@ def product_images(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
         return s.isNotNull() & hit
 
     kept = F.filter(sources, looks_like_product)
-    return F.array_distinct(F.transform(kept, lambda s: resolve_url(s, profile.base_url)))
+    images = F.transform(kept, lambda s: resolve_url(s, profile.base_url))
+    return F.array_distinct(images) if distinct else images
 
 
 def rating_value() -> Column:

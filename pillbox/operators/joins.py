@@ -55,7 +55,7 @@ def merge_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     Detail values win where present (an empty string counts as present);
     detail-only columns are NULL without a detail; products without a detail
     are kept."""
-    c = cards.where(F.col("url").isNotNull() & F.col("name").isNotNull()).dropDuplicates(["record_id"])
+    c = cards.where(F.col("url").isNotNull() & F.col("name").isNotNull())
     c = pick_per_key(c, "url", CARD_LATEST, latest=True).alias("c")
     d = latest_details(details).alias("d")
     j = c.join(d, F.col("c.url") == F.col("d.url"), "left")

@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pillbox.functions import numbers as N
-from pillbox.functions.text import WS_CLASS, contains_any, resolve_url, strip_ws
+from pillbox.functions.text import WS_CLASS, contains_any, resolve_url, strip_ws, url_slug
 from pillbox.operators import dom
+from pillbox.operators.order import pick_per_key
 from pillbox.profile import DEFAULT_PROFILE, SiteProfile
 
 HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
@@ -28,17 +29,39 @@ def first_per_value(arr: Column, key) -> Column:
     return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, 1, i), lambda y: key(y) == key(x)))
 
 
-def with_product_anchors(parsed: DataFrame, keys, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Adds ``_anchors``: anchors whose raw href contains the product marker,
-    the first anchor per href, in document order."""
-    step = parsed.select(*keys, "nodes", "elements", F.filter(
-        dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker)
-    ).alias("_all"))
+def anchor_rank(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """The first card selector that matches an anchor: 0 a product link, 1 and 2 any link inside an element of
+    the card classes, NULL none. (A fourth selector, product links in product-like classes, adds nothing to the first.)"""
+    rank = F.when(dom.attr_contains(a, "href", profile.product_marker), 0)
+    for i, name in enumerate(profile.card_classes, 1):
+        rank = rank.when((dom.attr(a, "href") != "") & dom.inside(a, lambda p, name=name: dom.has_class(p, name)), i)
+    return rank
+
+
+def with_product_anchors(parsed: DataFrame, keys, profile: SiteProfile = DEFAULT_PROFILE, containers: bool = False) -> DataFrame:
+    """Adds ``_anchors``: the first anchor per raw href, in document order, of those whose href contains the product
+    marker. With ``containers`` all links inside card elements follow, selector by selector."""
+    anchors = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker))
+    if containers:
+        ranks = range(1, len(profile.card_classes) + 1)
+        anchors = F.concat(anchors, *(F.filter(dom.elements(), lambda e, i=i: (e["tag"] == "a") & (anchor_rank(e, profile) == i)) for i in ranks))
+    step = parsed.select(*keys, "nodes", "elements", anchors.alias("_all"))
     return step.select(*keys, "nodes", "elements",
                        first_per_value(F.col("_all"), lambda e: dom.attr(e, "href")).alias("_anchors"))
 
 
-def card_raw(a: Column) -> Column:
+def node_prices() -> Column:
+    """The first price of each text node of the page, NULL where it has none. Elements hold a range of nodes, so
+    the price pattern runs once per node however many cards share an ancestor."""
+    return F.transform(dom.nodes(), lambda n: N.first_price(n["text"]))
+
+
+def prices_in(e: Column, prices: Column) -> Column:
+    """The prices of ``node_prices`` that lie inside element ``e``."""
+    return F.filter(F.slice(prices, e["first_node"] + 1, F.greatest(e["end_node"] - e["first_node"], F.lit(0))), lambda p: p.isNotNull())
+
+
+def card_raw(a: Column, prices: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Everything a card reads from its page, gathered in one pass per anchor:
     name candidates, first image's attributes, first prices of the text
     nodes under the third ancestor, and the text of anchor, parent and
@@ -47,12 +70,12 @@ def card_raw(a: Column) -> Column:
     heading = dom.first_match(descs, lambda d: d["tag"].isin(*HEADINGS))
     named = dom.first_match(descs, lambda d: dom.class_contains(d, "name") | dom.class_contains(d, "title"))
     img = dom.first_match(descs, lambda d: d["tag"] == "img")
-    firsts = dom.let(dom.ancestor_or_self(a, 3), lambda area: F.transform(
-        dom.nodes_in(area, kinds=None), lambda n: N.first_price(n["text"])))
+    near = dom.let(dom.ancestor_or_self(a, 3), lambda area: prices_in(area, prices))
     p1 = dom.parent(a)
     p2 = dom.parent(p1)
     return F.struct(
         a["idx"].alias("anchor_idx"),
+        anchor_rank(a, profile).alias("selector_rank"),
         dom.attr(a, "href").alias("href"),
         dom.stripped_text_of(a).alias("c_text"),
         dom.attr(a, "title").alias("c_title"),
@@ -60,7 +83,7 @@ def card_raw(a: Column) -> Column:
         dom.stripped_text_of(heading).alias("c_heading"),
         dom.stripped_text_of(named).alias("c_named"),
         img["attrs"].alias("img_attrs"),
-        F.array_distinct(F.filter(firsts, lambda p: p.isNotNull())).alias("prices"),
+        F.array_distinct(near).alias("prices"),
         F.concat_ws(" ", dom.text_of(a), dom.text_of(p1), dom.text_of(p2)).alias("text"),
     )
 
@@ -100,12 +123,13 @@ def card_columns(profile: SiteProfile = DEFAULT_PROFILE) -> list[Column]:
     ]
 
 
-def with_card_array(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def with_card_array(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, containers: bool = False) -> DataFrame:
     """Per page: its key columns and ``_cards``, the gathered raw values of
-    each card (first anchor per raw product href), not yet exploded."""
+    each card (see ``with_product_anchors``), not yet exploded."""
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
-    pages = with_product_anchors(parsed, keys, profile)
-    return pages.select(*keys, "nodes", "elements", F.transform(F.col("_anchors"), card_raw).alias("_cards"))
+    pages = with_product_anchors(parsed, keys, profile, containers)
+    gathered = dom.let(node_prices(), lambda prices: F.transform(F.col("_anchors"), lambda a: card_raw(a, prices, profile)))
+    return pages.select(*keys, "nodes", "elements", gathered.alias("_cards"))
 
 
 def explode_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -113,14 +137,42 @@ def explode_cards(pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> D
     keys = [c for c in pages.columns if c not in ("nodes", "elements", "parse_error", "_cards")]
     rows = pages.select(*keys, F.posexplode_outer("_cards").alias("pos", "c")).where(F.col("pos").isNotNull()) \
         .select(*keys, "pos", "c.*")
-    return rows.select(*keys, "pos", "anchor_idx", "href", *card_columns(profile))
+    return rows.select(*keys, "pos", "anchor_idx", "selector_rank", "href", *card_columns(profile))
 
 
-def cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+def cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, containers: bool = False) -> DataFrame:
     """One row per (page, raw product href): the first anchor with that href
     and everything a card reads from it. Carries the page's key columns and
     ``pos``, the card's position on the page."""
-    return explode_cards(with_card_array(parsed, profile).drop("nodes", "elements"), profile)
+    return explode_cards(with_card_array(parsed, profile, containers).drop("nodes", "elements"), profile)
+
+
+def basic_cards(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Product links as a simple shop page states them, first per page and resolved URL.
+
+    The name is the link's first heading, even an empty one, else its text; shorter than two characters it is no
+    product. Prices are those of the nearest of three ancestors that has any, repeats counted."""
+    keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
+    links = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker))
+
+    def raw(a: Column, prices: Column) -> Column:
+        heading = dom.first_match(dom.descendants(a), lambda d: d["tag"].isin(*HEADINGS))
+        around = [dom.parent(a)]
+        around += [dom.parent(around[0]), dom.parent(dom.parent(around[0]))]
+        found = F.filter(F.array(*(prices_in(e, prices) for e in around)), lambda p: F.size(p) > 0)
+        return F.struct(
+            dom.attr(a, "href").alias("href"),
+            F.when(heading.isNotNull(), dom.stripped_text_of(heading)).otherwise(dom.stripped_text_of(a)).alias("name"),
+            dom.attr(dom.first_match(dom.descendants(a), lambda d: d["tag"] == "img"), "src").alias("src"),
+            F.get(found, 0).alias("prices"))
+
+    gathered = dom.let(node_prices(), lambda prices: F.transform(links, lambda a: raw(a, prices)))
+    rows = parsed.select(*keys, F.posexplode(gathered).alias("pos", "c")).select(*keys, "pos", "c.*").where(F.length("name") >= 2)
+    current, original = N.price_pair(F.col("prices"), distinct=False)
+    named = rows.select(
+        *keys, "pos", "name", resolve_url(F.col("href"), profile.base_url).alias("product_url"), url_slug(F.col("href"), profile.product_marker).alias("slug"),
+        resolve_url(F.nullif("src", F.lit("")), profile.base_url).alias("image_url"), current.alias("price_current"), original.alias("price_original"))
+    return pick_per_key(named, [*keys, "product_url"], ["pos"])
 
 
 def stated_count(profile: SiteProfile = DEFAULT_PROFILE) -> tuple[Column, Column]:
@@ -160,10 +212,12 @@ def next_link(with_pagination: bool = True) -> Column:
 
 
 LISTING_URL = r"^(.*)\?page=([1-9][0-9]*)$"
+# Filtered lists have a query of their own before the page number.
+ANY_LISTING_URL = r"^(.*)[?&]page=([1-9][0-9]*)$"
 
 
-def pagination_chain(listing_pages: DataFrame, category_marker: str = DEFAULT_PROFILE.category_marker
-                     ) -> DataFrame:
+def pagination_chain(listing_pages: DataFrame, category_marker: str = DEFAULT_PROFILE.category_marker,
+                     listing_url: str = LISTING_URL) -> DataFrame:
     """Pages a crawl follows per category listing.
 
     ``listing_pages`` has one row per fetch with ``url``, ``fetch_id``,
@@ -174,8 +228,8 @@ def pagination_chain(listing_pages: DataFrame, category_marker: str = DEFAULT_PR
     """
     pages = listing_pages.select(
         "*",
-        F.regexp_extract("url", LISTING_URL, 1).alias("base_url"),
-        F.regexp_extract("url", LISTING_URL, 2).alias("page_txt"),
+        F.regexp_extract("url", listing_url, 1).alias("base_url"),
+        F.regexp_extract("url", listing_url, 2).alias("page_txt"),
     ).where((F.col("page_txt") != "") & F.contains(F.col("base_url"), F.lit(category_marker)))
     pages = pages.withColumn("page_no", F.col("page_txt").try_cast("int")).where(F.col("page_no").isNotNull())
     latest = pages.groupBy("base_url", "page_no").agg(

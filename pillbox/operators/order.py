@@ -42,8 +42,8 @@ def distinct_cards(cards: DataFrame) -> DataFrame:
 
 def first_seen(cards: DataFrame) -> DataFrame:
     """Order-preserving distinct by URL: the first card of each product in
-    crawl order wins whole."""
-    return pick_per_key(distinct_cards(cards), "url", CARD_ORDER)
+    crawl order wins whole. Copies of a card can't change the winner."""
+    return pick_per_key(cards.where(F.col("url").isNotNull()), "url", CARD_ORDER)
 
 
 def latest_card(cards: DataFrame) -> DataFrame:
@@ -60,7 +60,7 @@ def is_medicine(name: Column, category_name: Column, profile: SiteProfile = DEFA
 
 def medicine_filter(cards: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Keep cards that look like medicines, then the first passing card per URL."""
-    passing = distinct_cards(cards).where(is_medicine(F.col("name"), F.col("category_name"), profile))
+    passing = cards.where(F.col("url").isNotNull() & is_medicine(F.col("name"), F.col("category_name"), profile))
     return pick_per_key(passing, "url", CARD_ORDER)
 
 

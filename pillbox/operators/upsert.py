@@ -30,9 +30,10 @@ def category_upsert(writes: DataFrame) -> DataFrame:
 
 
 def card_rows(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid distinct cards, rejected cards with a reason)."""
-    distinct = cards.dropDuplicates(["record_id"])
-    return split_valid(distinct)
+    """(valid cards, distinct rejected cards with a reason). Valid cards keep their copies, which can't
+    change which card is a product's latest."""
+    valid, rejects = split_valid(cards)
+    return valid, rejects.dropDuplicates(["record_id"])
 
 
 def card_as_product(card: DataFrame) -> DataFrame:
@@ -42,7 +43,7 @@ def card_as_product(card: DataFrame) -> DataFrame:
     return card.select(
         "url", "name", "slug", "image_url", "price_current", "price_original",
         saved_discount(cur, orig).alias("discount_percentage"),
-        F.lit(None).cast("string").alias("description"), "brand",
+        F.col("description") if "description" in card.columns else F.lit(None).cast("string").alias("description"), "brand",
         F.coalesce(F.col("in_stock"), F.lit(True)).alias("in_stock"),
         F.coalesce(F.col("prescription_required"), F.lit(False)).alias("prescription_required"),
         "category_url", "fetched_at",

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.functions import numbers as N
-from pillbox.functions.text import labelled_value, resolve_url
+from pillbox.functions.text import labelled_value, resolve_url, url_slug
 from pillbox.functions.text import prescription_required as rx
 from pillbox.operators import categories as C
 from pillbox.operators import details as D
@@ -34,6 +34,11 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.shop_pages(spark, data_dir)
 
 
+def crawl_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop pages and the pages of the home page's categories as one feed; no fetch is in both."""
+    return feed(spark, data_dir).unionByName(tables.category_pages(spark, data_dir))
+
+
 def parsed(pages: DataFrame, keys=PAGE_KEYS) -> DataFrame:
     """Parse the pages' bodies, keeping ``keys``; a small feed is first spread
     over all cores (see ``runtime.spread_small_input``)."""
@@ -41,8 +46,9 @@ def parsed(pages: DataFrame, keys=PAGE_KEYS) -> DataFrame:
     return parse_pages(spread_small_input(src.sparkSession, src))
 
 
-def listing_fetches(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    return P.successful(feed(spark, data_dir)).where(P.url_has(profile.category_marker))
+def listing_fetches(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE, pages: DataFrame | None = None) -> DataFrame:
+    """Successful fetches of category pages, of the shop's page feed unless ``pages`` are given."""
+    return P.successful(feed(spark, data_dir) if pages is None else pages).where(P.url_has(profile.category_marker))
 
 
 def product_fetches(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -258,9 +264,10 @@ def detail_pricing(spark: SparkSession, data_dir: str, profile: SiteProfile = DE
 
 
 def detail_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    pages = _product_pages(spark, data_dir).select("fetch_id", D.product_images().alias("imgs"))
-    out = pages.select("fetch_id", F.posexplode_outer("imgs").alias("ord", "image_url")).where(F.col("ord").isNotNull())
-    return out.dropDuplicates(["fetch_id", "ord"]).select("fetch_id", F.col("ord").cast("int"), "image_url")
+    """Distinct product images of each product fetch; ``ord`` is the place of the first occurrence among all."""
+    pages = _product_pages(spark, data_dir).select("fetch_id", D.product_images(distinct=False).alias("imgs"))
+    out = pages.select("fetch_id", F.posexplode("imgs").alias("ord", "image_url"))
+    return out.groupBy("fetch_id", "image_url").agg(F.min("ord").alias("ord")).select("fetch_id", "ord", "image_url")
 
 
 def detail_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -300,11 +307,16 @@ def labelled_field(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("fetch_id", "url", "x.field", "x.value")
 
 
-def detail_basic(spark: SparkSession, data_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
-    """Basic detail extractor: name, page-wide prices counted with
-    duplicates, description, product images, brand label, flags."""
-    pages = _product_pages(spark, data_dir).select(
-        "fetch_id", "url", "nodes", "elements", dom.page_text().alias("t"), D.page_prices().alias("_p"),
+def detail_basic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Basic detail record of every product fetch."""
+    return basic_details(_product_pages(spark, data_dir))
+
+
+def basic_details(product_pages: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Basic detail extractor: name, page-wide prices (the first of each text
+    node, counted with duplicates), description, product images, brand label, flags."""
+    pages = product_pages.select(
+        "fetch_id", "url", "nodes", "elements", dom.page_text().alias("t"), F.filter(L.node_prices(), lambda p: p.isNotNull()).alias("_p"),
         dom.stripped_text_of(D.first_of((("tag", "h1"), ("class", "product-title"), ("class", "product-name"))))
         .alias("name"),
         dom.stripped_text_of(D.first_of((("class", "product-description"), ("class", "product-details"),
@@ -362,17 +374,16 @@ def category_from_link(spark: SparkSession, data_dir: str, profile: SiteProfile
 def category_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories from the home page, sitemaps, the A-Z list and navigation,
     one row per URL, the first source winning."""
-    home_rows = home_page(spark, data_dir)
-    home = parsed(home_rows, ("fetch_id", "fetched_at"))
+    home = _home_parsed(spark, data_dir)
     maps = parsed(P.xml_pages(feed(spark, data_dir)), ("fetch_id", "fetched_at"))
-    return C.discover_categories(home, maps, home_rows.select("fetch_id")).select(
+    return C.discover_categories(home, maps).select(
         "name", "url", "slug", "image_url", "source", "source_rank", "selector_rank", "pos")
 
 
 def category_landing_pages(spark, data_dir, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Latest fetch of each category's first listing page, keyed by the
     category URL (the listing URL without its page parameter)."""
-    pages = listing_fetches(spark, data_dir, profile).where(
+    pages = listing_fetches(spark, data_dir, profile, crawl_feed(spark, data_dir)).where(
         ~F.col("url").rlike(r"[?&]page=") | F.col("url").rlike(r"[?&]page=1$"))
     base = F.regexp_replace(F.col("url"), r"[?&]page=1$", "")
     # One winning body per category is left after the semi-join; dropping
@@ -392,13 +403,15 @@ def subcategories_basic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discovered categories followed by their one-hop subcategories, as a
-    bag: subcategories come from the landing pages of discovered categories."""
-    found = category_discovery(spark, data_dir)
-    landing = category_landing_pages(spark, data_dir).join(
-        found.select("url").distinct(), "url", "left_semi")
+    """Discovered categories followed by their one-hop subcategories, as a bag."""
+    return frontier_of(spark, data_dir, category_discovery(spark, data_dir))
+
+
+def frontier_of(spark: SparkSession, data_dir: str, found: DataFrame) -> DataFrame:
+    """``found`` categories and the subcategories, filtered lists included, that their landing pages link to."""
+    landing = category_landing_pages(spark, data_dir).join(found.select("url").distinct(), "url", "left_semi")
     subs = C.subcategory_edges(parsed(landing, ("fetch_id", "url", "fetched_at")))
-    cols = ["name", "url", "slug", "image_url", "source"]
+    cols = ["name", "url", "slug", "image_url", "source", "selector_rank", "pos"]
     return (found.select(*cols, F.lit(None).cast("string").alias("parent_url"), F.lit(0).alias("hop"))
             .unionByName(subs.select(*cols, "parent_url", F.lit(1).alias("hop"))))
 
@@ -406,46 +419,44 @@ def category_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- listings over categories
 
 def listing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product cards of listing pages; nameless cards dropped."""
-    return listing_cards_all(spark, data_dir).where(F.col("name").isNotNull()).withColumn(
-        "selector_rank", F.lit(0))
+    """Product cards of listing pages over all card selectors, first per raw href; nameless cards dropped."""
+    cards = L.cards(parsed(listing_fetches(spark, data_dir)), containers=True).where(F.col("name").isNotNull())
+    return cards.dropDuplicates(["fetch_id", "href"])
 
 
 def listing_basic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Basic cards: name from the first heading, else the link text; first
-    per resolved URL on each page."""
-    cards = listing_cards_all(spark, data_dir).withColumn("abs_url", resolve_url(F.col("href")))
-    return pick_per_key(cards, ["fetch_id", "abs_url"], ["pos"]).select(
-        "fetch_id", "url", "abs_url", "name", "image_url", "price_current", "price_original")
+    """Basic product cards of every listing fetch."""
+    return L.basic_cards(parsed(listing_fetches(spark, data_dir), ("fetch_id", "url")))
 
 
-def listing_extraction(spark: SparkSession, data_dir: str, cap: int = DEFAULT_PROFILE.cards_per_category
-                       ) -> DataFrame:
-    """All product cards of every discovered category: pages in the crawl's
+def listing_extraction(spark: SparkSession, data_dir: str, cap: int = DEFAULT_PROFILE.cards_per_category,
+                       categories: DataFrame | None = None) -> DataFrame:
+    """All named product cards of every category: pages in the crawl's
     pagination chain, first ``cap`` cards per category in listing order,
-    tagged with their category, as a bag.
+    tagged with their category, as a bag. ``categories`` (``name``, distinct
+    ``url``) are the discovered ones unless given.
 
     Listing pages are parsed once: each page's link count, next-link flag
     and gathered cards are checkpointed together; the pagination walk runs
     on the small per-page columns and the chosen pages' cards are exploded.
     """
     profile = DEFAULT_PROFILE
-    cats = category_discovery(spark, data_dir).select(
+    cats = (category_discovery(spark, data_dir) if categories is None else categories).select(
         F.col("name").alias("category_name"), F.col("url").alias("category_url"))
-    pages = listing_fetches(spark, data_dir).where(F.col("url").rlike(L.LISTING_URL))
+    pages = listing_fetches(spark, data_dir, profile, crawl_feed(spark, data_dir)).where(F.col("url").rlike(L.ANY_LISTING_URL))
     links = F.size(F.filter(dom.elements(), lambda e: (e["tag"] == "a")
                             & dom.attr_contains(e, "href", profile.product_marker))).cast("long")
-    per_page = L.with_card_array(parsed(pages)).select(
+    per_page = L.with_card_array(parsed(pages), containers=True).select(
         "fetch_id", "url", "fetched_at", links.alias("n_links"), L.next_link(False).alias("has_next"), "_cards")
     per_page = checkpointed(spark, per_page.dropDuplicates(["fetch_id"]))
-    chain = L.pagination_chain(per_page.select("fetch_id", "url", "fetched_at", "n_links", "has_next"))
+    chain = L.pagination_chain(per_page.select("fetch_id", "url", "fetched_at", "n_links", "has_next"), listing_url=L.ANY_LISTING_URL)
     chosen = per_page.select("fetch_id", "fetched_at", "_cards").join(
         chain.select("fetch_id", "base_url", "page_no"), "fetch_id")
-    tagged = L.explode_cards(chosen).join(cats, F.col("base_url") == F.col("category_url"))
-    ranked = limit_per_category(tagged.withColumn("selector_rank", F.lit(0)), cap,
+    tagged = L.explode_cards(chosen).where(F.col("name").isNotNull()).join(cats, F.col("base_url") == F.col("category_url"))
+    ranked = limit_per_category(tagged, cap,
                                 order=("page_no", "selector_rank", "pos"))
     return ranked.select(
-        "name", resolve_url(F.col("href")).alias("url"), F.regexp_extract("href", r"/p/(.*)$", 1).alias("slug"),
+        "name", resolve_url(F.col("href")).alias("url"), url_slug(F.col("href"), profile.product_marker).alias("slug"),
         "image_url", "price_current", "price_original", "discount_percentage", "in_stock",
         "prescription_required", "brand", "rating", "category_name", "category_url", "fetched_at",
         "page_no", "selector_rank", "pos", "rank")
@@ -454,6 +465,28 @@ def listing_extraction(spark: SparkSession, data_dir: str, cap: int = DEFAULT_PR
 def shop_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listing pages to the shop's price band spread: cards, the latest card
     per product, impossible prices cleared, bands."""
-    cards = L.cards(parsed(listing_fetches(spark, data_dir))).withColumn("product_url", resolve_url(F.col("href")))
+    cards = L.cards(parsed(listing_fetches(spark, data_dir))).select(
+        resolve_url(F.col("href")).alias("product_url"), "fetched_at", "fetch_id", "pos", "price_current", "price_original")
     latest = pick_per_key(cards, "product_url", ["fetched_at", "fetch_id", "pos"], latest=True)
     return price_bands(clean_prices(latest))
+
+
+def next_crawl_urls(spark: SparkSession, data_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Work list of the next crawl: every shop page that a fetched page links to and that was never fetched
+    successfully, with how many pages link to it and how earlier attempts ended.
+
+    Layout links stand on every page, so links are made distinct per page before they leave the task, and
+    counted per target before the join."""
+    pages = crawl_feed(spark, data_dir)
+    links = parsed(P.html_pages(pages), ("url",)).select(F.col("url").alias("page"), F.explode(F.array_distinct(F.transform(
+        F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr(e, "href").isNotNull()), lambda e: dom.attr(e, "href")))).alias("href"))
+    target = F.substring_index(resolve_url(F.col("href"), profile.base_url), "#", 1)
+    markers = (profile.product_marker, profile.category_marker, profile.az_marker)
+    wanted = F.col("url").startswith(profile.base_url + "/") & F.greatest(*(P.url_has(m).cast("int") for m in markers)).cast("boolean")
+    linked = links.select("page", target.alias("url")).where(wanted).distinct().groupBy("url").agg(F.count("*").alias("referrers"))
+    fetches = pages.select("url", "fetch_id", "fetched_at", "status")
+    done = fetches.where(F.col("status") < 400).select("url").distinct()
+    failed = fetches.where(F.col("status") >= 400).groupBy("url").agg(
+        F.count_distinct("fetch_id").alias("failed_fetches"), F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"))
+    return linked.join(done, "url", "left_anti").join(failed, "url", "left").select(
+        "url", "referrers", F.coalesce("failed_fetches", F.lit(0)).alias("failed_fetches"), "last_status")

@@ -9,17 +9,16 @@ stage input.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pillbox.functions.text import resolve_url
 from pillbox.operators import clean
 from pillbox.operators import details as D
 from pillbox.operators import upsert as U
 from pillbox.operators.analytics import side_by_side
-from pillbox.operators.joins import merge_details
 from pillbox.operators.order import limit_per_category, medicine_filter, pick_per_key
 from pillbox.plans import page_jobs as PG
+from pillbox.plans.publish_jobs import refresh_catalogue
 from pillbox.profile import DEFAULT_PROFILE
 from pillbox.runtime import run_dir
 from pillbox.sources import export as X
@@ -36,18 +35,21 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def detail_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> DataFrame:
-    """Latest successful fetch of each wanted product URL (a URL with no
-    page yields nothing), parsed into nested detail records."""
+def product_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> DataFrame:
+    """Latest successful fetch of each wanted product URL, parsed (a URL with no page yields nothing)."""
     wanted = urls.select("url").distinct()
     fetches = PG.product_fetches(spark, data_dir)
     # The wanted URLs meet the small key columns only; bodies are then kept
     # by the winning fetch ids (see ``page_jobs.latest_per_url``).
     winners = PG.latest_fetch_ids(fetches.select("fetch_id", "url", "fetched_at").join(wanted, "url", "left_semi"))
-    pages = fetches.select("fetch_id", "url", "fetched_at", "html").join(winners, "fetch_id", "left_semi")
+    return PG.parsed(fetches.select("fetch_id", "url", "fetched_at", "html").join(winners, "fetch_id", "left_semi"))
+
+
+def detail_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> DataFrame:
+    """Nested detail records of the latest pages of the wanted product URLs."""
     # Re-delivered copies of a winning fetch are dropped on the extracted
     # records, so product bodies are not shuffled for it.
-    recs = D.detail_records(PG.parsed(pages, ("fetch_id", "url", "fetched_at"))).dropDuplicates(["fetch_id"])
+    recs = D.detail_records(product_pages_for(spark, data_dir, urls)).dropDuplicates(["fetch_id"])
     return recs.withColumnRenamed("fetched_at", "scraped_at")
 
 
@@ -72,71 +74,73 @@ def run_summary_of(spark: SparkSession, data_dir: str, categories: DataFrame, li
         (F.col("crawl_end") - F.col("crawl_start")).alias("duration"))
 
 
-def catalogue_build(spark: SparkSession, data_dir: str, with_details: bool = True) -> DataFrame:
-    """Whole run: discover categories and publish them, extract every
-    category's paginated listings, upsert products, optionally detail the
-    medicine products, clean the catalogue, export it, and return the run
-    summary."""
-    root = run_dir(spark, "catalogue_build")
-    found = PG.category_discovery(spark, data_dir)
-    cat_rows = found.select("name", "url", "slug", "image_url", F.xxhash64("url").alias("id"),
-                            F.lit(None).cast("long").alias("parent_id"), F.current_timestamp().alias("scraped_at"))
-    categories = spark.read.parquet(U.publish_snapshot(spark, cat_rows, root + "/categories"))
-    listings = _stage(spark, PG.listing_extraction(spark, data_dir, cap=0), root + "/listings")
-
-    valid, rejects = U.card_rows(_listing_cards(listings))
-    rejects.write.mode("errorifexists").parquet(root + "/rejected_cards")
-    latest = U.latest_cards(valid)
-    products = U.card_as_product(latest).join(
-        categories.select(F.col("url").alias("category_url"), F.col("id").alias("category_id")), "category_url", "left")
-    products = products.select(F.xxhash64("url").alias("id"), "*")
-    products = spark.read.parquet(U.publish_snapshot(spark, products, root + "/products"))
-
+def _crawl(spark: SparkSession, data_dir: str, root: str, with_details: bool) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The extraction stages of a run, each written below ``root``: discovered categories, those and their
+    subcategories by URL, all listings, and details of the medicines among them."""
+    found = _stage(spark, PG.category_discovery(spark, data_dir), root + "/discovered")
+    frontier = pick_per_key(PG.frontier_of(spark, data_dir, found), "url", ["hop", "selector_rank", "pos", "parent_url"])
+    frontier = _stage(spark, frontier, root + "/frontier")
+    listings = _stage(spark, PG.listing_extraction(spark, data_dir, cap=0, categories=frontier), root + "/listings")
     if with_details:
-        medicines = medicine_filter(_listing_cards(listings).withColumn("url", F.col("url")))
-        details = _stage(spark, detail_pages_for(spark, data_dir, medicines), root + "/details")
-        X.write_details(details.drop("nodes", "elements"), root + "/exports/details")
+        details = detail_pages_for(spark, data_dir, medicine_filter(_listing_cards(listings)))
+        details = _stage(spark, details.withColumn("detail_id", F.col("fetch_id")), root + "/details")
     else:
-        details = spark.createDataFrame([], "url STRING")
+        details = spark.createDataFrame([], tables.DETAIL_RECORDS)
+    return found, frontier, listings, details
+
+
+def merged_categories(stored: DataFrame, frontier: DataFrame) -> DataFrame:
+    """The category table after a run: a category found again replaces its stored row but keeps its id, so that
+    products stay linked; a new one gets an id from its URL; the others stay."""
+    old = clean.dedup_categories(stored)
+    known = old.select("url", F.col("id").alias("_id"))
+    ids = frontier.select("url", "name", "slug", "image_url", "parent_url").join(known, "url", "left").withColumn("id", F.coalesce("_id", F.xxhash64("url")))
+    parents = ids.select(F.col("url").alias("parent_url"), F.col("id").alias("parent_id"))
+    new = ids.join(parents, "parent_url", "left").withColumn("scraped_at", F.current_timestamp()).select(*old.columns)
+    return new.unionByName(old.join(new.select("url"), "url", "left_anti"))
+
 
-    clean_products = clean.clean_products(products)
-    clean_categories = clean.dedup_categories(categories)
-    for name, df in (("products", clean_products), ("categories", clean_categories)):
-        X.write_csv(df, f"{root}/exports/csv/{name}")
-        X.write_json_lines(df, f"{root}/exports/json/{name}")
-        X.write_xml(df, f"{root}/exports/xml/{name}", f"{name}_data", name[:-1] if name != "categories" else "category")
-    summary = run_summary_of(spark, data_dir, categories, listings, details)
-    return _stage(spark, summary, root + "/run_summary")
+def catalogue_build(spark: SparkSession, data_dir: str, with_details: bool = True) -> DataFrame:
+    """Whole run: discover categories and their subcategories, extract all
+    paginated listings, optionally detail the medicines, merge everything
+    into the stored catalogue, clean, publish and export it, and return the run summary."""
+    root = run_dir(spark, "catalogue_build")
+    found, frontier, listings, details = _crawl(spark, data_dir, root, with_details)
+    categories = _stage(spark, merged_categories(tables.category_rows(spark, data_dir), frontier), root + "/merged_categories")
+    refresh_catalogue(spark, root + "/catalogue", tables.product_rows(spark, data_dir), categories, _listing_cards(listings), details)
+    if with_details:
+        X.write_details(details, root + "/exports/details")
+    return _stage(spark, run_summary_of(spark, data_dir, found, listings, details), root + "/run_summary")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run report of a whole catalogue run over the page feed."""
-    return catalogue_build(spark, data_dir, with_details=True)
+    """What a run over the page feed finds, counted from its extraction stages; nothing is merged or exported."""
+    found, _, listings, details = _crawl(spark, data_dir, run_dir(spark, "run_summary"), with_details=True)
+    return run_summary_of(spark, data_dir, found, listings, details)
 
 
 def catalogue_basic_build(spark: SparkSession, data_dir: str, cap: int = 10) -> DataFrame:
     """Basic run: home-page categories, the first listing page of each
     category capped at ``cap`` products, detail fields merged over the
-    listing fields, upserted and exported without cleaning."""
+    listing fields, upserted into the stored products and exported without cleaning."""
     root = run_dir(spark, "catalogue_basic_build")
-    cats = PG.categories_basic(spark, data_dir).select(F.col("name").alias("category_name"),
-                                                      F.col("url").alias("category_url"))
-    first_pages = PG.category_landing_pages(spark, data_dir).join(
-        cats.select(F.col("category_url").alias("url")), "url", "left_semi")
-    cards = PG.L.cards(PG.parsed(first_pages, ("fetch_id", "url", "fetched_at"))) \
-        .withColumnRenamed("url", "category_url").withColumn("url", resolve_url(F.col("href")))
-    cards = pick_per_key(cards.where(F.col("name").isNotNull()), ["category_url", "url"], ["pos"])
-    capped = limit_per_category(cards.withColumn("page_no", F.lit(1)).withColumn("selector_rank", F.lit(0)),
-                                cap, order=("pos",))
-    tagged = capped.join(cats, "category_url", "left")
-    listings = _stage(spark, tagged.select(
-        "name", "url", F.regexp_extract("href", r"/p/(.*)$", 1).alias("slug"), "image_url", "price_current",
-        "price_original", "discount_percentage", "in_stock", "prescription_required", "brand", "rating",
-        "category_name", "category_url", "fetched_at", "page_no", "selector_rank", "pos"), root + "/listings")
-    details = _stage(spark, detail_pages_for(spark, data_dir, listings), root + "/details")
-    merged = merge_details(_listing_cards(listings), details.withColumn("detail_id", F.col("fetch_id")))
-    products = merged.join(_listing_cards(listings).select("url", "slug", "image_url", "brand").dropDuplicates(["url"]),
-                           "url", "left")
+    cats = PG.categories_basic(spark, data_dir).select(F.col("name").alias("category_name"), F.col("url").alias("category_url"))
+    first_pages = PG.category_landing_pages(spark, data_dir).join(cats.select(F.col("category_url").alias("url")), "url", "left_semi")
+    cards = PG.L.basic_cards(PG.parsed(first_pages)).withColumnsRenamed({"url": "category_url", "product_url": "url"})
+    capped = limit_per_category(cards, cap, order=("pos",)).join(cats, "category_url")
+    listings = _stage(spark, capped.select("*", F.lit(1).alias("page_no"), F.lit(0).alias("selector_rank")), root + "/listings")
+    details = PG.basic_details(product_pages_for(spark, data_dir, listings))
+    details = _stage(spark, details, root + "/details").drop("fetch_id", "images").alias("d")
+
+    def over(c: str) -> Column:
+        """The detail page's value, else the card's."""
+        return F.coalesce(F.col(f"d.{c}"), F.col(f"c.{c}")).alias(c)
+
+    merged = listings.alias("c").join(details, "url", "left").select(
+        "url", over("name"), "c.slug", "c.image_url", over("price_current"), over("price_original"), "d.in_stock",
+        "d.prescription_required", "d.brand", "d.description", "category_url", "c.fetched_at", "c.page_no", "c.selector_rank", "c.pos",
+        F.lit(0).cast("long").alias("category_ord"), F.xxhash64("category_url", "c.pos").alias("record_id"))
+    products = U.product_upsert(tables.product_rows(spark, data_dir), merged)
     products = spark.read.parquet(U.publish_snapshot(spark, products, root + "/products"))
     X.write_csv(products, root + "/exports/csv/products", normalise=False)
     X.write_json_lines(products, root + "/exports/json/products", trim=False)
@@ -150,4 +154,4 @@ def medicine_detail_run(spark: SparkSession, data_dir: str) -> DataFrame:
     medicines = medicine_filter(tables.listing_records(spark, data_dir), DEFAULT_PROFILE)
     details = detail_pages_for(spark, data_dir, medicines)
     X.write_details(details, root + "/details")
-    return spark.read.json(root + "/details")
+    return spark.read.schema(details.schema).json(root + "/details")

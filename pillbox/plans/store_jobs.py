@@ -17,6 +17,7 @@ from pillbox.functions import text as T
 from pillbox.operators import analytics, clean, joins, order
 from pillbox.operators.details import dosage_form as fill_form
 from pillbox.profile import DEFAULT_PROFILE
+from pillbox.runtime import run_dir
 from pillbox.sources import tables
 
 
@@ -25,7 +26,7 @@ from pillbox.sources import tables
 def dedup_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored product per URL, keeping the lowest id."""
     p = tables.product_rows(spark, data_dir)
-    return clean.dedup_products(p).select("url", "id", "name", "price_current")
+    return clean.dedup_products(p.select("url", "id", "name", "price_current"))
 
 
 DEDUP_PRODUCTS_SQL = """
@@ -108,9 +109,13 @@ SELECT id, url, name, price_current, price_original, discount_percentage, catego
 
 
 def validate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct listing card classified valid or rejected with a reason."""
+    """Each distinct listing card classified valid or rejected with a reason. One pass writes whole cards, valid
+    ones and rejects in folders of their own; the result is read back from them."""
     cards = tables.listing_records(spark, data_dir).dropDuplicates(["record_id"])
-    return clean.reject_reason(cards).select("record_id", "valid", "reason")
+    path = run_dir(spark, "validate_rows")
+    clean.reject_reason(cards).write.partitionBy("valid").parquet(path)
+    schema = f"{tables.LISTING_RECORDS}, reason STRING, valid BOOLEAN"
+    return spark.read.schema(schema).parquet(path).select("record_id", "valid", "reason")
 
 
 VALIDATE_ROWS_SQL = """
@@ -426,8 +431,9 @@ SELECT DISTINCT * FROM (
 
 def first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first card of each product in crawl order, whole."""
-    out = order.first_seen(tables.listing_records(spark, data_dir))
-    return out.select("url", "record_id", "name", "price_current", "category_url")
+    # A picked row carries every column it is given, so only those needed go in.
+    cards = tables.listing_records(spark, data_dir).select(*order.CARD_ORDER, "url", "name", "price_current", "category_url")
+    return order.first_seen(cards).select("url", "record_id", "name", "price_current", "category_url")
 
 
 FIRST_SEEN_SQL = """
@@ -455,8 +461,8 @@ SELECT record_id, category_url, rank, url FROM (
 
 def medicine_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Medicine-looking cards, then the first passing card per product URL."""
-    out = order.medicine_filter(tables.listing_records(spark, data_dir))
-    return out.select("url", "record_id", "name", "category_url")
+    cards = tables.listing_records(spark, data_dir).select(*order.CARD_ORDER, "url", "name", "category_url", "category_name")
+    return order.medicine_filter(cards).select("url", "record_id", "name", "category_url")
 
 
 MEDICINE_FILTER_SQL = """

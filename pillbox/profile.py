@@ -19,6 +19,8 @@ class SiteProfile:
     product_marker: str = "/p/"
     az_marker: str = "/atozmedicine/"
     subcategory_marker: str = "/subcat/"
+    # Classes of the elements that hold a product card.
+    card_classes: tuple = ("product-item", "product-card")
     currency: str = "PKR"
 
     # Stored prices outside (price_floor, price_ceiling] are impossible and cleared.

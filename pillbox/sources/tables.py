@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 SHOP_PAGES = (
     "fetch_id BIGINT, url STRING, html STRING, content_type STRING, status INT, "
@@ -55,6 +56,7 @@ CRAWL_PROGRESS = (
 
 SCHEMAS = {
     "shop_pages": SHOP_PAGES,
+    "category_pages": SHOP_PAGES,
     "listing_records": LISTING_RECORDS,
     "detail_records": DETAIL_RECORDS,
     "product_rows": PRODUCT_ROWS,
@@ -68,14 +70,26 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one catalogue table from ``data_dir`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read one catalogue table from ``data_dir`` with its declared schema.
+
+    Spark fills a declared column that the files lack with NULLs, so a renamed
+    column would read as empty. The files' own columns are compared first."""
+    path = table_path(data_dir, name)
+    declared = StructType.fromDDL(SCHEMAS[name])
+    lacking = set(declared.names) - set(spark.read.parquet(path).columns)
+    if lacking:
+        raise ValueError(f"{path} has no column {', '.join(sorted(lacking))}")
+    return spark.read.schema(declared).parquet(path)
 
 
 def shop_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "shop_pages")
 
 
+def category_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "category_pages")
+
+
 def listing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_records")
 
