@@ -43,8 +43,10 @@ def with_product_anchors(parsed: DataFrame, keys, profile: SiteProfile = DEFAULT
     marker. With ``containers`` all links inside card elements follow, selector by selector."""
     anchors = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker))
     if containers:
-        ranks = range(1, len(profile.card_classes) + 1)
-        anchors = F.concat(anchors, *(F.filter(dom.elements(), lambda e, i=i: (e["tag"] == "a") & (anchor_rank(e, profile) == i)) for i in ranks))
+        def of_rank(rank: int) -> Column:
+            return F.filter(dom.elements(), lambda e: (e["tag"] == "a") & (anchor_rank(e, profile) == rank))
+
+        anchors = F.concat(anchors, *(of_rank(i + 1) for i in range(len(profile.card_classes))))
     step = parsed.select(*keys, "nodes", "elements", anchors.alias("_all"))
     return step.select(*keys, "nodes", "elements",
                        first_per_value(F.col("_all"), lambda e: dom.attr(e, "href")).alias("_anchors"))

@@ -437,3 +437,51 @@ def test_detail_reviews_match_brute_force(spark, data_dir, pages):
     got = {tuple(x) for x in PG.detail_reviews(spark, data_dir).select(
         "fetch_id", "url", "rating", "review_count").collect()}
     assert got == want
+
+
+def _basic_cards(root):
+    """(url, name, current, original) of the first named product link per URL."""
+    found = {}
+    for a in elements(root):
+        if a["tag"] != "a" or "/p/" not in a["attrs"].get("href", ""):
+            continue
+        heading = next((e for e in elements(a) if re.fullmatch("h[1-6]", e["tag"])), None)
+        name = _joined(heading or a)
+        url = urljoin(ROOT, a["attrs"]["href"])
+        if len(name) < 2 or url in found:
+            continue
+        prices = []
+        for _, area in zip(range(3), ancestors(a)):
+            hits = [PRICE.search(t) for t in texts(area, ("text", "comment", "script", "style"))]
+            prices = sorted(float(m[1].replace(",", "")) for m in hits if m and m[1].replace(",", ""))
+            if prices:
+                break
+        found[url] = (url, name, prices[0] if prices else None, prices[-1] if len(prices) > 1 else None)
+    return found.values()
+
+
+def test_listing_basic_matches_brute_force(spark, data_dir, pages):
+    want = {(r["fetch_id"], *card) for r in pages if "/cat/" in r["url"] for card in _basic_cards(tree(r["html"]))}
+    got = [tuple(r) for r in PG.listing_basic(spark, data_dir).select("fetch_id", "product_url", "name", "price_current", "price_original").collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
+def test_next_crawl_urls_match_brute_force(spark, data_dir):
+    fetches = {}
+    for table in ("shop_pages", "category_pages"):
+        for r in pq.read_table(os.path.join(data_dir, f"{table}.parquet")).to_pylist():
+            fetches[r["fetch_id"]] = r
+    done = {r["url"] for r in fetches.values() if r["status"] < 400}
+    links = set()
+    for r in fetches.values():
+        if r["status"] < 400 and is_html(r):
+            for a in elements(tree(r["html"])):
+                if a["tag"] == "a" and "href" in a["attrs"]:
+                    url = urljoin(ROOT, a["attrs"]["href"]).split("#")[0]
+                    if url.startswith(ROOT + "/") and re.search("/p/|/cat/|/atozmedicine/", url) and url not in done:
+                        links.add((url, r["url"]))
+    want = set()
+    for url in {u for u, _ in links}:
+        failed = sorted((r["fetched_at"], r["fetch_id"], r["status"]) for r in fetches.values() if r["url"] == url)
+        want.add((url, sum(u == url for u, _ in links), len(failed), failed[-1][2] if failed else None))
+    assert {tuple(r) for r in PG.next_crawl_urls(spark, data_dir).collect()} == want
