@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pillbox.llm.batches import ends_of, gathered, text_slices
+from pillbox.llm.order import numbered
 
 LENGTH, GRAM = 50, 16
 REACH = LENGTH - GRAM + 1
@@ -38,6 +39,8 @@ HELD = 40 << 20
 CROWDED, COUNTED = 12_800, 64
 # Stands for the anchor's place in strings that travel by themselves.
 WHOLE = 255
+# Bits below a document's key that tell apart different texts under it.
+TAG = 20
 ENTRY = np.dtype([("key", "<i8"), ("start", "<i4"), ("anchor", "u1"), ("strings", "u1")])
 
 
@@ -157,7 +160,7 @@ def repeats_within(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     h, k = hashes[order], keys[order]
     first = np.maximum.accumulate(np.where(np.append(True, h[1:] != h[:-1]), np.arange(len(h)), 0)) if len(h) else order
     out = np.zeros(len(h), bool)
-    out[order] = k > k[first]
+    out[order] = k >> TAG > k[first] >> TAG
     return out
 
 
@@ -172,7 +175,7 @@ def earlier(data: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarra
     new[1:] = np.logical_or.reduce([w[order][1:] != w[order][:-1] for w in words])
     first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
     out = np.zeros(len(order), bool)
-    out[order] = keys[order] > keys[order][first]
+    out[order] = keys[order] >> TAG > keys[order][first] >> TAG
     return out
 
 
@@ -224,10 +227,23 @@ def opened_spans(packed: list[bytes]) -> dict[int, list[tuple[int, int]]]:
     return out
 
 
-def repeated_spans(documents: DataFrame, parts: int, key: str = "doc_id") -> DataFrame:
+def with_row_key(documents: DataFrame, key: str) -> DataFrame:
+    """Adds ``_key``: ``key`` above TAG bits of the text's hash, so that each of several texts under one key gets its own
+    spans. Keys too large for that are replaced by their rank."""
+    whole = F.col(key).cast("long")
+    low, high = documents.agg(F.min(whole), F.max(whole)).first()
+    if low is not None and (low < -(1 << 62 - TAG) or high >= 1 << 62 - TAG):
+        ranks = numbered(documents.select(whole.alias("_old")).where("_old IS NOT NULL").distinct(), [F.col("_old")], "_rank")
+        documents, whole = documents.join(ranks, whole == F.col("_old"), "left"), F.col("_rank")
+    tag = F.xxhash64("text").bitwiseAND((1 << TAG) - 1)
+    return documents.withColumn("_key", F.shiftleft(whole, TAG) + tag).drop("_old", "_rank")
+
+
+def repeated_spans(documents: DataFrame, parts: int) -> DataFrame:
     """Passages that a smaller key has too: ``bucket`` of documents (of ``parts``) and ``packed``, a piece of
-    their spans. A bucket has several pieces, whose spans may overlap. Crowded anchors are counted at once."""
-    documents = documents.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text")
+    their spans. A bucket has several pieces, whose spans may overlap. Crowded anchors are counted at once.
+    ``documents`` have the ``_key`` of ``with_row_key`` and ``text``."""
+    documents = documents.where("_key IS NOT NULL").select("_key", "text")
     crowded = crowded_anchors(documents)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -354,8 +370,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
     """``documents`` with ``kept`` (the remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``, the number
     of maximal removed runs; columns of these names are replaced.
 
-    ``key`` is a whole number that names one text. Texts are judged as they came in, not by what is
-    left of others; equal keys never count as earlier. Null texts are empty, and rows without a key stay
+    ``key`` is a whole number. Texts are judged as they came in, not by what is
+    left of others; equal keys never count as earlier, and each of several texts under one key is cut by itself. Null texts are empty, and rows without a key stay
     whole. With ``as_text``, ``kept`` is a string, without characters that a cut broke.
     """
     kept = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
@@ -364,7 +380,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
     # On their way columns go by number, so that their names clash with none of ours.
     plain = {c: f"_{i}" for i, c in enumerate(out_names) if c != "text"}
     kinds = dict(kept.dtypes)
-    moved = kept.select(*(F.col(f"`{c}`").alias(n) for c, n in plain.items()), F.col(key).cast("long").alias("_key"), F.col("text").isNotNull().alias("_valid"), "text")
+    moved = with_row_key(kept.select(*(F.col(f"`{c}`").alias(n) for c, n in plain.items()), F.col("text").isNotNull().alias("_valid"), "text"), plain[key])
     beside = [*plain.values(), "_key", "_valid"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -411,7 +427,7 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
 
     carried = "".join(f"{n} {kinds[c]}, " for c, n in plain.items())
     packed = moved.mapInArrow(pack, carried + "_key long, _valid boolean, packed binary, bucket int")
-    met = packed.unionByName(repeated_spans(kept, parts, key), allowMissingColumns=True).repartition(parts, "bucket").sortWithinPartitions("bucket", F.col("_valid").isNotNull())
+    met = packed.unionByName(repeated_spans(moved, parts), allowMissingColumns=True).repartition(parts, "bucket").sortWithinPartitions("bucket", F.col("_valid").isNotNull())
     fields = ", ".join(f"`{c}` {kinds[c]}" for c in out_names)
     return met.mapInArrow(cut, f"{fields}, kept {'string' if as_text else 'binary'}, n_bytes long, n_removed long, n_spans long")
 
