@@ -100,11 +100,11 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, edges: DataFrame |
     ruled = named.where("_at != ''").groupBy("_at").agg(F.min("_own.verdict").alias("verdict"))  # allow sorts before block
     groups = components(edges).persist()
     inside = ruled.join(groups, ruled["_at"] == groups["node"], "left").select("_at", "verdict", F.coalesce("component", "_at").alias("component"))
-    decided = inside.groupBy("component").agg(F.min("verdict").alias("inherited")).where("inherited is not null")
-    inherited = inside.join(decided, "component").select("_at", "inherited")
+    decided = inside.groupBy("component").agg(F.min("verdict").alias("_inherited")).where("_inherited is not null")
+    inherited = inside.join(decided, "component").select("_at", "_inherited")
     return named.join(inherited, "_at", "left").select(
         *[c for c in named.columns if c not in ("_at", "_own")], F.col("_own.rule").alias("rule"),
-        F.coalesce("_own.verdict", "inherited", F.lit("allow")).alias("verdict"),
+        F.coalesce("_own.verdict", "_inherited", F.lit("allow")).alias("verdict"),
     )
 
 
