@@ -102,9 +102,9 @@ def upsert_products(spark: SparkSession, source: str, out: str, file_glob: str |
     file sink, exactly once). Valid cards feed a streaming aggregation that
     keeps, per URL, the latest card by (fetched_at, category_ord, page_no,
     selector_rank, pos, record_id); the state holds one row per product, and
-    each batch emits only the products it changed into
-    ``out/changes/batch_id=N``. Re-delivered cards are identical, so they
-    cannot change a winner. A late card loses to a card fetched later.
+    each batch writes all of it, so ``out/products/batch_id=N`` is the whole
+    product table after batch N, also after a restart. Re-delivered cards are
+    identical, so they cannot change a winner. A late card loses to a card fetched later.
     """
     use_rocksdb_state(spark)
     stream = read_stream(spark, source, LISTING_RECORDS, file_glob, files_per_batch)
@@ -119,17 +119,16 @@ def upsert_products(spark: SparkSession, source: str, out: str, file_glob: str |
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = card_as_product(batch.select("card.*")).select(*PRODUCT_STREAM_COLUMNS)
-        rows.write.mode("overwrite").parquet(f"{out}/changes/batch_id={batch_id}")
+        rows.write.mode("overwrite").parquet(f"{out}/products/batch_id={batch_id}")
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(write_batch), f"{out}/_checkpoint/products")
+    _run(latest.writeStream.outputMode("complete").foreachBatch(write_batch), f"{out}/_checkpoint/products")
 
 
 def current_products(spark: SparkSession, out: str) -> DataFrame:
-    """The product table: for each URL the row from the latest batch that changed it."""
-    changes = spark.read.parquet(f"{out}/changes")
-    payload = F.struct(*[F.col(c) for c in PRODUCT_STREAM_COLUMNS])
-    return changes.groupBy("url").agg(F.max_by(payload, F.col("batch_id")).alias("p")).select(
-        *[F.col(f"p.{c}").alias(c) for c in PRODUCT_STREAM_COLUMNS])
+    """The product table after the latest batch."""
+    snapshots = spark.read.parquet(f"{out}/products")
+    latest = snapshots.agg(F.max("batch_id")).first()[0]
+    return snapshots.where(F.col("batch_id") == latest).drop("batch_id")
 
 
 # ---------------------------------------------------------------- crawl progress

@@ -62,6 +62,10 @@ def test_product_stream_restart_keeps_latest(spark, sf001):
     batch = U.card_as_product(U.latest_cards(valid))
     cols = list(feeds.PRODUCT_STREAM_COLUMNS)
     assert rows(feeds.current_products(spark, out), cols) == rows(batch, cols)
+    # Every batch wrote a whole table: no product goes missing from one to the next.
+    snapshots = spark.read.parquet(out + "/products").groupBy("url").agg(F.min("batch_id").alias("first"), F.count("*").alias("n"))
+    last = spark.read.parquet(out + "/products").agg(F.max("batch_id")).first()[0]
+    assert last > 0 and snapshots.where(F.col("n") != last - F.col("first") + 1).count() == 0
     rejected = spark.read.parquet(f"{out}/rejected")
     assert rejected.select("record_id").distinct().count() == rejects.count()
 
