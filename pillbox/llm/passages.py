@@ -375,7 +375,8 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", as_text: bool = Fa
     whole. With ``as_text``, ``kept`` is a string, without characters that a cut broke.
     """
     kept = documents.drop("kept", "n_bytes", "n_removed", "n_spans")
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A task opens a whole part at once, so there are more parts than other shuffles have.
+    parts = 2 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_names = list(kept.columns)
     # On their way columns go by number, so that their names clash with none of ours.
     plain = {c: f"_{i}" for i, c in enumerate(out_names) if c != "text"}
