@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from pillbox.functions.numbers import round_half_even
 from pillbox.functions.text import brand_name
+from pillbox.operators.clean import clean_prices, lowest_id_per_url
+from pillbox.operators.joins import category_hierarchy
 from pillbox.profile import DEFAULT_PROFILE, SiteProfile
 
 
@@ -212,3 +214,25 @@ def analytics_report(categories: DataFrame, products: DataFrame,
     w = Window.orderBy("block", "k")
     return rows.select(F.row_number().over(w).cast("int").alias("position"), "section", "metric", "value").select(
         F.col("position").cast("int"), "section", "metric", "value").orderBy("position")
+
+
+def brand_share_by_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Each brand's products, share, average price and availability, per category with its subcategories and for the
+    whole shop (scope ``ALL``), with the brand's rank by products.
+
+    Products are summed per category and brand before they are handed to the wider scopes."""
+    kept = clean_prices(lowest_id_per_url(products.select("id", "url", "brand", "manufacturer", "category_id", "price_current", "price_original", "in_stock")))
+    named = kept.withColumn("brand", brand_name(F.col("brand"), F.col("manufacturer"))).where(F.col("brand").isNotNull())
+    summed = named.groupBy("category_id", "brand").agg(
+        F.count("*").alias("n"), F.count("price_current").alias("priced"), F.sum("price_current").alias("paid"), F.count_if("in_stock").alias("stocked"))
+    above = category_hierarchy(categories).select("url", "parent_url")
+    scopes = categories.select(F.col("id").alias("category_id"), "url").join(above, "url")
+    # A null is no scope; a category is never its own parent.
+    wider = F.array_compact(F.array(F.lit("ALL"), F.col("url"), F.col("parent_url")))
+    spread = summed.join(scopes, "category_id", "left").withColumn("scope", F.explode(wider))
+    brands = spread.groupBy("scope", "brand").agg(*(F.sum(c).alias(c) for c in ("n", "priced", "paid", "stocked")))
+    scope = Window.partitionBy("scope")
+    return brands.select(
+        "scope", "brand", F.col("n").alias("n_products"), (100 * F.col("n") / F.sum("n").over(scope)).alias("share_pct"),
+        F.when(F.col("priced") > 0, F.col("paid") / F.col("priced")).alias("avg_price"), (100 * F.col("stocked") / F.col("n")).alias("in_stock_pct"),
+        F.rank().over(scope.orderBy(F.desc("n"))).cast("long").alias("rank"))

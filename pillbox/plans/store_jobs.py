@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pillbox.functions import numbers as N
 from pillbox.functions import text as T
+from pillbox.functions.structured import json_ld
 from pillbox.operators import analytics, clean, joins, order
 from pillbox.operators.details import dosage_form as fill_form
 from pillbox.profile import DEFAULT_PROFILE
@@ -631,30 +632,29 @@ FROM detail_records, range(1, len(related_products) + 1) t(o)
 """
 
 
-def is_one_json_value(text):
-    """True where ``text`` is one JSON value and nothing else. The parser stops after
-    the first value, so the text must also parse inside an array and inside an
-    object: whatever follows the value breaks at least one of them."""
-    inside = [F.try_parse_json(F.concat(F.lit(a), text, F.lit(b))) for a, b in (("[", "]"), ('{"v":', "}"))]
-    return F.try_parse_json(text).isNotNull() & inside[0].isNotNull() & inside[1].isNotNull()
-
-
 def structured_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each detail record's JSON-LD checked and its type, name and offer
     price and currency pulled out; unparsable text gives valid = false."""
-    d = tables.detail_records(spark, data_dir)
-    v = F.try_parse_json(F.col("structured_data"))
-
-    def scalar(path, cast):
-        member = F.try_variant_get(v, path, "variant")
-        kind = F.schema_of_variant(member)
-        return F.when(member.isNotNull() & ~kind.rlike("^(OBJECT|ARRAY)"), F.try_variant_get(v, path, cast))
-
-    valid = is_one_json_value(F.col("structured_data"))
-    return d.select(
-        "detail_id", valid.alias("valid"),
-        F.when(valid, scalar("$['@type']", "string")).alias("ld_type"),
-        F.when(valid, scalar("$.name", "string")).alias("ld_name"),
-        F.when(valid, scalar("$.offers.price", "double")).alias("ld_price"),
-        F.when(valid, scalar("$.offers.priceCurrency", "string")).alias("ld_currency"),
-    )
+    fields = json_ld(F.col("structured_data"))
+    return tables.detail_records(spark, data_dir).select("detail_id", *(value.alias(name) for name, value in fields.items()))
+
+
+def brand_share_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands of each category, with its subcategories, and of the whole shop."""
+    return analytics.brand_share_by_category(tables.product_rows(spark, data_dir), tables.category_rows(spark, data_dir))
+
+
+BRAND_SHARE_BY_CATEGORY_SQL = f"""
+WITH p AS (SELECT url, in_stock, category_id, CASE WHEN price_current > 0 AND price_current <= 1000000 THEN price_current END AS price,
+    NULLIF(regexp_replace(coalesce(brand, manufacturer), '^{SQL_WHITE_SPACE}+|{SQL_WHITE_SPACE}+$', '', 'g'), '') AS brand
+  FROM product_rows QUALIFY row_number() OVER (PARTITION BY url ORDER BY id) = 1),
+k AS (SELECT * FROM category_rows QUALIFY row_number() OVER (PARTITION BY url ORDER BY id) = 1),
+s AS (
+  SELECT 'ALL' AS scope, p.* FROM p
+  UNION ALL SELECT c.url, p.* FROM p JOIN category_rows c ON c.id = p.category_id
+  UNION ALL SELECT u.url, p.* FROM p JOIN category_rows c ON c.id = p.category_id JOIN k ON k.url = c.url
+    JOIN category_rows u ON u.id = k.parent_id AND u.url <> k.url)
+SELECT scope, brand, count(*) AS n_products, 100 * count(*) / sum(count(*)) OVER (PARTITION BY scope) AS share_pct,
+  avg(price) AS avg_price, 100 * avg(in_stock::INT) AS in_stock_pct, rank() OVER (PARTITION BY scope ORDER BY count(*) DESC) AS rank
+FROM s WHERE brand IS NOT NULL GROUP BY scope, brand
+"""

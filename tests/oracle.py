@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("shop_pages", "listing_records", "detail_records", "product_rows", "category_rows",
+TABLES = ("shop_pages", "category_pages", "listing_records", "detail_records", "product_rows", "category_rows",
           "crawl_progress")
 
 

@@ -22,13 +22,22 @@ def test_streams_read_a_table_of_part_files(spark, sf001, tmp_path):
 
 
 def test_json_value_must_stand_alone(spark):
-    from pillbox.plans.store_jobs import is_one_json_value
+    from pillbox.functions.structured import is_one_json_value
 
-    cases = {'{"a":1}': True, ' [1, 2] ': True, '{"a":1} xyz': False, '{"a":1}]': False, '{"a":1}}': False, "1,2": False, '1,"b":2': False, "": False, "{": False}
+    cases = {'{"a":1}': True, ' [1, 2] ': True, '{"a":1} xyz': False, '{"a":1}]': False, '{"a":1}}': False, "1,2": False, '1,"b":2': False, "": False, "{": False,
+             '{"a":1,"a":2}': True, "null": True, "NaN": False, "{'a':1}": False, " ": False}
     rows = spark.createDataFrame(list(cases), "string").select("value", is_one_json_value(F.col("value")).alias("ok")).collect()
     assert {r.value: r.ok for r in rows} == cases
 
 
+def test_last_of_repeated_json_keys_counts(spark):
+    from pillbox.functions.structured import json_ld
+
+    texts = ['{"name":"a","name":"b","offers":{"price":"1","price":2.5}}', '{"name":"a","name":{"x":1}}', '{"name":["a"],"offers":{"price":{"x":1}}}', None]
+    rows = spark.createDataFrame(texts, "string").select(*(v.alias(n) for n, v in json_ld(F.col("value")).items())).collect()
+    assert [(r.valid, r.ld_name, r.ld_price) for r in rows] == [(True, "b", 2.5), (True, None, None), (True, None, None), (False, None, None)]
+
+
 def test_empty_table_exports_an_empty_root(spark, tmp_path):
     from pillbox.sources.export import read_xml, write_xml
 

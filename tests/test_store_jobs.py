@@ -2,6 +2,7 @@
 
 import pytest
 
+from pillbox.plans import monitor_jobs as M
 from pillbox.plans import offer_jobs as O
 from pillbox.plans import page_jobs as PG
 from pillbox.plans import publish_jobs as W
@@ -56,6 +57,11 @@ CASES = [
     ("catalogue_refresh", W.catalogue_refresh, W.CATALOGUE_REFRESH_SQL),
     ("offer_history", O.offer_history, O.OFFER_HISTORY_SQL),
     ("ingredient_price_comparison", O.ingredient_price_comparison, O.INGREDIENT_PRICE_COMPARISON_SQL),
+    ("price_index", O.price_index, O.PRICE_INDEX_SQL),
+    ("price_audit", O.price_audit, O.PRICE_AUDIT_SQL),
+    ("crawl_health", M.crawl_health, M.CRAWL_HEALTH_SQL),
+    ("catalogue_changes", M.catalogue_changes, M.CATALOGUE_CHANGES_SQL),
+    ("brand_share_by_category", J.brand_share_by_category, J.BRAND_SHARE_BY_CATEGORY_SQL),
     ("page_ingest", PG.page_ingest, PG.PAGE_INGEST_SQL),
     ("stream_page_ingest", S.stream_page_ingest, S.STREAM_PAGE_INGEST_SQL),
     ("product_stream_upsert", S.product_stream_upsert, S.PRODUCT_STREAM_UPSERT_SQL),
