@@ -1,8 +1,9 @@
 """Removal of passages that an earlier document has too.
 
 A byte goes if it lies in a string of ``LENGTH`` bytes that also begins in a
-document of smaller key. Sorting all strings of that length shows this: equal
-ones stand side by side, that of the smallest key first.
+document of smaller key. The array of longest previous factors shows this: in
+the order of suffixes, the longest match with a smaller key is that with the
+nearest such suffix before or after.
 
 The order is built piece by piece. In every string of ``LENGTH`` bytes the
 ``GRAM``-byte string of least hash is its anchor, so equal strings have equal
@@ -164,18 +165,48 @@ def repeats_within(hashes: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return out
 
 
+def smaller_before(ranks: np.ndarray, common: np.ndarray, reach: int) -> np.ndarray:
+    """For each suffix in order, what it shares with the nearest one before it of smaller rank (0: none).
+
+    ``common`` is what each suffix shares with the one before it. The search goes back in steps of halving
+    length over the least rank and the least shared length of each stretch, ``reach`` suffixes at most."""
+    least, shared, n = [ranks], [common], len(ranks)
+    while 2 ** len(least) <= reach:
+        half = 2 ** (len(least) - 1)
+        for table in (least, shared):
+            wider = table[-1].copy()
+            wider[half:] = np.minimum(table[-1][half:], table[-1][: n - half])
+            table.append(wider)
+    at, found = np.arange(n) - 1, common.copy()
+    for level in range(len(least) - 1, -1, -1):
+        further = np.flatnonzero((at >= 2**level - 1) & (least[level][at] >= ranks))
+        found[further] = np.minimum(found[further], shared[level][at[further]])
+        at[further] -= 2**level
+    found[(at < 0) | (ranks[at] >= ranks)] = 0
+    return found
+
+
 def earlier(data: np.ndarray, places: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """True for each string of LENGTH bytes at ``places`` that a smaller key has too.
 
-    In suffix order with ties by key, the nearest suffix of smaller key with the same LENGTH bytes
-    stands before, and the first of such a run has the smallest."""
+    The longest earlier match of a suffix is with one of two: the nearest of smaller key before it in suffix
+    order, and the nearest after it. Shared lengths are counted in words of eight bytes, LENGTH being the last.
+    Suffixes that share less with both neighbours have no earlier match of that length, and are left out."""
     words = words_at(data, places, -(-LENGTH // 8), LENGTH)
-    order = np.lexsort((keys, *words[::-1]))
-    new = np.ones(len(order), bool)
-    new[1:] = np.logical_or.reduce([w[order][1:] != w[order][:-1] for w in words])
-    first = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    order = np.lexsort(words[::-1])
+    equal, common = np.ones(max(len(order) - 1, 0), bool), np.zeros(len(order), np.uint8)
+    for word in words:
+        equal &= word[order][1:] == word[order][:-1]
+        common[1:] += equal
+    whole = common == len(words)
+    near = np.flatnonzero(whole | np.append(whole[1:], False)[: len(whole)])
     out = np.zeros(len(order), bool)
-    out[order] = keys[order] >> TAG > keys[order][first] >> TAG
+    if len(near):
+        ranks, common = keys[order[near]] >> TAG, common[near]
+        reach = int(np.diff(np.flatnonzero(np.append(common < len(words), True))).max())
+        after = np.append(common[1:], 0).astype(np.uint8)
+        factors = np.maximum(smaller_before(ranks, common, reach), smaller_before(ranks[::-1], after[::-1], reach)[::-1])
+        out[order[near]] = factors == len(words)
     return out
 
 

@@ -64,7 +64,7 @@ def remembered(text: str) -> tuple[frozenset[int], str]:
     return found, fingerprint(found)
 
 
-def compare(documents: DataFrame, text: str, others: dict[str, str], least: float = 0.02) -> DataFrame:
+def compare(documents: DataFrame, text: str, others: dict[str, str], least: float = 0.0) -> DataFrame:
     """``documents`` without its text columns, with the fingerprints of ``text`` and of each column in
     ``others``, and the likeness of ``text`` to each.
 

@@ -36,6 +36,25 @@ def test_repeated_passages_match_brute_force(documents):
     assert any(len(want[k]) < len((t or "").encode()) for k, t in rows)
 
 
+def test_longest_earlier_matches_equal_brute_force():
+    rng = np.random.default_rng(4)
+    for letters, n in ((1, 400), (2, 1000), (3, 3000)):
+        # Long stretches are copied, so that matches of full length occur with smaller and with larger keys.
+        data = rng.integers(97, 97 + letters, n + passages.LENGTH).astype(np.uint8)
+        for a, b in rng.integers(0, n - 100, (n // 30, 2)):
+            data[a : a + 100] = data[b : b + 100].copy()
+        keys = rng.integers(0, 9, n)
+        text = data.tobytes()
+        first = {}
+        for i, k in enumerate(keys.tolist()):
+            string = text[i : i + passages.LENGTH]
+            first[string] = min(k, first.get(string, k))
+        expected = [first[text[i : i + passages.LENGTH]] < k for i, k in enumerate(keys.tolist())]
+        assert passages.earlier(data, np.arange(n), keys << passages.TAG).tolist() == expected
+        assert any(expected)
+    assert not len(passages.earlier(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64)))
+
+
 def test_byte_bpe_equals_the_library(documents):
     path = os.path.join(TOKENIZERS, "byte_bpe_50k.json")
     rows = ODD + [(20, "a   b"), (21, "a \n b "), (22, "it's  we'll\n\n"), (23, "aaaaaaaaaaaaaaaa ababababab")]
