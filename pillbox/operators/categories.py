@@ -30,16 +30,18 @@ CATEGORY_LINK_DDL = ("name STRING, url STRING, slug STRING, image_url STRING, so
                      "parent_category STRING, parent_url STRING, source_rank INT, selector_rank INT, pos INT")
 
 
-def selector_pred(selector: str):
-    """Predicate on an anchor element for the selector forms used here."""
+def selected(selector: str) -> Column:
+    """The page's anchors that match a selector of the forms used here."""
     if selector.startswith("a[href*="):
         part = selector[len("a[href*="):-1]
-        return lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", part)
+        return F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", part))
     if selector.startswith("[class*="):
         part = selector[len("[class*="):selector.index("]")]
-        return lambda e: (e["tag"] == "a") & dom.inside(e, lambda p: dom.class_contains(p, part))
-    cls = selector[1:selector.index(" ")]
-    return lambda e: (e["tag"] == "a") & dom.inside(e, lambda p: dom.has_class(p, cls))
+        around = dom.regions(lambda p: dom.class_contains(p, part))
+    else:
+        cls = selector[1:selector.index(" ")]
+        around = dom.regions(lambda p: dom.has_class(p, cls))
+    return dom.let(around, lambda found: F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.inside(e, found)))
 
 
 def category_record(href: Column, text: Column, title: Column, alt: Column, img_src: Column,
@@ -137,7 +139,7 @@ def _explode_records(parsed: DataFrame, per_selector: list[Column]) -> DataFrame
 
 
 def _home_arrays() -> list[Column]:
-    return [F.transform(F.filter(dom.elements(), selector_pred(s)), link_raw) for s in HOME_SELECTORS]
+    return [F.transform(selected(s), link_raw) for s in HOME_SELECTORS]
 
 
 def homepage_categories(home: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
@@ -225,11 +227,10 @@ def subcategory_edges(category_pages: DataFrame, profile: SiteProfile = DEFAULT_
     four subcategory selectors in order, skipping a raw href equal to the
     page's own URL, which becomes ``parent_url``."""
     pages = category_pages.withColumnRenamed("url", "parent_url")
-    def not_self(s):
-        pred = selector_pred(s)
-        return lambda e: pred(e) & F.coalesce(dom.attr(e, "href") != F.col("parent_url"), F.lit(False))
+    def others(s):
+        return F.filter(selected(s), lambda e: F.coalesce(dom.attr(e, "href") != F.col("parent_url"), F.lit(False)))
 
-    arrays = [F.transform(F.filter(dom.elements(), not_self(s)), link_raw) for s in SUBCATEGORY_SELECTORS]
+    arrays = [F.transform(others(s), link_raw) for s in SUBCATEGORY_SELECTORS]
     return _explode_links(pages, arrays, profile)
 
 
@@ -276,6 +277,6 @@ def subcategories_basic(category_pages: DataFrame, profile: SiteProfile = DEFAUL
         return F.when(href.isNotNull() & (F.length(text) > 1) & (full != F.col("url")),
                       F.struct(text.alias("name"), full.alias("sub_url")))
 
-    arrays = [F.transform(F.filter(dom.elements(), selector_pred(s)), sub) for s in BASIC_SUBCATEGORY_SELECTORS]
+    arrays = [F.transform(selected(s), sub) for s in BASIC_SUBCATEGORY_SELECTORS]
     rows = _explode_records(category_pages, arrays)
     return pick_per_key(rows, ["fetch_id", "sub_url"], ["selector_rank", "pos"])

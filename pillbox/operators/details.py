@@ -68,11 +68,12 @@ def page_links(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> Dat
     link, trimmed-node text, and whether it sits inside nav, header or footer."""
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
     anchors = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr(e, "href").isNotNull())
-    rows = parsed.select(*keys, F.transform(anchors, lambda a: F.struct(
+    layout = dom.regions(lambda e: e["tag"].isin(*LAYOUT_TAGS))
+    rows = parsed.select(*keys, dom.let(layout, lambda found: F.transform(anchors, lambda a: F.struct(
         dom.attr(a, "href").alias("href"),
         dom.stripped_text_of(a).alias("text"),
-        dom.has_ancestor(a, LAYOUT_TAGS).alias("in_layout"),
-    )).alias("_links"))
+        dom.inside(a, found).alias("in_layout"),
+    ))).alias("_links"))
     out = rows.select(*keys, F.posexplode_outer("_links").alias("pos", "l")).where(F.col("pos").isNotNull()) \
         .select(*keys, "pos", "l.*")
     return out.select(*keys, F.col("pos").cast("int").alias("pos"), "href",

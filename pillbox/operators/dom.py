@@ -104,19 +104,15 @@ def page_text() -> Column:
     return F.array_join(F.transform(F.filter(nodes(), lambda n: n["kind"] == "text"), lambda n: n["text"]), "")
 
 
-def ancestors(e: Column) -> Column:
-    """The elements containing ``e``, outermost first."""
-    return F.transform(e["ancestors"], lambda i: element(i))
+def regions(test) -> Column:
+    """Where the elements that pass ``test`` begin and end. Evaluated once per page (see ``let``), it tells
+    of any element whether it lies inside one of them."""
+    return F.transform(F.filter(elements(), lambda e: test(e)), lambda r: F.struct(r["idx"].alias("idx"), r["end_elem"].alias("end_elem")))
 
 
-def inside(e: Column, test) -> Column:
-    """True if some element containing ``e`` passes ``test``."""
-    return F.exists(e["ancestors"], lambda i: test(element(i)))
-
-
-def has_ancestor(e: Column, tags) -> Column:
-    """True if some element containing ``e`` has one of ``tags``."""
-    return inside(e, lambda a: a["tag"].isin(*tags))
+def inside(e: Column, found: Column) -> Column:
+    """True if ``e`` lies inside one of the ``regions`` found."""
+    return F.exists(found, lambda r: (r["idx"] < e["idx"]) & (e["idx"] < r["end_elem"]))
 
 
 def image_source(attrs: Column, attributes=("src", "data-src", "data-lazy-src", "data-original")) -> Column:

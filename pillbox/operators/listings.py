@@ -29,12 +29,17 @@ def first_per_value(arr: Column, key) -> Column:
     return F.filter(arr, lambda x, i: ~F.exists(F.slice(arr, 1, i), lambda y: key(y) == key(x)))
 
 
-def anchor_rank(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+def card_regions(profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """The regions of each card class."""
+    return F.array(*(dom.regions(lambda p, name=name: dom.has_class(p, name)) for name in profile.card_classes))
+
+
+def anchor_rank(a: Column, regions: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """The first card selector that matches an anchor: 0 a product link, 1 and 2 any link inside an element of
     the card classes, NULL none. (A fourth selector, product links in product-like classes, adds nothing to the first.)"""
     rank = F.when(dom.attr_contains(a, "href", profile.product_marker), 0)
-    for i, name in enumerate(profile.card_classes, 1):
-        rank = rank.when((dom.attr(a, "href") != "") & dom.inside(a, lambda p, name=name: dom.has_class(p, name)), i)
+    for i in range(len(profile.card_classes)):
+        rank = rank.when((dom.attr(a, "href") != "") & dom.inside(a, F.get(regions, F.lit(i))), i + 1)
     return rank
 
 
@@ -44,7 +49,8 @@ def with_product_anchors(parsed: DataFrame, keys, profile: SiteProfile = DEFAULT
     anchors = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker))
     if containers:
         def of_rank(rank: int) -> Column:
-            return F.filter(dom.elements(), lambda e: (e["tag"] == "a") & (anchor_rank(e, profile) == rank))
+            return dom.let(card_regions(profile), lambda regions: F.filter(
+                dom.elements(), lambda e: (e["tag"] == "a") & (anchor_rank(e, regions, profile) == rank)))
 
         anchors = F.concat(anchors, *(of_rank(i + 1) for i in range(len(profile.card_classes))))
     step = parsed.select(*keys, "nodes", "elements", anchors.alias("_all"))
@@ -63,7 +69,7 @@ def prices_in(e: Column, prices: Column) -> Column:
     return F.filter(F.slice(prices, e["first_node"] + 1, F.greatest(e["end_node"] - e["first_node"], F.lit(0))), lambda p: p.isNotNull())
 
 
-def card_raw(a: Column, prices: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+def card_raw(a: Column, prices: Column, regions: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
     """Everything a card reads from its page, gathered in one pass per anchor:
     name candidates, first image's attributes, first prices of the text
     nodes under the third ancestor, and the text of anchor, parent and
@@ -77,7 +83,7 @@ def card_raw(a: Column, prices: Column, profile: SiteProfile = DEFAULT_PROFILE)
     p2 = dom.parent(p1)
     return F.struct(
         a["idx"].alias("anchor_idx"),
-        anchor_rank(a, profile).alias("selector_rank"),
+        anchor_rank(a, regions, profile).alias("selector_rank"),
         dom.attr(a, "href").alias("href"),
         dom.stripped_text_of(a).alias("c_text"),
         dom.attr(a, "title").alias("c_title"),
@@ -130,7 +136,8 @@ def with_card_array(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, c
     each card (see ``with_product_anchors``), not yet exploded."""
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
     pages = with_product_anchors(parsed, keys, profile, containers)
-    gathered = dom.let(node_prices(), lambda prices: F.transform(F.col("_anchors"), lambda a: card_raw(a, prices, profile)))
+    gathered = dom.let(node_prices(), lambda prices: dom.let(card_regions(profile), lambda regions: F.transform(
+        F.col("_anchors"), lambda a: card_raw(a, prices, regions, profile))))
     return pages.select(*keys, "nodes", "elements", gathered.alias("_cards"))
 
 
@@ -204,11 +211,8 @@ def next_link(with_pagination: bool = True) -> Column:
     classed = F.exists(dom.elements(), lambda e: dom.has_class(e, "next-page") | dom.class_contains(e, "next"))
     out = link_next | classed
     if with_pagination:
-        in_pagination = F.exists(
-            dom.elements(),
-            lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", "page=")
-            & dom.inside(e, lambda p: dom.has_class(p, "pagination")),
-        )
+        in_pagination = dom.let(dom.regions(lambda p: dom.has_class(p, "pagination")), lambda found: F.exists(
+            dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", "page=") & dom.inside(e, found)))
         out = out | in_pagination
     return out
 

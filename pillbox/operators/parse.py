@@ -17,8 +17,7 @@ Output per page, beside the page's own key columns:
 * ``elements``: ARRAY<STRUCT<idx, tag, attrs, classes, parent, first_node,
   end_node, end_elem>> in document order. ``idx`` is the element's own
   position (from 0), ``classes`` its class list (the class attribute split on
-  white space), ``ancestors`` the indexes of the elements containing it
-  (outermost first), ``parent`` its parent's index (-1 at the top),
+  white space), ``parent`` its parent's index (-1 at the top),
   ``[first_node, end_node)`` the text nodes inside it and ``(idx, end_elem)``
   its descendants.
 * ``parse_error``: NULL, or why the page could not be parsed (the row stays).
@@ -50,13 +49,13 @@ RAW_KINDS = {"script": "script", "style": "style"}
 NODE_TYPE = pa.struct([("kind", pa.string()), ("text", pa.string())])
 ELEMENT_TYPE = pa.struct([
     ("idx", pa.int32()), ("tag", pa.string()), ("attrs", pa.map_(pa.string(), pa.string())),
-    ("classes", pa.list_(pa.string())), ("ancestors", pa.list_(pa.int32())),
+    ("classes", pa.list_(pa.string())),
     ("parent", pa.int32()), ("first_node", pa.int32()), ("end_node", pa.int32()), ("end_elem", pa.int32()),
 ])
 
 PARSED_DDL = (
     "parse_error STRING, nodes ARRAY<STRUCT<kind: STRING, text: STRING>>, "
-    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, classes: ARRAY<STRING>, ancestors: ARRAY<INT>, parent: INT, "
+    "elements ARRAY<STRUCT<idx: INT, tag: STRING, attrs: MAP<STRING, STRING>, classes: ARRAY<STRING>, parent: INT, "
     "first_node: INT, end_node: INT, end_elem: INT>>"
 )
 
@@ -71,7 +70,6 @@ class _TreeRecorder(HTMLParser):
         self.tags: list[str] = []
         self.attrs: list[dict] = []
         self.parents: list[int] = []
-        self.ancestors: list[list[int]] = []
         self.first: list[int] = []
         self.end_node: list[int] = []
         self.end_elem: list[int] = []
@@ -86,7 +84,6 @@ class _TreeRecorder(HTMLParser):
             d[k] = "" if v is None else v
         self.attrs.append(d)
         self.parents.append(self.stack[-1] if self.stack else -1)
-        self.ancestors.append(list(self.stack))
         self.first.append(len(self.texts))
         self.end_node.append(len(self.texts))
         self.end_elem.append(i + 1)
@@ -213,7 +210,7 @@ def scan_document(raw: str):
     """Record the tree of an ordinary body in one pass; None when the body
     holds markup that only the standard tokenizer handles."""
     kinds, texts = [], []
-    tags, attrs, parents, ancestors = [], [], [], []
+    tags, attrs, parents = [], [], []
     first, end_node, end_elem = [], [], []
     stack: list[int] = []
     merge_ok = False
@@ -221,7 +218,7 @@ def scan_document(raw: str):
     find, match = raw.find, _TOKEN.match
     # Bound methods looked up once: the loop below runs per token.
     add_kind, add_text, add_tag, add_attrs = kinds.append, texts.append, tags.append, attrs.append
-    add_parent, add_ancestors, add_first = parents.append, ancestors.append, first.append
+    add_parent, add_first = parents.append, first.append
     add_end_node, add_end_elem, push, pop = end_node.append, end_elem.append, stack.append, stack.pop
 
     def close_to(tag):
@@ -273,12 +270,7 @@ def scan_document(raw: str):
             t = len(texts)
             add_tag(tag)
             add_attrs(_tag_attrs(raw, j, i) if i - j > len(tag) + 3 else {})
-            if stack:
-                add_parent(stack[-1])
-                add_ancestors(stack.copy())
-            else:
-                add_parent(-1)
-                add_ancestors([])
+            add_parent(stack[-1] if stack else -1)
             add_first(t)
             add_end_node(t)
             add_end_elem(e + 1)
@@ -315,7 +307,7 @@ def scan_document(raw: str):
         end_node[e] = len(texts)
         end_elem[e] = len(tags)
     return SimpleNamespace(kinds=kinds, texts=texts, tags=tags, attrs=attrs, parents=parents,
-                           ancestors=ancestors, first=first, end_node=end_node, end_elem=end_elem)
+                           first=first, end_node=end_node, end_elem=end_elem)
 
 
 def _ints(values: list[int]) -> pa.Array:
@@ -363,17 +355,13 @@ def _parse_batch_inner(batch: pa.RecordBatch, keep: list[str], html_col: str) ->
     class_lists = [d["class"].split() if "class" in d else [] for d in all_attrs]
     c_offsets = list(accumulate(map(len, class_lists), initial=0))
     c_vals = list(flat(class_lists))
-    chains = list(flat(r.ancestors for r in recs))
-    a_offsets = list(accumulate(map(len, chains), initial=0))
-    a_vals = list(flat(chains))
     nodes_struct = pa.StructArray.from_arrays(
         [pa.array(n_kind, pa.string()), pa.array(n_text, pa.string())], fields=list(NODE_TYPE))
     attrs = pa.MapArray.from_arrays(_ints(m_offsets), pa.array(m_keys, pa.string()),
                                     pa.array(m_vals, pa.string()))
     classes = pa.ListArray.from_arrays(_ints(c_offsets), pa.array(c_vals, pa.string()))
-    ancestors = pa.ListArray.from_arrays(_ints(a_offsets), _ints(a_vals))
     elems_struct = pa.StructArray.from_arrays(
-        [_ints(e_idx), pa.array(e_tag, pa.string()), attrs, classes, ancestors,
+        [_ints(e_idx), pa.array(e_tag, pa.string()), attrs, classes,
          _ints(e_parent), _ints(e_first),
          _ints(e_end_node), _ints(e_end_elem)],
         fields=list(ELEMENT_TYPE))

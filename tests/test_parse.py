@@ -7,9 +7,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from pillbox.operators.parse import body_slices, parse_document, parse_document_stdlib, scan_document
+from pillbox.operators.parse import _parse_batch, body_slices, parse_document, parse_document_stdlib, scan_document
 
-FIELDS = ("kinds", "texts", "tags", "attrs", "parents", "ancestors", "first", "end_node", "end_elem")
+FIELDS = ("kinds", "texts", "tags", "attrs", "parents", "first", "end_node", "end_elem")
 
 
 def snapshot(tree):
@@ -60,6 +60,14 @@ def test_every_test_page_agrees(sf):
     assert scanned > 0.9 * len(bodies)
 
 
+def test_unclosed_tags_cost_no_more_the_deeper_they_lie():
+    def size(depth: int) -> int:
+        # A made-up page of tags that are never closed.
+        return _parse_batch(pa.RecordBatch.from_arrays([pa.array(["<b>x" * depth])], names=["html"]), [], "html").nbytes
+
+    assert size(4000) < 2.1 * size(2000)
+
+
 @pytest.mark.parametrize("limit", [1, 5, 7, 100])
 def test_body_slices_keep_every_row_in_order_within_the_byte_limit(limit):
     bodies = ["a" * 4, None, "b" * 3, "c" * 10, "", "d" * 2, "e" * 5]
