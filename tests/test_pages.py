@@ -8,7 +8,7 @@ from pillbox.operators import details as D
 from pillbox.operators import dom
 from pillbox.operators import listings as L
 from pillbox.operators.categories import category_from_link, sitemap_categories
-from pillbox.operators.parse import parse_document, parse_pages
+from pillbox.operators.parse import parse_document, parse_pages, scan_document
 from pillbox.plans.page_jobs import parsed
 
 NBSP = "\u00a0"
@@ -204,3 +204,11 @@ def test_each_fetch_is_parsed_once_in_tasks_of_even_size(spark, tmp_path, monkey
     assert len(rows) == len({r["fetch_id"] for r in rows}) == 2000
     of_task = [sum(r["task"] == t for r in rows) for t in {r["task"] for r in rows}]
     assert len(of_task) > 2 * spark.sparkContext.defaultParallelism and max(of_task) < 2000 / 8
+
+
+def test_start_tags_seen_before_read_the_same():
+    html = "<DIV class='a &amp; b'><img src=x><br/><a href='/p/1'>one</a></DIV>"
+    seen = {}
+    first, again = scan_document(html, seen), scan_document(html + html, seen)
+    assert len(seen) == 4 and again.tags == first.tags * 2 and again.attrs == first.attrs * 2
+    assert first.attrs[0] == {"class": "a & b"} and first.end_elem == [4, 2, 3, 4]
