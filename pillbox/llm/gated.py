@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 
 HIDDEN = 32
@@ -10,7 +12,12 @@ RATE = 0.004
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
-    return 0.5 * (np.tanh(0.5 * x) + 1)
+    """In place."""
+    x *= 0.5
+    np.tanh(x, out=x)
+    x += 1
+    x *= 0.5
+    return x
 
 
 class GatedNetwork:
@@ -29,36 +36,50 @@ class GatedNetwork:
         """The state after ``token`` (classes) and the parts that its gradient needs."""
         w, n = self.weights, self.hidden
         x = w["input"][token] + w["bias"]
-        gates = sigmoid(x[:, : 2 * n] + h @ w["gates"])
+        gates = sigmoid(h @ w["gates"] + x[:, : 2 * n])
         update, reset = gates[:, :n], gates[:, n:]
         new = np.tanh(x[:, 2 * n :] + (reset * h) @ w["state"])
         return h + update * (new - h), update, reset, new
 
-    def log_chances(self, h: np.ndarray) -> np.ndarray:
-        logits = h @ self.weights["out"] + self.weights["prior"]
-        logits -= logits.max(-1, keepdims=True)
-        return logits - np.log(np.exp(logits).sum(-1, keepdims=True))
+    def logits(self, h: np.ndarray) -> np.ndarray:
+        """Log chance of each class, but for a constant per row."""
+        out = h @ self.weights["out"]
+        out += self.weights["prior"]
+        out -= out.max(-1, keepdims=True)
+        return out
+
+    def flat(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([w.ravel() for w in self.weights.values()])
+
+    def set_flat(self, row: np.ndarray) -> None:
+        ends = np.cumsum([w.size for w in self.weights.values()])
+        self.weights = {k: part.reshape(w.shape).astype(np.float32) for (k, w), part in zip(self.weights.items(), np.split(row, ends[:-1]))}
 
-    def fit(self, tokens: np.ndarray, epochs: int = 1) -> None:
-        """Truncated backpropagation through time over one row of ``tokens`` (texts, each ended by class 0),
-        read as parallel streams. States pass from window to window, gradients don't."""
-        frequency = np.bincount(tokens, minlength=len(self.weights["prior"])) + 1
-        self.weights["prior"] = np.log(frequency / frequency.sum()).astype(np.float32)
+    def fit(self, slices: Iterable[np.ndarray]) -> int:
+        """Truncated backpropagation through time, once over all ``slices`` (rows of texts, each ended by class 0),
+        each read as parallel streams. States pass from window to window, gradients don't. Returns the number of tokens."""
+        first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        n = read = 0
+        for tokens in slices:
+            n = self._fit(tokens, first, second, n)
+            read += len(tokens)
+        return read
+
+    def _fit(self, tokens: np.ndarray, first: dict, second: dict, n: int) -> int:
         streams = min(STREAMS, max(1, len(tokens) // (2 * WINDOW)))
         rows = tokens[: len(tokens) // streams * streams].reshape(streams, -1).T
-        first, second = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        n = 0
-        for _ in range(epochs):
-            h, last = np.zeros((streams, self.hidden), np.float32), np.zeros(streams, np.int64)
-            for at in range(0, len(rows), WINDOW):
-                gradient, h, last = self._window(rows[at : at + WINDOW], last, h)
-                n += 1
-                size = np.sqrt(sum((g * g).sum() for g in gradient.values()))
-                for k, g in gradient.items():
-                    g *= min(1.0, 1.0 / (size + 1e-9))
-                    first[k] += 0.1 * (g - first[k])
-                    second[k] += 0.01 * (g * g - second[k])
-                    self.weights[k] -= RATE * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-8)
+        h, last = np.zeros((streams, self.hidden), np.float32), np.zeros(streams, np.int64)
+        for at in range(0, len(rows), WINDOW):
+            gradient, h, last = self._window(rows[at : at + WINDOW], last, h)
+            n += 1
+            size = np.sqrt(sum((g * g).sum() for g in gradient.values()))
+            for k, g in gradient.items():
+                g *= min(1.0, 1.0 / (size + 1e-9))
+                first[k] += 0.1 * (g - first[k])
+                second[k] += 0.01 * (g * g - second[k])
+                self.weights[k] -= RATE * (first[k] / (1 - 0.9**n)) / (np.sqrt(second[k] / (1 - 0.99**n)) + 1e-8)
+        return n
 
     def _window(self, rows: np.ndarray, last: np.ndarray, h: np.ndarray) -> tuple[dict, np.ndarray, np.ndarray]:
         w, n = self.weights, self.hidden
@@ -71,7 +92,9 @@ class GatedNetwork:
         gradient = {k: np.zeros_like(v) for k, v in w.items()}
         back = np.zeros_like(h)
         for token, (given, before, after, update, reset, new) in zip(rows[::-1], seen[::-1]):
-            wrong = np.exp(self.log_chances(after))
+            wrong = self.logits(after)
+            np.exp(wrong, out=wrong)
+            wrong /= wrong.sum(1, keepdims=True)
             wrong[np.arange(len(token)), token] -= 1
             wrong /= rows.size
             gradient["out"] += after.T @ wrong
@@ -106,7 +129,9 @@ class GatedNetwork:
                 live -= 1
             h = self.step(last[:live], h[:live])[0]
             last = tokens[begins[:live] + t]
-            totals[:live] += self.log_chances(h)[np.arange(live), last]
+            logits = self.logits(h)
+            totals[:live] += logits[np.arange(live), last]
+            totals[:live] -= np.log(np.exp(logits, out=logits).sum(1))
         out = np.empty(len(order))
         out[order] = totals
         return out

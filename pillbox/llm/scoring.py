@@ -9,17 +9,22 @@ within a class come from counts over the whole training corpus; new words get
 the chance of their spelling, in the measure in which rare words are new. The
 model's size is bounded, and the counts of rare words are joined in.
 
+Everything is learned from all documents. The network is trained in rounds: in
+each, every task goes on from the shared weights with texts of its own, and the
+results are averaged. Rounds grow, so the copies are alike before they part for long.
+
 A unigram score serves for comparison.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +34,12 @@ from pillbox.llm.language import held_out
 
 # Words that the model holds itself, at most, and the count each has at least.
 FREQUENT, COUNTED = 1 << 17, 3
-# Documents the network is trained on, about.
-SAMPLE = 3_000
+# The most frequent words, by which texts are told apart.
+COMMON = 256
+# Texts that are compared with the common words at once.
+ROWS = 4096
+# A text's number in its task, modulo 64, decides its round: 1, 1, 2, 4, 8, 16 and 32 of 64 texts.
+ROUNDS = 7
 GROUPS, BINS = 8, 6
 SYMBOLS = 64
 
@@ -70,7 +79,7 @@ def count_words(documents: DataFrame) -> DataFrame:
 @dataclass
 class LanguageModel:
     """``frequent``: words in order; ``counts``, ``classes``, ``shares``: their corpus count, class and log
-    share within it; ``spelling``: log chances of byte triples by group."""
+    share within it; ``spelling``: log chances of byte triples, a row of groups each."""
 
     frequent: pa.Array
     counts: np.ndarray
@@ -93,7 +102,8 @@ class LanguageModel:
 
     def spell(self, words: pa.Array) -> np.ndarray:
         """Log chance of the spelling of each word under each group."""
-        return np.add.reduceat(self.spelling[:, triples(words, self.symbols)[0]], triples(words, self.symbols)[1][:-1], axis=1).T
+        found, starts = triples(words, self.symbols)
+        return np.add.reduceat(self.spelling[found], starts[:-1], axis=0)
 
 
 def triples(words: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,45 +118,108 @@ def triples(words: pa.Array, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return (x[at - 2] * SYMBOLS + x[at - 1]) * SYMBOLS + x[at], starts - 2 * np.arange(len(starts))
 
 
-def groups_of(codes: np.ndarray, starts: np.ndarray, words: int) -> np.ndarray:
-    """A group for each of ``words`` words by the texts they occur in (``codes``: words of the texts in a row,
-    -1 for others): leading directions of the word-by-text table by power iteration, then k-means."""
-    text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
-    pairs = np.unique(text[codes >= 0] * words + codes[codes >= 0])
-    text, word = pairs // words, pairs % words
-    in_texts = np.maximum(np.bincount(word, minlength=words), 1)
-    weight = np.log1p((len(starts) - 1) / in_texts[word])
-    rng = np.random.default_rng(3)
-    of_text = rng.standard_normal((len(starts) - 1, GROUPS))
-    summed = lambda at, values, n: np.stack([np.bincount(at, v, minlength=n) for v in values.T], axis=1)
-    for _ in range(12):
-        of_word = summed(word, of_text[text], words) / np.sqrt(in_texts)[:, None]
-        of_text = np.linalg.qr(summed(text, of_word[word] * (weight / np.sqrt(in_texts[word]))[:, None], len(starts) - 1))[0]
-    of_text /= np.linalg.norm(of_text, axis=1, keepdims=True) + 1e-12
-    centres = of_text[:1]
-    for _ in range(min(GROUPS, len(of_text)) - 1):  # each next centre lies farthest from those before
-        centres = np.vstack([centres, of_text[(of_text @ centres.T).max(1).argmin()]])
+def total(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum over all tasks of the arrays (of ``size`` numbers) that ``work`` makes of each task's rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        values = work(batches)
+        at = np.flatnonzero(values)
+        yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(values[at], pa.float64())], ["at", "value"])
+
+    found = rows.mapInArrow(run, "at int, value double").groupBy("at").agg(F.sum("value").alias("value")).toArrow()
+    out = np.zeros(size)
+    out[found["at"].to_numpy()] = found["value"].to_numpy()
+    return out
+
+
+def groups_of(documents: DataFrame, words: pa.Array, c: np.ndarray) -> np.ndarray:
+    """A group for each of ``words`` (counted ``c`` times, the empty word first) by the texts they occur in: the
+    leading directions in which texts differ in their common words, k-means of those words along them, and for
+    every word the group whose texts hold it most often for their size."""
+    common = min(COMMON, len(words) - 1)
+    weight = np.log1p(c[0] / c[1 : common + 1]).astype(np.float32)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Word and text number of each token, and the common words of each text, scaled to length one."""
+        for rows, _ in sliced(batches):
+            for part in (rows.slice(i, ROWS) for i in range(0, len(rows), ROWS)):
+                codes, seen, starts = tokens(part.column("text"))
+                at = pc.index_in(seen, value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)[codes]
+                text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
+                held = np.zeros((len(starts) - 1, common), np.float32)
+                some = (at > 0) & (at <= common)
+                held[text[some], at[some] - 1] = 1
+                held *= weight
+                yield at, text, held / (np.linalg.norm(held, axis=1, keepdims=True) + 1e-6)
+
+    def together(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        return sum((held.T @ held for _, _, held in read(batches)), np.zeros((common, common))).ravel()
+
+    texts = documents.select("text")
+    shared = total(texts, together, common * common).reshape(common, common)
+    directions = np.linalg.eigh(shared)[1][:, -GROUPS:]
+    points = shared @ directions
+    points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-12
+    centres = points[:1]
+    for _ in range(min(GROUPS, common) - 1):  # each next centre lies farthest from those before
+        centres = np.vstack([centres, points[(points @ centres.T).max(1).argmin()]])
     for _ in range(20):
-        nearest = (of_text @ centres.T).argmax(1)
-        centres = summed(nearest, of_text, len(centres))
+        nearest = (points @ centres.T).argmax(1)
+        centres = np.stack([points[nearest == g].sum(0) for g in range(len(centres))])
         centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-12
-    share = np.bincount(nearest, minlength=GROUPS) + 1.0
-    table = np.bincount(word * GROUPS + nearest[text], minlength=words * GROUPS).reshape(words, GROUPS)
-    return (table / share).argmax(1)
+    to_centres = directions @ centres.T
+
+    def table(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        n = np.zeros(len(words) * GROUPS)
+        for at, text, held in read(batches):
+            place, times = np.unique((at * GROUPS + (held @ to_centres).argmax(1)[text])[at >= 0], return_counts=True)
+            n[place] += times
+        return n
+
+    n = total(texts, table, len(words) * GROUPS).reshape(-1, GROUPS)
+    return (n / (n.sum(0) + 1)).argmax(1)
 
 
-def fit(documents: DataFrame, counts: DataFrame, sample: int = SAMPLE, frequent: int = FREQUENT) -> LanguageModel:
-    """``counts`` (from ``count_words``) cover all of ``documents``; the network is trained on whole texts,
-    about ``sample`` of them, chosen evenly by their hash."""
+def train(documents: DataFrame, model: LanguageModel) -> None:
+    """Trains the model's network on all texts, in rounds."""
+    network = model.network
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = 0
+        for rows, _ in sliced(batches):
+            codes, words, starts = tokens(rows.column("text"))
+            classes = shared.value.look_up(words)[1].astype(np.uint8)[codes].tobytes()
+            texts = [classes[a:b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
+            rounds = [(i % 64).bit_length() for i in range(row, row + len(texts))]
+            row += len(texts)
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.binary()), pa.array(rounds, pa.int32())], ["classes", "round"])
+
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        return (np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) for b in batches for _, texts in text_slices(b, "classes"))
+
+    texts = documents.select("text").mapInArrow(classed, "classes binary, round int").persist(StorageLevel.DISK_ONLY)
+    n = len(network.weights["prior"])
+    frequency = 1 + total(texts, lambda batches: sum((np.bincount(x, minlength=n) for x in slices(batches)), np.zeros(n)), n)
+    network.weights["prior"] = np.log(frequency / frequency.sum()).astype(np.float32)
+    for number in range(ROUNDS):
+        def part(batches: Iterator[pa.RecordBatch], network: GatedNetwork = network) -> np.ndarray:
+            read = network.fit(slices(batches))
+            return np.append(network.flat().astype(float), 1) * read
+
+        summed = total(texts.where(F.col("round") == number), part, len(network.flat()) + 1)
+        if summed[-1]:
+            network.set_flat(summed[:-1] / summed[-1])
+    texts.unpersist()
+
+
+def fit(documents: DataFrame, counts: DataFrame, frequent: int = FREQUENT) -> LanguageModel:
+    """A model of all of ``documents``, whose words ``counts`` (from ``count_words``) hold."""
     top = counts.where((F.col("word") != "") & (F.col("c") >= COUNTED)).orderBy(F.desc("c"), "word").limit(frequent).toArrow()
     words, c = pa.concat_arrays([pa.array([""], pa.string()), *top["word"].chunks]), top["c"].to_numpy()
     texts = counts.where("word = ''").agg(F.sum("c")).first()[0] or 0
     c = np.concatenate([[texts], c]).astype(np.int64)
-    part = min(1.0, sample / max(texts, 1))
-    chosen = documents.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(part * 1_000_000)).limit(2 * sample).select("text").toArrow()["text"].combine_chunks()
-    codes, seen, starts = tokens(chosen)
-    at = pc.index_in(seen, value_set=words).fill_null(-1).to_numpy(zero_copy_only=False)
-    group = groups_of(np.where(at > 0, at, -1)[codes], starts, len(words)) if len(chosen) else np.zeros(len(words), np.int64)
+    group = groups_of(documents, words, c) if len(words) > 1 else np.zeros(len(words), np.int64)
     letters = np.bincount(np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8), minlength=256)
     symbols = np.full(256, SYMBOLS - 1)
     symbols[0] = 0
@@ -170,9 +243,8 @@ def fit(documents: DataFrame, counts: DataFrame, sample: int = SAMPLE, frequent:
         classes[own] = 1 + g * (BINS + 1) + np.minimum(part * BINS // max(c[own].sum(), 1), BINS - 1)
     totals = np.bincount(classes, c, minlength=1 + GROUPS * (BINS + 1))
     shares = np.log(np.maximum(c, 1) / np.maximum(totals, 1)[classes])
-    model = LanguageModel(words, c, classes, shares, symbols, spelling.reshape(GROUPS, -1), GatedNetwork(len(totals)))
-    if len(chosen):
-        model.network.fit(model.look_up(seen)[1][codes])
+    model = LanguageModel(words, c, classes, shares, symbols, spelling.reshape(GROUPS, -1).T.copy(), GatedNetwork(len(totals)))
+    train(documents, model)
     return model
 
 
@@ -202,7 +274,7 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, key: st
     tokens_of, new_of = np.ones(len(model.network.weights["prior"])), np.ones(len(model.network.weights["prior"]))
     for number, n, single in grouped:
         tokens_of[number], new_of[number] = max(n, 1), (single + 1) / (n + 2)
-    total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
+    all_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
     def network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, _ in sliced(batches):
@@ -239,8 +311,8 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, key: st
     parts = parts.union(kept.select(key, "_text", F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(1)))
     sums = parts.groupBy(key, "_text").agg(*(F.sum(x).alias(x) for x in ("base", "known", "rare", "rows"))).withColumnRenamed(key, "_key").withColumnRenamed("_text", "_same")
     return own.join(sums, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_same"))).select(
-        key, "n_tokens", (F.col("_known") + F.expr("known div rows")).cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("_base") + F.col("base") / F.col("rows") - F.col("n_tokens") * F.log10(F.lit(total + 0.5 * (distinct + 1)))).alias("base_score"),
+        key, "n_tokens", (F.col("_known") + F.expr("known div rows")).cast("long").alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
+        (F.col("_base") + F.col("base") / F.col("rows") - F.col("n_tokens") * F.log10(F.lit(all_tokens + 0.5 * (distinct + 1)))).alias("base_score"),
         (F.col("score") + F.col("rare") / F.col("rows")).alias("score"))
 
 

@@ -153,6 +153,16 @@ def test_likelihoods_count_and_sum(documents):
         assert got[key].score < 0
 
 
+def test_words_are_grouped_by_all_documents(documents):
+    # Made-up texts on two subjects; each of their many rare words stands in three texts.
+    rows = [(i, f"{'the cat sat here' if i % 2 else 'der hund lag dort'} {'ab'[i % 2]}{i // 6}") for i in range(12_000)]
+    counts = scoring.count_words(documents(rows)).persist()
+    model = scoring.fit(documents(rows), counts)
+    group = dict(zip(model.frequent.to_pylist(), (model.classes - 1) // (scoring.BINS + 1)))
+    of_a, of_b = ({g for w, g in group.items() if w[:1] == x and w[1:].isdigit()} for x in "ab")
+    assert len(group) > 4_000 and of_a and of_b and not of_a & of_b
+
+
 def test_held_out_rule(documents):
     got = documents([(i, "") for i in range(50)]).withColumn("h", language.held_out("doc_id", 3, 1)).collect()
     assert all(r.h == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) for r in got)
