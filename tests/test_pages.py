@@ -212,3 +212,12 @@ def test_start_tags_seen_before_read_the_same():
     first, again = scan_document(html, seen), scan_document(html + html, seen)
     assert len(seen) == 4 and again.tags == first.tags * 2 and again.attrs == first.attrs * 2
     assert first.attrs[0] == {"class": "a & b"} and first.end_elem == [4, 2, 3, 4]
+
+
+def test_chosen_tags_keep_their_places(spark):
+    html = "<nav><p><a href='/x'>one</a></p></nav><div><a href='/p/1'>t<b>wo</b></a></div><title>T</title>"
+    df = pages_df(spark, [html, None]).select("fetch_id", "html")
+    every = sorted(D.page_links(parse_pages(df)).collect())
+    few = parse_pages(df, tags=("a", *D.LAYOUT_TAGS))
+    assert sorted(D.page_links(few).collect()) == every and len(every) == 2
+    assert [[e["idx"] for e in r["elements"]] for r in few.orderBy("fetch_id").collect()] == [[0, 2, 4], []]
