@@ -38,6 +38,8 @@ FREQUENT, COUNTED = 1 << 17, 3
 COMMON = 256
 # Texts that are compared with the common words at once.
 ROWS = 4096
+# Bytes of texts that the network scores at once: enough that a long one seldom runs on alone.
+TOGETHER = 16 << 20
 # A text's number in its task, modulo 64, decides its round: 1, 1, 2, 4, 8, 16 and 32 of 64 texts.
 ROUNDS = 7
 GROUPS, BINS = 8, 6
@@ -243,7 +245,7 @@ def fit(documents: DataFrame, counts: DataFrame, frequent: int = FREQUENT) -> La
         classes[own] = 1 + g * (BINS + 1) + np.minimum(part * BINS // max(c[own].sum(), 1), BINS - 1)
     totals = np.bincount(classes, c, minlength=1 + GROUPS * (BINS + 1))
     shares = np.log(np.maximum(c, 1) / np.maximum(totals, 1)[classes])
-    model = LanguageModel(words, c, classes, shares, symbols, spelling.reshape(GROUPS, -1).T.copy(), GatedNetwork(len(totals)))
+    model = LanguageModel(words, c, classes, shares, symbols, spelling.reshape(GROUPS, -1).T.astype(np.float32, order="C"), GatedNetwork(len(totals)))
     train(documents, model)
     return model
 
@@ -276,41 +278,49 @@ def score(documents: DataFrame, model: LanguageModel, counts: DataFrame, key: st
         tokens_of[number], new_of[number] = max(n, 1), (single + 1) / (n + 2)
     all_tokens, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
 
-    def network(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, _ in sliced(batches):
-            codes, words, starts = tokens(batch.column("text"))
-            at, classes, chances = shared.value.look_up(words)
-            c = np.where(at >= 0, shared.value.counts[at], 0)
-            chances = np.where(at >= 0, chances, 0.0)
-            summed = lambda values: np.add.reduceat(values[codes], starts[:-1]) if len(starts) > 1 else np.zeros(0)
-            found = (shared.value.network.score(classes[codes], starts) + summed(chances)) / np.log(10)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column("_text"), pa.array(np.diff(starts), pa.int64()), pa.array(found, pa.float64()),
-                 pa.array(summed((c > 0).astype(np.int64)), pa.int64()), pa.array(summed(np.where(at >= 0, np.log10(c + 0.5), 0.0)), pa.float64())],
-                [key, "_text", "n_tokens", "score", "_known", "_base"])
-
-    def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Words outside the table, once per text."""
-        for batch, _ in sliced(batches):
-            codes, words, starts = tokens(batch.column("text"))
-            rare = pc.is_null(pc.index_in(words, value_set=shared.value.frequent)).to_numpy(zero_copy_only=False)
-            text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[rare[codes]]
-            pairs, n = np.unique(text * len(words) + codes[rare[codes]], return_counts=True)
-            text, word = pairs // len(words), pairs % len(words)
-            _, classes, chances = shared.value.look_up(words)
-            share, spelled = (1 - new_of[classes]) / tokens_of[classes], new_of[classes] * np.exp(chances)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(text)), batch.column("_text").take(pa.array(text)), words.take(pa.array(word)), pa.array(n, pa.int32()),
-                 pa.array(share[word], pa.float32()), pa.array(np.maximum(spelled[word], 1e-300), pa.float64())],
-                [key, "_text", "word", "n", "share", "spelled"])
-
-    own = kept.mapInArrow(network, f"`{key}` {kind}, _text long, n_tokens long, score double, _known long, _base double")
-    rare = kept.mapInArrow(others, f"`{key}` {kind}, _text long, word string, n int, share float, spelled double").join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
-    # One row more per text counts equal rows, whose rare words have been added up.
-    parts = rare.select(key, "_text", (F.col("n") * F.log10(F.col("c") + 0.5)).alias("base"), F.when(F.col("c") > 0, F.col("n")).otherwise(0).alias("known"), (F.col("n") * F.log10(F.col("c") * F.col("share") + F.col("spelled"))).alias("rare"), F.lit(0).alias("rows"))
-    parts = parts.union(kept.select(key, "_text", F.lit(0.0), F.lit(0), F.lit(0.0), F.lit(1)))
-    sums = parts.groupBy(key, "_text").agg(*(F.sum(x).alias(x) for x in ("base", "known", "rare", "rows"))).withColumnRenamed(key, "_key").withColumnRenamed("_text", "_same")
-    return own.join(sums, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_text") == F.col("_same"))).select(
+    schema = f"`{key}` {kind}, _text long, word string, n int, share float, spelled double, n_tokens long, score double, _known long, _base double"
+    columns = [part.split()[0].strip("`") for part in schema.split(", ")]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Words outside the table, once per text, and a row for each text as a whole. The ``word`` of that is white
+        space and a number, which no text holds: it finds no count, and such rows are dealt evenly."""
+        number = 0
+        for batch in batches:
+            for together, _ in text_slices(batch, size=TOGETHER):
+                every, lengths, sums = [], [], []
+                for rows, _ in text_slices(together):
+                    codes, words, starts = tokens(rows.column("text"))
+                    at, classes, chances = shared.value.look_up(words)
+                    c = np.where(at >= 0, shared.value.counts[at], 0)
+                    values = np.where(at >= 0, chances, 0.0), c > 0, np.where(at >= 0, np.log10(c + 0.5), 0.0)
+                    sums.append([np.add.reduceat(v[codes], starts[:-1], dtype=float) for v in values])
+                    every.append(classes.astype(np.uint8)[codes])
+                    lengths.append(np.diff(starts))
+                    rare = (at < 0)[codes]
+                    text = np.repeat(np.arange(len(rows)), lengths[-1])[rare]
+                    pairs, n = np.unique(text * len(words) + codes[rare], return_counts=True)
+                    text, word = pairs // len(words), pairs % len(words)
+                    share, spelled = (1 - new_of[classes]) / tokens_of[classes], new_of[classes] * np.exp(np.where(at < 0, chances, 0.0))
+                    found = [rows.column(0).take(pa.array(text)), rows.column("_text").take(pa.array(text)), words.take(pa.array(word)), pa.array(n, pa.int32()),
+                             pa.array(share[word], pa.float32()), pa.array(np.maximum(spelled[word], 1e-300), pa.float64())]
+                    yield pa.RecordBatch.from_arrays([*found, *(pa.nulls(len(n), t) for t in (pa.int64(), pa.float64(), pa.int64(), pa.float64()))], columns)
+                own, known, base = np.concatenate(sums, 1)
+                lengths = np.concatenate(lengths)
+                found = (shared.value.network.score(np.concatenate(every), ends_of(lengths)) + own) / np.log(10)
+                names = pa.array([f" {i}" for i in range(number, number + len(lengths))], pa.string())
+                number += len(lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [together.column(0), together.column("_text"), names, *(pa.nulls(len(lengths), t) for t in (pa.int32(), pa.float32(), pa.float64())),
+                     pa.array(lengths, pa.int64()), pa.array(found), pa.array(known.astype(np.int64)), pa.array(base)], columns)
+
+    parts = kept.mapInArrow(read, schema).join(counts, "word", "left").withColumn("c", F.coalesce("c", F.lit(0)))
+    # Rows with equal keys and texts come together here: their rare words have been added up, and each gets its row back.
+    summed = parts.groupBy(key, "_text").agg(
+        F.count("n_tokens").alias("rows"), *(F.max(x).alias(x) for x in ("n_tokens", "score", "_known", "_base")),
+        *(F.coalesce(F.sum(x), F.lit(0)).alias(name) for name, x in (
+            ("known", F.when(F.col("c") > 0, F.col("n"))), ("base", F.col("n") * F.log10(F.col("c") + 0.5)),
+            ("rare", F.col("n") * F.log10(F.col("c") * F.col("share") + F.col("spelled"))))))
+    return summed.withColumn("_row", F.explode(F.array_repeat(F.lit(0), F.col("rows").cast("int")))).select(
         key, "n_tokens", (F.col("_known") + F.expr("known div rows")).cast("long").alias("n_known"), F.lit(all_tokens).cast("long").alias("train_tokens"),
         (F.col("_base") + F.col("base") / F.col("rows") - F.col("n_tokens") * F.log10(F.lit(all_tokens + 0.5 * (distinct + 1)))).alias("base_score"),
         (F.col("score") + F.col("rare") / F.col("rows")).alias("score"))
