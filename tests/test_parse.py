@@ -79,3 +79,14 @@ def test_body_slices_keep_every_row_in_order_within_the_byte_limit(limit):
         sizes = [len(b or "") for b in part.column("html").to_pylist()]
         assert sum(sizes) <= limit or sum(1 for n in sizes if n) == 1
     assert list(body_slices(batch.slice(0, 0), "html", limit)) == []
+
+
+def test_repeated_tags_are_known_by_their_text_and_long_ones_are_not_kept():
+    # Markup made up for the test: a '>' inside quotes, tags that repeat, and an image whose data stand in its tag.
+    long_tag = '<img src="data:' + "x" * 2000 + '">'
+    body = ("<p title='a>b' class=\"c d\">1 &lt; 2</p><p title='a' class=\"c d\">3 < 4</P><br><!-- a > b -->" + long_tag) * 3
+    seen = {}
+    for _ in range(2):
+        assert snapshot(scan_document(body, seen)) == snapshot(parse_document_stdlib(body)[0])
+    assert {"</p>", "</P>", "<br>"} <= seen.keys()
+    assert long_tag not in seen
