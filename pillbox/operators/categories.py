@@ -44,54 +44,53 @@ def selected(selector: str) -> Column:
     return dom.let(around, lambda found: F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.inside(e, found)))
 
 
-def category_record(href: Column, text: Column, title: Column, alt: Column, img_src: Column,
-                    profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """A category record from an anchor's href, trimmed-node text, title and
-    alt attributes and first image source, or NULL when it yields no name.
-
-    Name: the text; if shorter than 2, the title, else alt, else a name made
-    from the URL ('/cat/' slug in title case, or 'Medicines - X'); dropped if
-    still shorter than 2. Only hrefs starting with '/' are resolved; others
-    are kept as written.
-    """
+def category_name(href: Column, text: Column, title: Column, alt: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """The text; if shorter than 2, the title, else alt, else a name made from the URL ('/cat/' slug in title case,
+    or 'Medicines - X')."""
     from_attrs = F.coalesce(F.nullif(title, F.lit("")), F.nullif(alt, F.lit("")))
     from_url = (F.when(F.contains(href, F.lit(profile.category_marker)),
                        slug_to_title(F.substring_index(href, profile.category_marker, -1)))
                 .when(F.contains(href, F.lit(profile.az_marker)),
                       F.concat(F.lit("Medicines - "), F.substring_index(href, profile.az_marker, -1))))
-    name = F.when(F.length(text) >= 2, text).otherwise(F.coalesce(from_attrs, from_url))
+    return F.when(F.length(text) >= 2, text).otherwise(F.coalesce(from_attrs, from_url))
+
+
+def category_records(links: DataFrame, keys, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """``keys`` and a category record of each row of ``link_raw`` columns whose name has two characters or more.
+    Only hrefs starting with '/' are resolved; others are kept as written."""
+    href = F.col("href")
+    name = category_name(href, F.col("text"), F.col("title"), F.col("alt"), profile)
     slug = (F.when(F.contains(href, F.lit(profile.category_marker)), F.substring_index(href, profile.category_marker, -1))
             .when(F.contains(href, F.lit(profile.az_marker)),
                   F.concat(F.lit("atozmedicine-"), F.substring_index(href, profile.az_marker, -1)))
             .otherwise(F.lit("")))
-    rec = F.struct(
-        name.alias("name"),
+    return links.where(href.isNotNull() & (F.length(name) >= 2)).select(
+        *keys, name.alias("name"),
         F.when(href.startswith("/"), resolve_url(href, profile.base_url)).otherwise(href).alias("url"),
-        slug.alias("slug"),
-        resolve_url(img_src, profile.base_url).alias("image_url"),
-        F.lit("navigation").alias("source"),
-    )
-    return F.when(href.isNotNull() & (F.length(name) >= 2), rec)
+        slug.alias("slug"), resolve_url(F.col("img_src"), profile.base_url).alias("image_url"), F.lit("navigation").alias("source"),
+        *[c for c in ("selector_rank", "pos", "source_rank") if c in links.columns and c not in keys])
 
 
 def link_raw(a: Column) -> Column:
     """What a category record reads from its anchor and the page, gathered
     in one pass: href, trimmed-node text, title, alt, first image source."""
-    img = dom.first_match(dom.descendants(a), lambda d: d["tag"] == "img")
-    img_src = F.coalesce(F.nullif(dom.attr(img, "src"), F.lit("")), F.nullif(dom.attr(img, "data-src"), F.lit("")))
+    img_src = dom.let(dom.first_match(dom.descendants(a), lambda d: d["tag"] == "img"), lambda img: F.coalesce(
+        F.nullif(dom.attr(img, "src"), F.lit("")), F.nullif(dom.attr(img, "data-src"), F.lit(""))))
     return F.struct(a["idx"].alias("anchor_idx"), dom.attr(a, "href").alias("href"),
                     dom.stripped_text_of(a).alias("text"), dom.attr(a, "title").alias("title"),
                     dom.attr(a, "alt").alias("alt"), img_src.alias("img_src"))
 
 
-def category_from_link(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
-    """The category record of one anchor element (see ``category_record``)."""
-    return dom.let(link_raw(a), lambda r: category_record(r["href"], r["text"], r["title"], r["alt"],
-                                                          r["img_src"], profile))
+def is_category_link(a: Column, profile: SiteProfile = DEFAULT_PROFILE) -> Column:
+    """An anchor that leads to a category or to a letter of the A-Z list."""
+    return (a["tag"] == "a") & (dom.attr_contains(a, "href", profile.category_marker) | dom.attr_contains(a, "href", profile.az_marker))
 
 
-def _record_from_raw(profile: SiteProfile) -> Column:
-    return category_record(F.col("href"), F.col("text"), F.col("title"), F.col("alt"), F.col("img_src"), profile)
+def category_from_link(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
+    """Category records of every category or A-Z anchor of the pages, with the anchor's index."""
+    keys = _page_keys(parsed)
+    links = F.transform(F.filter(dom.elements(), lambda a: is_category_link(a, profile)), link_raw)
+    return category_records(parsed.select(*keys, F.explode(links).alias("x")).select(*keys, "x.*"), [*keys, "anchor_idx"], profile)
 
 
 def _page_keys(parsed: DataFrame) -> list[str]:
@@ -115,9 +114,7 @@ def _records(rows: DataFrame, keys, profile: SiteProfile, extra=()) -> DataFrame
     in generated code), keeping those that yield a name."""
     flat = rows.select(*keys, "x.raw.*", F.col("x.selector_rank").cast("int").alias("selector_rank"),
                        F.col("x.pos").cast("int").alias("pos"), *extra)
-    recs = flat.select(*keys, _record_from_raw(profile).alias("r"), "selector_rank", "pos", *[e for e in
-                                                                                            ("source_rank",) if e in flat.columns])
-    return recs.where(F.col("r").isNotNull()).select(*keys, "r.*", *[c for c in recs.columns if c not in keys and c != "r"])
+    return category_records(flat, keys, profile)
 
 
 def _explode_links(parsed: DataFrame, per_selector: list[Column], profile: SiteProfile = DEFAULT_PROFILE
@@ -153,8 +150,7 @@ def _navigation_array(profile: SiteProfile) -> Column:
     regions = F.filter(dom.elements(), lambda e: e["tag"].isin(*LAYOUT_TAGS))
 
     def links_of(r):
-        inside = F.filter(dom.descendants(r), lambda a: (a["tag"] == "a") & F.coalesce(
-            dom.attr(a, "href").rlike(f"{profile.category_marker}|{profile.az_marker}"), F.lit(False)))
+        inside = F.filter(dom.descendants(r), lambda a: is_category_link(a, profile))
         return F.transform(inside, link_raw)
 
     return F.flatten(F.transform(regions, links_of))
