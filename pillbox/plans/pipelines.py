@@ -35,19 +35,21 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def product_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> DataFrame:
-    """Latest successful fetch of each wanted product URL, parsed (a URL with no page yields nothing)."""
+def product_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame, tags=None, classed: bool = False) -> DataFrame:
+    """Latest successful fetch of each wanted product URL, parsed (a URL with no page yields nothing). ``tags`` and
+    ``classed`` are as in ``page_jobs.parsed``."""
     wanted = urls.select("url").distinct()
     fetches = PG.product_fetches(spark, data_dir)
     # The wanted URLs meet the small key columns only; bodies are then kept
     # by the winning fetch ids (see ``page_jobs.latest_per_url``).
     winners = PG.latest_fetch_ids(fetches.select("fetch_id", "url", "fetched_at").join(wanted, "url", "left_semi"))
-    return PG.parsed(fetches.select("fetch_id", "url", "fetched_at", "html").join(winners, "fetch_id", "left_semi"))
+    return PG.parsed(fetches.select("fetch_id", "url", "fetched_at", "html").join(winners, "fetch_id", "left_semi"),
+                     tags=tags, classed=classed)
 
 
 def detail_pages_for(spark: SparkSession, data_dir: str, urls: DataFrame) -> DataFrame:
     """Nested detail records of the latest pages of the wanted product URLs."""
-    return D.detail_records(product_pages_for(spark, data_dir, urls)).withColumnRenamed("fetched_at", "scraped_at")
+    return D.detail_records(product_pages_for(spark, data_dir, urls, D.DETAIL_TAGS, classed=True)).withColumnRenamed("fetched_at", "scraped_at")
 
 
 def _listing_cards(listings: DataFrame) -> DataFrame:

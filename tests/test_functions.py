@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pillbox.functions import numbers as N
 from pillbox.functions import text as T
+from pillbox.functions.text import leading_word
 from pillbox.operators.analytics import price_bands
 from pillbox.operators.clean import clean_prices, repair_discount
 
@@ -94,3 +95,11 @@ def test_band_edges(spark):
     got = {r["band"]: (r["product_count"], r["band_min"]) for r in price_bands(df).collect()}
     assert got == {"Under Rs. 100": (1, 99.0), "Rs. 100-500": (1, 100.0), "Rs. 500-1000": (1, 500.0),
                    "Rs. 1000-5000": (1, 1000.0), "Over Rs. 5000": (1, 5000.0)}
+
+
+def test_label_searches_in_lowered_text_find_the_same(spark):
+    assert [leading_word(p) for p in (r"Made by[:\s]*", r"Brand:\s*", "reviews?", "a|b", r"(\d+)")] == ["Made by", "Brand:", "review", "", ""]
+    df = spark.createDataFrame([("x\nBRAND: Acme \nMaker: B",), ("maker:  C\nbrand",), ("none",), (None,)], "t STRING")
+    labels = (r"Brand[:\s]*", r"Makers?[:\s]*")
+    plain, lowered = T.labelled_value(F.col("t"), labels), T.labelled_value(F.col("t"), labels, lowered=F.lower("t"))
+    assert [tuple(r) for r in df.select(plain, lowered).collect()] == [("Acme", "Acme"), ("C", "C"), (None, None), (None, None)]

@@ -221,3 +221,15 @@ def test_chosen_tags_keep_their_places(spark):
     few = parse_pages(df, tags=("a", *D.LAYOUT_TAGS))
     assert sorted(D.page_links(few).collect()) == every and len(every) == 2
     assert [[e["idx"] for e in r["elements"]] for r in few.orderBy("fetch_id").collect()] == [[0, 2, 4], []]
+
+
+def test_detail_records_need_chosen_elements_only(spark):
+    html = ("<title>T</title><meta name=keywords content=k><div><p><h1>Pain Away</h1></p><ul><li class=sku>SKU: A-1</li></ul></div>"
+            "<p><img src='/product/1.jpg'></p><div class=similar><ul><li><a href='/p/x'>Xyz Tabs</a></li></ul></div>"
+            "<ul><li><a href='/p/y'>Yyy Tabs</a></li></ul><p>12 in stock, 7 ratings</p>")
+    df = pages_df(spark, [html, None], "https://shop.example/p/pain")
+    few = parse_pages(df, tags=D.DETAIL_TAGS, classed=True)
+    assert sorted(map(str, D.detail_records(few).collect())) == sorted(map(str, D.detail_records(parse_pages(df)).collect()))
+    r = D.detail_records(few).where("parse_error IS NULL").collect()[0]
+    assert [x["name"] for x in r["related_products"]] == ["Xyz Tabs"] and (r["stock_quantity"], r["review_count"]) == (12, 7)
+    assert max(len(x["elements"]) for x in few.collect()) == 8
