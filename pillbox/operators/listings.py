@@ -45,16 +45,18 @@ def anchor_rank(a: Column, regions: Column, profile: SiteProfile = DEFAULT_PROFI
 
 def with_product_anchors(parsed: DataFrame, keys, profile: SiteProfile = DEFAULT_PROFILE, containers: bool = False) -> DataFrame:
     """Adds ``_anchors``: the first anchor per raw href, in document order, of those whose href contains the product
-    marker. With ``containers`` all links inside card elements follow, selector by selector."""
-    anchors = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr_contains(e, "href", profile.product_marker))
+    marker. With ``containers`` all links inside card elements follow, selector by selector. ``_regions`` are the
+    page's ``card_regions``."""
+    links = F.filter(dom.elements(), lambda e: (e["tag"] == "a") & (dom.attr(e, "href") != ""))
+    parsed = parsed.select(*keys, "nodes", "elements", links.alias("_links"), card_regions(profile).alias("_regions"))
+    anchors = F.filter("_links", lambda e: dom.attr_contains(e, "href", profile.product_marker))
     if containers:
         def of_rank(rank: int) -> Column:
-            return dom.let(card_regions(profile), lambda regions: F.filter(
-                dom.elements(), lambda e: (e["tag"] == "a") & (anchor_rank(e, regions, profile) == rank)))
+            return F.filter("_links", lambda e: anchor_rank(e, F.col("_regions"), profile) == rank)
 
         anchors = F.concat(anchors, *(of_rank(i + 1) for i in range(len(profile.card_classes))))
-    step = parsed.select(*keys, "nodes", "elements", anchors.alias("_all"))
-    return step.select(*keys, "nodes", "elements",
+    step = parsed.select(*keys, "nodes", "elements", "_regions", anchors.alias("_all"))
+    return step.select(*keys, "nodes", "elements", "_regions",
                        first_per_value(F.col("_all"), lambda e: dom.attr(e, "href")).alias("_anchors"))
 
 
@@ -136,7 +138,7 @@ def with_card_array(parsed: DataFrame, profile: SiteProfile = DEFAULT_PROFILE, c
     each card (see ``with_product_anchors``), not yet exploded."""
     keys = [c for c in parsed.columns if c not in ("nodes", "elements", "parse_error")]
     pages = with_product_anchors(parsed, keys, profile, containers)
-    gathered = dom.let(node_prices(), lambda prices: dom.let(card_regions(profile), lambda regions: F.transform(
+    gathered = dom.let(node_prices(), lambda prices: dom.let(F.col("_regions"), lambda regions: F.transform(
         F.col("_anchors"), lambda a: card_raw(a, prices, regions, profile))))
     return pages.select(*keys, "nodes", "elements", gathered.alias("_cards"))
 

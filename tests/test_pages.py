@@ -10,6 +10,7 @@ from pillbox.operators import listings as L
 from pillbox.operators.categories import category_from_link, sitemap_categories
 from pillbox.operators.parse import parse_document, parse_pages, scan_document
 from pillbox.plans.page_jobs import parsed
+from pillbox.runtime import stored
 
 NBSP = "\u00a0"
 
@@ -233,3 +234,9 @@ def test_detail_records_need_chosen_elements_only(spark):
     r = D.detail_records(few).where("parse_error IS NULL").collect()[0]
     assert [x["name"] for x in r["related_products"]] == ["Xyz Tabs"] and (r["stock_quantity"], r["review_count"]) == (12, 7)
     assert max(len(x["elements"]) for x in few.collect()) == 8
+
+
+def test_stored_rows_are_read_by_column(spark):
+    rows = stored(spark, spark.range(5).select("id", F.array("id").alias("cards")), "cards")
+    assert sorted(r["id"] for r in rows.select("id").collect()) == [0, 1, 2, 3, 4] and rows.columns == ["id", "cards"]
+    assert "ReadSchema: struct<id:bigint>" in rows.select("id")._jdf.queryExecution().executedPlan().toString()
