next_crawl_urls: send a page's links together, not one row per link

Symptom: on 0.07 GB of pages the job shuffled 355 MB; 166 MB of it were 7.5 million rows, one for each page and link.
Evidence: 75 layout links make up 94 % of these rows, and each row repeated the page's URL.
Fix: the links of a page are collected into four sets, each link once, before the shuffle, and counted per target from there. A page that is fetched often still reaches the shuffle as a few rows per task.
Effect: at 1 GB of input CPU 1983 -> 1830 s, shuffle 4.98 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.71 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 640 -> 640 MB; at 6 GB of input CPU 10319 -> 9414 s, shuffle 30.44 -> 16.22 GB, spill 10.16 -> 10.16 GB, read 4.43 -> 4.25 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 910 -> 910 MB; with hot keys, at 1 GB of input CPU 2009 -> 1907 s, shuffle 4.98 -> 2.66 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.71 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 640 -> 640 MB.

@@ -464,19 +464,26 @@ def shop_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_bands(clean_prices(latest))
 
 
+# Sets that hold the links of one page: the home page links to other offers with every fetch, so its links
+# over time may be too many for one row.
+LINK_SETS = 4
+
+
 def next_crawl_urls(spark: SparkSession, data_dir: str, profile: SiteProfile = DEFAULT_PROFILE) -> DataFrame:
     """Work list of the next crawl: every shop page that a fetched page links to and that was never fetched
     successfully, with how many pages link to it and how earlier attempts ended.
 
-    Layout links stand on every page, so links are made distinct per page before they leave the task, and
-    counted per target before the join."""
+    A page's links travel together, each once however often the page was fetched: layout links stand on every
+    page, so a row for each page and link would be most of the work. They are counted per target before the join."""
     pages = crawl_feed(spark, data_dir)
     links = parsed(P.html_pages(pages), ("url",), ("a",)).select(F.col("url").alias("page"), F.explode(F.array_distinct(F.transform(
         F.filter(dom.elements(), lambda e: (e["tag"] == "a") & dom.attr(e, "href").isNotNull()), lambda e: dom.attr(e, "href")))).alias("href"))
     target = F.substring_index(resolve_url(F.col("href"), profile.base_url), "#", 1)
     markers = (profile.product_marker, profile.category_marker, profile.az_marker)
     wanted = F.col("url").startswith(profile.base_url + "/") & F.greatest(*(P.url_has(m).cast("int") for m in markers)).cast("boolean")
-    linked = links.select("page", target.alias("url")).where(wanted).distinct().groupBy("url").agg(F.count("*").alias("referrers"))
+    part = F.pmod(F.xxhash64("url"), F.lit(LINK_SETS)).alias("part")
+    of_page = links.select("page", target.alias("url")).where(wanted).groupBy("page", part).agg(F.collect_set("url").alias("urls"))
+    linked = of_page.select(F.explode("urls").alias("url")).groupBy("url").agg(F.count("*").alias("referrers"))
     fetches = pages.select("url", "fetch_id", "fetched_at", "status")
     done = fetches.where(F.col("status") < 400).select("url").distinct()
     failed = fetches.where(F.col("status") >= 400).groupBy("url").agg(

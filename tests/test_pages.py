@@ -1,5 +1,6 @@
 """Extraction rules over small pages built here (made-up shop pages)."""
 
+import re
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from pillbox.operators import dom
 from pillbox.operators import listings as L
 from pillbox.operators.categories import category_from_link, sitemap_categories
 from pillbox.operators.parse import parse_document, parse_pages, scan_document
-from pillbox.plans.page_jobs import parsed
+from pillbox.plans.page_jobs import next_crawl_urls, parsed
 from pillbox.runtime import stored
+from pillbox.sources.tables import SHOP_PAGES
 
 NBSP = "\u00a0"
 
@@ -240,3 +242,19 @@ def test_stored_rows_are_read_by_column(spark):
     rows = stored(spark, spark.range(5).select("id", F.array("id").alias("cards")), "cards")
     assert sorted(r["id"] for r in rows.select("id").collect()) == [0, 1, 2, 3, 4] and rows.columns == ["id", "cards"]
     assert "ReadSchema: struct<id:bigint>" in rows.select("id")._jdf.queryExecution().executedPlan().toString()
+
+
+def test_links_of_a_page_count_once_and_travel_together(spark, tmp_path):
+    # Made-up fetches: one page fetched twice with changing links, a delivered copy, a page without a URL, a failed target.
+    root, at = "https://shop.example", datetime(2026, 3, 2)
+    links = lambda *paths: "".join(f"<a href='{p}'>x</a>" for p in paths)
+    copy = (3, f"{root}/p/c", links("/p/new", "/p/new#top", "/p/a"), None, 200, at, at)
+    rows = [(1, f"{root}/p/a", links("/p/new", "/p/lost"), None, 200, at, at), (2, f"{root}/p/a", links("/p/new", "/cat/x"), None, 200, at, at),
+            copy, copy, (4, None, links("/p/new", "/about"), "text/html", 200, at, at), (5, f"{root}/p/lost", "", None, 404, at, at),
+            (6, f"{root}/p/empty", None, None, 200, at, at)]
+    spark.createDataFrame(rows, SHOP_PAGES).write.parquet(str(tmp_path / "shop_pages.parquet"))
+    spark.createDataFrame([], SHOP_PAGES).write.parquet(str(tmp_path / "category_pages.parquet"))
+    found = next_crawl_urls(spark, str(tmp_path))
+    assert sorted(map(tuple, found.collect())) == [
+        (f"{root}/cat/x", 1, 0, None), (f"{root}/p/lost", 1, 1, 404), (f"{root}/p/new", 3, 0, None)]
+    assert not re.search(r"hashpartitioning\(page#\d+, url#", found._jdf.queryExecution().executedPlan().toString())
