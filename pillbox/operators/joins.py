merge_details: shuffle each table once, with the columns it returns

Symptom: on 0.03 GB of cards and detail records the job shuffled 120 MB in four exchanges.
Evidence: picking the latest row packed every column into it, reviews and structured data included, and hid the URL it was grouped by, so the join shuffled both sides again.
Fix: pick_per_key leaves its keys as grouping columns and takes the columns to keep; merge_details names those it returns.
Effect: at 1 GB of input CPU 276 -> 224 s, shuffle 1.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 614 -> 458 s, shuffle 7.33 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.19 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 306 -> 174 MB; with hot keys, at 1 GB of input CPU 272 -> 216 s, shuffle 1.21 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.20 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -44,9 +44,14 @@ def tag_category(cards: DataFrame, categories: DataFrame) -> DataFrame:
     return cards.dropDuplicates(["record_id"]).join(cats, "category_url", "left")
 
 
-def latest_details(details: DataFrame) -> DataFrame:
-    """The latest detail record per URL (latest scrape, ties to larger id)."""
-    return pick_per_key(details, "url", ["scraped_at", "detail_id"], latest=True)
+def latest_details(details: DataFrame, columns=None) -> DataFrame:
+    """The latest detail record per URL (latest scrape, ties to larger id), or only ``columns`` of it."""
+    return pick_per_key(details, "url", ["scraped_at", "detail_id"], latest=True, columns=columns)
+
+
+# What a detail record says better than a card, and what only it says.
+OVERLAID = ("name", "price_current", "price_original", "discount_percentage", "in_stock", "prescription_required")
+DETAIL_ONLY = ("description", "manufacturer", "ingredients", "dosage", "sku", "rating")
 
 
 def merge_details(cards: DataFrame, details: DataFrame) -> DataFrame:
@@ -56,20 +61,13 @@ def merge_details(cards: DataFrame, details: DataFrame) -> DataFrame:
     detail-only columns are NULL without a detail; products without a detail
     are kept."""
     c = cards.where(F.col("url").isNotNull() & F.col("name").isNotNull())
-    c = pick_per_key(c, "url", CARD_LATEST, latest=True).alias("c")
-    d = latest_details(details).alias("d")
+    c = pick_per_key(c, "url", CARD_LATEST, latest=True, columns=("url", *OVERLAID)).alias("c")
+    d = latest_details(details, ("url", "detail_id", *OVERLAID, *DETAIL_ONLY)).alias("d")
     j = c.join(d, F.col("c.url") == F.col("d.url"), "left")
-
-    def over(col):
-        return F.coalesce(F.col(f"d.{col}"), F.col(f"c.{col}")).alias(col)
-
     return j.select(
-        F.col("c.url").alias("url"),
-        over("name"), over("price_current"), over("price_original"), over("discount_percentage"),
-        over("in_stock"), over("prescription_required"),
-        F.col("d.description").alias("description"), F.col("d.manufacturer").alias("manufacturer"),
-        F.col("d.ingredients").alias("ingredients"), F.col("d.dosage").alias("dosage"),
-        F.col("d.sku").alias("sku"), F.col("d.rating").alias("rating"),
+        "c.url",
+        *(F.coalesce(f"d.{col}", f"c.{col}").alias(col) for col in OVERLAID),
+        *(f"d.{col}" for col in DETAIL_ONLY),
         F.col("d.detail_id").isNotNull().alias("has_detail"),
     )
 

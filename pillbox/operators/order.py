@@ -24,15 +24,20 @@ CARD_ORDER = ("fetched_at", "category_ord", "page_no", "selector_rank", "pos", "
 CARD_LATEST = CARD_ORDER
 
 
-def pick_per_key(df: DataFrame, keys, order, latest: bool = False) -> DataFrame:
+def pick_per_key(df: DataFrame, keys, order, latest: bool = False, columns=None) -> DataFrame:
     """One whole row per ``keys``: the row with the smallest (or, with
-    ``latest``, the largest) ``order`` tuple. Columns are unchanged."""
+    ``latest``, the largest) ``order`` tuple. Columns are unchanged, or only
+    ``columns`` of them are kept: the optimizer can't drop columns of a picked
+    row, so those that no later step reads should be left out here.
+
+    The keys stay grouping columns, so a join on them needs no second shuffle."""
     keys = [keys] if isinstance(keys, str) else list(keys)
+    columns = df.columns if columns is None else list(columns)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    payload = F.struct(*[F.col(c) for c in df.columns])
+    payload = F.struct(*[F.col(c) for c in columns if c not in keys])
     rank = F.struct(*order_cols)
     pick = F.max_by(payload, rank) if latest else F.min_by(payload, rank)
-    return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
+    return df.groupBy(*keys).agg(pick.alias("_row")).select(*[F.col(c if c in keys else f"_row.{c}") for c in columns])
 
 
 def distinct_cards(cards: DataFrame) -> DataFrame:

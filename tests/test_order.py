@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from pillbox.operators.order import limit_per_category, rank_within
+from pillbox.operators.order import limit_per_category, pick_per_key, rank_within
 from pillbox.plans import store_jobs as J
 from tests.oracle import assert_same
 
@@ -57,3 +57,16 @@ def test_small_cap_matches_uncapped_prefix(spark):
     capped = {r["record_id"]: r["rank"] for r in limit_per_category(df, 20).collect()}
     full = {r["record_id"]: r["rank"] for r in limit_per_category(df, 0).collect() if r["rank"] <= 20}
     assert capped == full and len(capped) == 40
+
+
+def test_picked_rows_keep_columns_null_keys_and_partitioning(spark):
+    rows = [("a", 1, "x", 5), ("a", 2, None, 6), (None, 3, "y", 7), (None, 4, "z", None), ("", None, "w", 8)]
+    df = spark.createDataFrame(rows, "url STRING, id INT, name STRING, price INT").select("id", "url", "name", "price")
+    last, first = pick_per_key(df, "url", ["id"], latest=True), pick_per_key(df, ["url"], ["id"])
+    assert last.columns == first.columns == df.columns
+    assert {tuple(r) for r in last.collect()} == {(2, "a", None, 6), (4, None, "z", None), (None, "", "w", 8)}
+    assert {tuple(r) for r in first.collect()} == {(1, "a", "x", 5), (3, None, "y", 7), (None, "", "w", 8)}
+    few = pick_per_key(df, "url", ["id"], latest=True, columns=("price", "url"))
+    assert {tuple(r) for r in few.collect()} == {(6, "a"), (None, None), (8, "")}
+    plan = few.hint("merge").join(first, "url")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2

@@ -74,3 +74,8 @@ CASES = [
 def test_job_matches_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_same(job(spark, data_dir), data_dir, sql)
+
+
+def test_merged_details_shuffle_only_what_they_return(spark, sf001):
+    plan = J.merge_details(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "structured_data" not in plan and "image_url" not in plan
