catalogue_changes: shuffle only the watched columns of cards and products

Symptom: on 0.08 GB of tables the job shuffled 52 MB in six exchanges at first.
Evidence: the latest card of each product travelled with all 19 columns although the change feed compares four, and picked rows were shuffled again for the join.
Fix: the job names the columns it watches when it picks the latest cards and stored rows; card_as_product makes only the columns asked for. The second shuffle before the join went with the change to pick_per_key.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 284 -> 248 s, shuffle 0.55 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 593 -> 473 s, shuffle 3.33 -> 1.58 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.71 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 252 -> 268 MB; with hot keys, at 1 GB of input CPU 266 -> 229 s, shuffle 0.55 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.12 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -69,8 +69,9 @@ def catalogue_changes(stored: DataFrame, valid_cards: DataFrame, pages: DataFram
 
     A product is gone if its page's latest fetch says so and no card was seen after it. Every input is
     reduced to one row per URL, with the watched columns only, before the joins."""
-    old = clean_prices(pick_per_key(stored.select("id", "url", *WATCHED), "url", ["id"], latest=True))
-    new = clean_prices(card_as_product(latest_cards(valid_cards)).select("url", "fetched_at", *WATCHED))
+    listed = ("url", "fetched_at", *WATCHED)
+    old = clean_prices(pick_per_key(stored, "url", ["id"], latest=True, columns=("url", *WATCHED)))
+    new = clean_prices(card_as_product(latest_cards(valid_cards, listed), listed))
     old = old.select("url", F.struct(*WATCHED).alias("old"))
     new = new.select("url", F.struct(*WATCHED).alias("new"), F.col("fetched_at").alias("listed_at"))
     latest = pages.groupBy("url").agg(F.max(F.struct("fetched_at", "fetch_id", "status")).alias("page"))

@@ -36,29 +36,29 @@ def card_rows(cards: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, rejects.dropDuplicates(["record_id"])
 
 
-def card_as_product(card: DataFrame) -> DataFrame:
-    """Product row written by a listing card: whole-row replacement, absent
-    flags defaulted, discount recomputed unrounded."""
-    cur, orig = F.col("price_current"), F.col("price_original")
-    return card.select(
-        "url", "name", "slug", "image_url", "price_current", "price_original",
-        saved_discount(cur, orig).alias("discount_percentage"),
-        F.col("description") if "description" in card.columns else F.lit(None).cast("string").alias("description"), "brand",
-        F.coalesce(F.col("in_stock"), F.lit(True)).alias("in_stock"),
-        F.coalesce(F.col("prescription_required"), F.lit(False)).alias("prescription_required"),
-        "category_url", "fetched_at",
-    )
-
-
-def latest_cards(valid_cards: DataFrame) -> DataFrame:
-    """Latest valid card per URL: latest fetch, ties to the card seen last."""
-    return pick_per_key(valid_cards, "url", CARD_LATEST, latest=True)
-
-
 PRODUCT_COLUMNS = ("url", "name", "slug", "image_url", "price_current", "price_original",
                    "discount_percentage", "description", "brand", "in_stock", "prescription_required")
 
 
+def card_as_product(card: DataFrame, columns=(*PRODUCT_COLUMNS, "category_url", "fetched_at")) -> DataFrame:
+    """Product row written by a listing card: whole-row replacement, absent
+    flags defaulted, discount recomputed unrounded. Only ``columns`` of it are
+    made, from a card that may lack the others."""
+    made = {
+        "discount_percentage": saved_discount(F.col("price_current"), F.col("price_original")),
+        "in_stock": F.coalesce(F.col("in_stock"), F.lit(True)),
+        "prescription_required": F.coalesce(F.col("prescription_required"), F.lit(False)),
+    }
+    if "description" not in card.columns:
+        made["description"] = F.lit(None).cast("string")
+    return card.select(*(made.get(c, F.col(c)).alias(c) for c in columns))
+
+
+def latest_cards(valid_cards: DataFrame, columns=None) -> DataFrame:
+    """Latest valid card per URL, or only ``columns`` of it: latest fetch, ties to the card seen last."""
+    return pick_per_key(valid_cards, "url", CARD_LATEST, latest=True, columns=columns)
+
+
 def product_upsert(stored: DataFrame, valid_cards: DataFrame) -> DataFrame:
     """Merge the latest card per URL into the stored products (highest id
     per URL): a card replaces the whole row, other stored rows stay."""

@@ -1,13 +1,17 @@
 """Store-table jobs against their SQL statements, on sf0.01 and the odd tables."""
 
+from datetime import datetime
+
 import pytest
 
+from pillbox.operators.monitor import catalogue_changes
 from pillbox.plans import monitor_jobs as M
 from pillbox.plans import offer_jobs as O
 from pillbox.plans import page_jobs as PG
 from pillbox.plans import publish_jobs as W
 from pillbox.plans import stream_jobs as S
 from pillbox.plans import store_jobs as J
+from pillbox.sources.tables import LISTING_RECORDS
 from tests.oracle import assert_same
 
 CASES = [
@@ -79,3 +83,30 @@ def test_job_matches_sql(spark, request, which, name, job, sql):
 def test_merged_details_shuffle_only_what_they_return(spark, sf001):
     plan = J.merge_details(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "structured_data" not in plan and "image_url" not in plan
+
+
+def test_catalogue_changes_shuffle_watched_columns_once(spark, sf001):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    usual = spark.conf.get(key)
+    spark.conf.set(key, -1)
+    try:
+        plan = M.catalogue_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, usual)
+    # One for each table and one for the rows of the full join, which keeps no partitioning.
+    assert plan.count("Exchange hashpartitioning") == 4 and "image_url" not in plan
+
+
+def test_changes_of_odd_rows(spark):
+    # Made-up products: repeated ids and cards, a missing page that isn't stored, a card seen after its page went missing.
+    stored = spark.createDataFrame([(1, "a", 5.0, None, True, False), (1, "a", 5.0, None, True, False), (2, "b", 5.0, 9.0, True, False),
+                                    (3, "c", -1.0, None, True, False), (4, "d", 5.0, None, True, True)],
+                                   "id BIGINT, url STRING, price_current DOUBLE, price_original DOUBLE, in_stock BOOLEAN, prescription_required BOOLEAN")
+    card = lambda url, day, price, stock: {"url": url, "name": url, "fetched_at": datetime(2026, 3, day), "price_current": price, "in_stock": stock}
+    cards = spark.createDataFrame([card("b", 2, 5.0, None), card("b", 2, 5.0, None), card("c", 5, None, None), card("new", 2, 1.0, False)],
+                                  LISTING_RECORDS)
+    pages = spark.createDataFrame([(i, url, datetime(2026, 3, 3), 404) for i, url in enumerate(("a", "c", "new", None))],
+                                  "fetch_id BIGINT, url STRING, fetched_at TIMESTAMP, status INT")
+    assert sorted(map(tuple, catalogue_changes(stored, cards, pages).collect())) == [
+        ("a", "gone", [], 5.0, None, True, None), ("b", "changed", ["price_original"], 5.0, 5.0, True, True),
+        ("new", "new", [], None, 1.0, None, False)]
